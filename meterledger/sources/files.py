@@ -36,10 +36,7 @@ class Location:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        # One call for the whole listing; a call per entry costs more than the listing itself.
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listing = self._hadoop.util.StringUtils.join("\0", paths)
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders in this folder."""
