@@ -1 +1 @@
-"""Column expressions for hours and amounts, shared by every job."""
+"""Column expressions for hours, amounts and hot keys, shared by every job."""

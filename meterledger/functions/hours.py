@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 ColumnOrName = Column | str
 
@@ -63,6 +64,16 @@ def hour_key_at(time: ColumnOrName) -> Column:
     return hour_key(hour_number_at(time))
 
 
+def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The hours from one hour key to another."""
+    return hour_number(later) - hour_number(earlier)
+
+
+def day_number_at(time: ColumnOrName) -> Column:
+    """The days from 1970 to the day that holds this instant."""
+    return floor_div(F.unix_micros(time), MICROS_PER_DAY)
+
+
 def hour_start(number: ColumnOrName) -> Column:
     """The instant at which the hour with this number begins."""
     return F.timestamp_micros(as_column(number) * MICROS_PER_HOUR)

@@ -50,6 +50,7 @@ HOURLY_USAGE = _columns(customer_id=TEXT, recording_hour=TEXT, total_usage_gallo
 CUMULATIVE_USAGE = _columns(customer_id=TEXT, recording_hour=TEXT, cumulative_usage_gallons=GALLONS)
 
 # Tables beside them.
+WITHDRAWN = _columns(record_id=TEXT, recording_hour=TEXT, usage_month=TEXT)
 QUARANTINE = _columns(USAGE_LOG, reason=TEXT, line=TEXT, ingestion_date=TEXT)
 SKIPPED_RUNS = _columns(RUN_WINDOWS, status=TEXT)
 MONTHLY_BILLS = _columns(

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def open_session(
@@ -29,15 +30,18 @@ def open_session(
     return spark
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so it drops joins and unions with it."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 @contextmanager
 def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's own back."""
+    """Apply SQL settings for the length of a block, then put the caller's own back.
+
+    Settings belong to a session, so jobs on several threads each take a ``newSession()``.
+    """
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

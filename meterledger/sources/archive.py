@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterledger import schemas
+from meterledger.sources.usage_log import ParquetLog
+
+
+def log_source(spark: SparkSession, data_dir: str) -> ParquetLog:
+    """The usage log as a source from which runs read their windows."""
+    return ParquetLog(spark, f"{data_dir}/usage_log.parquet")
 
 
 def usage_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,28 @@
 """Folders and small files on whatever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from __future__ import annotations
 
-# Parquet pages carry their own checksums. On a mounted disk, Hadoop's ``.crc`` side files would
-# double the number of files written. These writer options affect ``file:`` paths only.
-WITHOUT_SIDE_FILES = {
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterledger.session import using
+
+# On a mounted disk, Hadoop's ``.crc`` side files would double the number of files written.
+# These writer options affect ``file:`` paths only.
+_WITHOUT_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 
+_WRITE_SETTINGS = {
+    # Adaptive execution sizes the files and splits a hot partition over many tasks.
+    "spark.sql.adaptive.enabled": "true",
+    # Opening a file per partition is work even when the rows are few: keep every core busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that list many hour folders with one task per core instead of one per folder."""
@@ -16,37 +30,57 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
+def append_files(
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+    sort_by: tuple[str, ...] = (),
+) -> None:
+    """Add rows to a folder as new files.
+
+    With ``partition_by``, a small partition becomes one file and a large one as many as it needs.
+    """
+    folders = [] if partition_by is None else [partition_by]
+    if folders:
+        rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *sort_by)
+    with using(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.save(path, file_format, "append", folders, **_WITHOUT_SIDE_FILES)
+
+
 class Location:
     """A path, which need not exist, in Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = path.rstrip("/")
 
-    def __truediv__(self, name: str) -> "Location":
+    def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether a file or a folder is there."""
         return self._fs.exists(self._path)
 
     def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
+        """The names in this folder, ascending; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        # One string crosses from the JVM much faster than thousands of objects.
+        text = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in text.split("\n") if path)
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders in this folder."""
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def read_text(self) -> str:
+        """The content of this small file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -54,20 +88,48 @@ class Location:
             stream.close()
 
     def create(self, text: str) -> None:
-        """Write a new file; fails if it exists."""
+        """Write a new small file; fails if it exists."""
         stream = self._fs.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def rename(self, target: "Location") -> bool:
-        return self._fs.rename(self._path, target._path)
+
+class NewFolder(Location):
+    """A folder that is made here and now under a random name.
+
+    It is the only kind of path that the library can move or remove.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.token = uuid4().hex[:16]
+        self._name = prefix + self.token
+        super().__init__(spark, f"{parent.rstrip('/')}/{self._name}")
+        self._fs.mkdirs(self._path)
+
+    def claim(self, target: Location) -> bool:
+        """Become ``target``, or else, if another folder is there already, vanish.
+
+        Renaming a folder never replaces a folder that has content: the rename either fails or
+        moves the newcomer inside. So of all folders that want a name exactly one gets it.
+        """
+        if not self._fs.rename(self._path, target._path):
+            self.discard()
+            if not target.exists():
+                raise OSError(f"could not rename {self.path} to {target.path}")
+            return False
+        moved_inside = target / self._name
+        if moved_inside.exists():
+            self.path, self._path = moved_inside.path, moved_inside._path
+            self.discard()
+            return False
+        return True
 
     def discard(self) -> None:
-        """Remove a folder that this run made."""
+        """Remove this folder now."""
         self._fs.delete(self._path, True)
 
     def discard_on_exit(self) -> None:
-        """Remove a folder that this run made, once the application ends."""
+        """Remove this folder when the application ends."""
         self._fs.deleteOnExit(self._path)

@@ -1,18 +1,15 @@
 """Working space in the folder that the cluster shares."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterledger.session import runs_on_one_machine
-from meterledger.sources.files import WITHOUT_SIDE_FILES, Location
+from meterledger.sources.files import NewFolder, append_files
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lives as long as the application."""
-    folder = Location(spark, _shared_folder(spark)) / f"meterledger-{uuid4().hex}"
-    folder.make_folder()
+    folder = NewFolder(spark, _shared_folder(spark), "meterledger-")
     folder.discard_on_exit()
     return folder.path
 
@@ -24,8 +21,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     their true size instead of an estimate.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.options(**WITHOUT_SIDE_FILES).parquet(path)
+    path = scratch_folder(spark)
+    append_files(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -33,6 +30,6 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if runs_on_one_machine(spark):
+    if spark.sparkContext.master.startswith("local"):
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")

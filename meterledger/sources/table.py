@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables that change all at once.
+"""Partitioned Parquet tables whose partitions are swapped all at once.
 
 Overwriting partitions in place shows readers, and leaves behind after a crash, a range that is
 half old and half new. So Spark writes every change to a folder of its own, and the change takes
@@ -16,27 +16,16 @@ import json
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterledger.session import using
-from meterledger.sources.files import WITHOUT_SIDE_FILES, Location, listing_settings
+from meterledger.session import no_rows, using
+from meterledger.sources.files import Location, NewFolder, append_files, listing_settings
 
 logger = logging.getLogger(__name__)
 
-# For each partition value, the ids of the writes that hold its rows.
-Writes = Mapping[str, list[str]]
-
 _ATTEMPTS = 10
-_WRITE_SETTINGS = {
-    # Adaptive execution sizes the files and splits a hot partition over many tasks.
-    "spark.sql.adaptive.enabled": "true",
-    # Opening a file per partition is work even when the rows are few: keep every core busy.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
 
 
 class WriteConflict(RuntimeError):
@@ -45,38 +34,34 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """Drop the partitions in ``replaces`` and add ``rows``, as one step.
+    """Drop the partitions in ``replaces``, add ``rows`` and set ``marks``, as one step.
 
-    ``sources`` records, for a derived table, which writes of its source the new partitions
-    reflect. ``consulted`` names the only partitions on which the change depends, which lets it
-    pass a concurrent writer of other partitions; by default it depends on the whole table.
+    Marks record how far the table has come, such as the last batch that a stream wrote to it.
+    ``consulted`` names the only partitions on which the change depends, which lets it pass a
+    concurrent writer of other partitions; by default it depends on the whole table.
     """
 
     rows: DataFrame | None = None
     replaces: Collection[str] = ()
-    sources: Writes = field(default_factory=dict)
-    notes: Mapping[str, object] = field(default_factory=dict)
+    marks: Mapping[str, int] = field(default_factory=dict)
     consulted: Collection[str] | None = None
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. Version 0 is the table before it is created."""
+    """One version of a table. Version 0 is the table before it is created.
+
+    ``writes`` gives, for each partition value, the writes that hold its rows.
+    """
 
-    spark: SparkSession
     table: Table
     version: int = 0
-    writes: Writes = field(default_factory=dict)
-    sources: Writes = field(default_factory=dict)
-    notes: Mapping[str, object] = field(default_factory=dict)
+    writes: Mapping[str, list[str]] = field(default_factory=dict)
+    marks: Mapping[str, int] = field(default_factory=dict)
 
-    def partitions(self, first: str | None = None, last: str | None = None) -> list[str]:
-        """The partition values that have rows, from ``first`` through ``last``, ascending."""
-        return sorted(
-            value
-            for value in self.writes
-            if (first is None or first <= value) and (last is None or value <= last)
-        )
+    def partitions(self) -> list[str]:
+        """The partition values that have rows, ascending."""
+        return sorted(self.writes)
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that hold the rows of these partitions, by default of all."""
@@ -88,72 +73,80 @@ class Snapshot:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of these partitions, by default of all. No other folder is even listed."""
-        schema = self.table.schema
+        spark, schema = self.table.spark, self.table.schema
         folders = self.folders(partitions)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
-        with using(self.spark, listing_settings(self.spark)):
-            return reader.parquet(*folders, basePath=self.table.path).select(*schema.fieldNames())
+            return no_rows(spark, schema)
+        reader = spark.read.schema(StructType(list(schema)).add("write", "string"))
+        with using(spark, listing_settings(spark)):
+            rows = reader.option("basePath", self.table.path).parquet(*folders)
+        return rows.select(*schema.fieldNames())
+
+    def changed_since(self, earlier: Snapshot) -> set[str]:
+        """The partitions that were created, extended, replaced or dropped."""
+        values = {*self.writes, *earlier.writes}
+        return {value for value in values if self.writes.get(value) != earlier.writes.get(value)}
+
+    def extended_since(self, earlier: Snapshot) -> set[str]:
+        """The partitions that gained rows and kept all that they had."""
+        return {
+            value
+            for value, writes in earlier.writes.items()
+            if set(writes) < set(self.writes.get(value, ()))
+        }
 
-    def without(self, earlier: Writes) -> Snapshot:
-        """A view of only those rows that the ``earlier`` writes do not hold."""
+    def added_since(self, earlier: Snapshot) -> Snapshot:
+        """A view of only the rows that were written after the earlier version."""
         added = {
-            value: [write for write in writes if write not in earlier.get(value, ())]
+            value: [write for write in writes if write not in earlier.writes.get(value, ())]
             for value, writes in self.writes.items()
         }
         return replace(self, writes={value: writes for value, writes in added.items() if writes})
 
-    def differs_from(self, other: Writes) -> set[str]:
-        """The partitions that were added, changed or dropped since ``other``."""
-        values = {*self.writes, *other}
-        return {value for value in values if self.writes.get(value) != other.get(value)}
-
-    def writes_of(self, partitions: Iterable[str]) -> Writes:
-        """The writes behind these partitions, as a derived table records them."""
-        return {value: self.writes[value] for value in partitions if value in self.writes}
-
 
 @dataclass(frozen=True)
 class Table:
     """Where a table lives and how it is laid out. Partition values are plain, non-null text."""
 
+    spark: SparkSession
     path: str
     schema: StructType
     partition_by: str
     sort_by: tuple[str, ...] = ()
 
-    def snapshot(self, spark: SparkSession, version: int | None = None) -> Snapshot:
+    def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the latest."""
         if version is None:
-            names = Location(spark, f"{self.path}/_versions").names()
+            names = self._versions().names()
             version = max((int(name) for name in names if name.isdigit()), default=0)
         if version == 0:
-            return Snapshot(spark, self)
-        stored = self._manifest(spark, version)
-        return Snapshot(spark, self, version, stored["writes"], stored["sources"], stored["notes"])
+            return Snapshot(self)
+        manifest = json.loads((self._versions() / f"{version:010d}/manifest.json").read_text())
+        return Snapshot(self, version, manifest["writes"], manifest["marks"])
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """All rows of the latest version; none if the table does not exist."""
-        return self.snapshot(spark).read()
+        return self.snapshot().read()
 
-    def overwrite(self, rows: DataFrame) -> Snapshot:
+    def overwrite(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> Snapshot:
         """Replace everything in the table by these rows."""
-        return self.update(rows.sparkSession, lambda current: Change(rows, current.partitions()))
+        return self.update(lambda current: Change(rows, current.partitions(), marks or {}))
 
-    def update(self, spark: SparkSession, plan: Callable[[Snapshot], Change]) -> Snapshot:
+    def update(self, plan: Callable[[Snapshot], Change]) -> Snapshot:
         """Publish the change that ``plan`` derives from the latest version, creating the table.
 
         If another writer publishes a conflicting change first, ``plan`` is asked again, so no
         update is lost. A change without effect leaves an existing table's version as it is.
         """
         for _ in range(_ATTEMPTS):
-            base = self.snapshot(spark)
+            base = self.snapshot()
             change = plan(base)
-            write = uuid4().hex[:16]
-            folder = Location(spark, f"{self.path}/write={write}")
-            written = [] if change.rows is None else self._write(change.rows, folder)
-            published = self._publish(base, change, write, written)
+            folder = NewFolder(self.spark, self.path, "write=")
+            if change.rows is not None:
+                rows = change.rows.select(*self.schema.fieldNames())
+                append_files(rows, folder.path, "parquet", self.partition_by, self.sort_by)
+            written = folder.partition_values(self.partition_by)
+            published = self._publish(base, change, folder.token, written)
             if published is None or not written:
                 folder.discard()
             if published is not None:
@@ -161,18 +154,6 @@ class Table:
             logger.info("%s changed after version %d; planning again", self.path, base.version)
         raise WriteConflict(f"gave up on {self.path} after {_ATTEMPTS} conflicts")
 
-    def _write(self, rows: DataFrame, folder: Location) -> list[str]:
-        with using(rows.sparkSession, _WRITE_SETTINGS):
-            (
-                rows.select(*self.schema.fieldNames())
-                .hint("rebalance", self.partition_by)
-                .sortWithinPartitions(self.partition_by, *self.sort_by)
-                .write.options(**WITHOUT_SIDE_FILES)
-                .partitionBy(self.partition_by)
-                .parquet(folder.path)
-            )
-        return folder.partition_values(self.partition_by)
-
     def _publish(
         self, base: Snapshot, change: Change, write: str, written: list[str]
     ) -> Snapshot | None:
@@ -183,53 +164,32 @@ class Table:
             if current.version and changed == current:
                 return current
             changed = replace(changed, version=current.version + 1)
-            if self._claim(changed, write):
+            if self._claim(changed):
                 return changed
-            current = self.snapshot(base.spark)
             if change.consulted is None:
                 return None
-            if current.differs_from(base.writes) & {*change.consulted, *change.replaces}:
+            current = self.snapshot()
+            if current.changed_since(base) & {*change.consulted, *change.replaces}:
                 return None
 
-    def _claim(self, snapshot: Snapshot, write: str) -> bool:
-        """Try to become this version of the table.
-
-        Renaming a folder never replaces a folder that has content: the rename either fails or
-        moves the newcomer inside. So of all writers that want a version exactly one gets it.
-        """
-        spark, name = snapshot.spark, f"_pending-{write}"
-        manifest = {
-            "write": write,
-            "writes": snapshot.writes,
-            "sources": snapshot.sources,
-            "notes": snapshot.notes,
-        }
-        pending = Location(spark, f"{self.path}/_versions/{name}")
-        target = Location(spark, self._version_folder(snapshot.version))
+    def _claim(self, snapshot: Snapshot) -> bool:
+        versions = self._versions()
+        pending = NewFolder(self.spark, versions.path, "_pending-")
+        manifest = {"writes": snapshot.writes, "marks": snapshot.marks}
         (pending / "manifest.json").create(json.dumps(manifest, sort_keys=True))
-        pending.rename(target)
-        if self._manifest(spark, snapshot.version)["write"] == write:
-            return True
-        pending.discard()
-        (target / name).discard()
-        return False
+        return pending.claim(versions / f"{snapshot.version:010d}")
+
+    def _versions(self) -> Location:
+        return Location(self.spark, f"{self.path}/_versions")
 
-    def _manifest(self, spark: SparkSession, version: int) -> dict:
-        path = f"{self._version_folder(version)}/manifest.json"
-        return json.loads(Location(spark, path).read_text())
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:010d}"
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """The hours, days or months that occur in a column: a list no longer than the calendar."""
+    return sorted(value for (value,) in rows.select(column).distinct().collect())
 
 
 def _apply(snapshot: Snapshot, change: Change, write: str, written: list[str]) -> Snapshot:
     dropped = set(change.replaces)
     writes = {value: ids for value, ids in snapshot.writes.items() if value not in dropped}
     writes |= {value: [*writes.get(value, ()), write] for value in written}
-    sources = {value: ids for value, ids in snapshot.sources.items() if value not in dropped}
-    return replace(
-        snapshot,
-        writes=writes,
-        sources={**sources, **change.sources},
-        notes={**snapshot.notes, **change.notes},
-    )
+    return replace(snapshot, writes=writes, marks={**snapshot.marks, **change.marks})

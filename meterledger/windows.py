@@ -1,13 +1,16 @@
-"""The window of ingestion hours that one run covers."""
+"""Ranges of hours: the ingestion window of a run, or the recording hours of a repair."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterledger.limits import CLOCK_DRIFT_MINUTES
+
 HOUR_KEY_FORMAT = "%Y-%m-%d-%H"
 
 
@@ -35,9 +38,15 @@ def shift(key: str, hours: int) -> str:
     return key_of(parse_hour(key) + timedelta(hours=hours))
 
 
+def require_settled(end: str, now: datetime) -> None:
+    """Refuse a window whose end some clock may not have reached yet."""
+    if parse_time(end) + timedelta(minutes=CLOCK_DRIFT_MINUTES) > now:
+        raise ValueError(f"the window's end {end} is not yet {CLOCK_DRIFT_MINUTES} minutes past")
+
+
 @dataclass(frozen=True)
-class IngestionWindow:
-    """The ingestion hours from ``start`` to before ``end``; a missing bound is no bound."""
+class HourRange:
+    """The hours from key ``start`` to before key ``end``; a missing bound is no bound."""
 
     start: str | None = None
     end: str | None = None
@@ -45,28 +54,43 @@ class IngestionWindow:
     def __post_init__(self) -> None:
         bounds = [parse_hour(key) for key in (self.start, self.end) if key is not None]
         if bounds != sorted(bounds):
-            raise ValueError(f"the window starts at {self.start}, after its end at {self.end}")
+            raise ValueError(f"the range starts at {self.start}, after its end at {self.end}")
 
     @classmethod
-    def from_times(cls, start: str | None = None, end: str | None = None) -> IngestionWindow:
-        """The window between two ISO times, each cut down to its hour."""
+    def from_times(cls, start: str | None, end: str | None) -> HourRange:
+        """The hours between two ISO times, each cut down to its hour."""
         first, last = (None if text is None else parse_time(text) for text in (start, end))
         if first and last and first > last:
-            raise ValueError(f"the window starts at {start}, after its end at {end}")
+            raise ValueError(f"the range starts at {start}, after its end at {end}")
         return cls(first and key_of(first), last and key_of(last))
 
+    @classmethod
+    def closed(cls, first: str, last: str) -> HourRange:
+        """The hours from ``first`` through ``last``."""
+        if first > last:
+            raise ValueError(f"the range starts at {first}, after its end at {last}")
+        return cls(first, shift(last, 1))
+
     def __contains__(self, key: str) -> bool:
         return (self.start is None or self.start <= key) and (self.end is None or key < self.end)
 
-    def select(self, log: DataFrame) -> DataFrame:
-        """The rows of these hours. The bounds are literals, so they prune the scan."""
+    def among(self, keys: Iterable[str]) -> list[str]:
+        """Those of the keys that lie in the range."""
+        return [key for key in keys if key in self]
+
+    def covers(self, column: str) -> Column:
+        """Whether a column's key lies in the range. The bounds are literals and prune a scan."""
+        inside = F.lit(True)
         if self.start is not None:
-            log = log.where(F.col("ingestion_hour") >= self.start)
+            inside &= F.col(column) >= self.start
         if self.end is not None:
-            log = log.where(F.col("ingestion_hour") < self.end)
-        return log
+            inside &= F.col(column) < self.end
+        return inside
+
+
+ALL_HOURS = HourRange()
 
 
-def windows_around(*cuts: str) -> list[IngestionWindow]:
-    """Consecutive windows, oldest first, that cover all time and meet at these hour keys."""
-    return [IngestionWindow(start, end) for start, end in zip([None, *cuts], [*cuts, None])]
+def ranges_around(*cuts: str) -> list[HourRange]:
+    """Consecutive ranges, oldest first, that cover all time and meet at these hour keys."""
+    return [HourRange(start, end) for start, end in zip([None, *cuts], [*cuts, None], strict=True)]
