@@ -81,8 +81,7 @@ def hour_start(number: ColumnOrName) -> Column:
 
 def month_start(month: ColumnOrName, months_later: int = 0) -> Column:
     """The number of the first hour of a ``yyyy-MM`` month, or of a month relative to it."""
-    first_day = F.concat(month, F.lit("-01")).cast("date")
-    return _first_hour(F.add_months(first_day, months_later))
+    return _first_hour(F.add_months(_first_day(month), months_later))
 
 
 def month_end(month: ColumnOrName) -> Column:
@@ -90,5 +89,17 @@ def month_end(month: ColumnOrName) -> Column:
     return month_start(month, months_later=1)
 
 
+def months_between(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The array of the ``yyyy-MM`` months from one through another."""
+    first_day, last_day = _first_day(first), _first_day(last)
+    span = 12 * (F.year(last_day) - F.year(first_day)) + F.month(last_day) - F.month(first_day)
+    steps = F.sequence(F.lit(0), span)
+    return F.transform(steps, lambda step: month_of(F.add_months(first_day, step).cast("string")))
+
+
+def _first_day(month: ColumnOrName) -> Column:
+    return F.concat(month, F.lit("-01")).cast("date")
+
+
 def _first_hour(day: Column) -> Column:
     return F.unix_date(day).cast("long") * 24

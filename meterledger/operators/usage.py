@@ -20,6 +20,11 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("usage_month", hours.month_of("recording_hour"))
 
 
+def with_date(rows: DataFrame) -> DataFrame:
+    """Add ``usage_date``, the day of recording."""
+    return rows.withColumn("usage_date", hours.day_of("recording_hour").cast("date"))
+
+
 def hourly_usage(readings: DataFrame, on_top_of: DataFrame | None = None) -> DataFrame:
     """Each customer's gallons per recording hour, over all meters; silent hours have no row.
 

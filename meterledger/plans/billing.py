@@ -2,12 +2,16 @@
 
 import logging
 
-from meterledger.operators import validation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterledger.operators import ingestion, schedule, validation
 from meterledger.plans import merge, quarantine, totals
 from meterledger.plans.ledger import Ledger, LedgerState
 from meterledger.session import cached
+from meterledger.sources.table import Snapshot, Table, partitions_of
 from meterledger.sources.usage_log import UsageLog
-from meterledger.windows import HourRange
+from meterledger.windows import ALL_HOURS, HourRange
 
 logger = logging.getLogger(__name__)
 
@@ -30,12 +34,37 @@ def run_window(log: UsageLog, window: HourRange, ledger: Ledger) -> LedgerState:
     return state
 
 
-def ingest(log: UsageLog, window: HourRange, ledger: Ledger) -> None:
+def ingest(log: UsageLog, window: HourRange, ledger: Ledger) -> Snapshot:
     """The first part of a run: store the window's new readings and set its refused rows aside."""
     rows = log.read(window)
     if ledger.quarantine is None:
-        merge.store_readings(validation.accepted(rows), ledger)
-        return
+        return merge.store_readings(validation.accepted(rows), ledger)
     with cached(rows):
         quarantine.set_aside(rows, window, ledger.quarantine)
-        merge.store_readings(validation.accepted(rows), ledger)
+        return merge.store_readings(validation.accepted(rows), ledger)
+
+
+def bill_rows(rows: DataFrame, ledger: Ledger) -> LedgerState:
+    """One run over raw rows that the caller has selected."""
+    merge.store_readings(validation.accepted(rows), ledger)
+    totals.publish(ledger)
+    return ledger.state()
+
+
+def bill_late_files(log: UsageLog, ledger: Ledger, window: HourRange = ALL_HOURS) -> LedgerState:
+    """One run over those folders of a window that gained files after they were first due."""
+    rows = log.read(window)
+    grown = partitions_of(rows.where(~ingestion.landed_on_time()), "ingestion_hour")
+    logger.info("%d folders gained files", len(grown))
+    return bill_rows(rows.where(F.col("ingestion_hour").isin(grown)), ledger)
+
+
+def replay_schedule(log: UsageLog, runs: DataFrame, ledger: Ledger, skipped: Table) -> LedgerState:
+    """Leave the tables as a list of scheduled runs would, and record the invalid runs.
+
+    This reads the log once and writes each table once, however long the list is.
+    """
+    skipped.overwrite(schedule.skipped(runs))
+    merge.store_readings(schedule.rows_seen(runs, log.read()), ledger, schedule.stored_by_runs)
+    totals.publish(ledger)
+    return ledger.state()
