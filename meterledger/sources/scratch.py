@@ -1,6 +1,8 @@
 """Working space in the folder that the cluster shares."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,7 @@ from meterledger.sources.files import NewFolder, append_files
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lives as long as the application."""
-    folder = NewFolder(spark, _shared_folder(spark), "meterledger-")
+    folder = _new_folder(spark)
     folder.discard_on_exit()
     return folder.path
 
@@ -20,10 +22,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     That computes them once for all their uses, outlives any executor, and gives the optimizer
     their true size instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy lasts only for the length of a block."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     append_files(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession) -> NewFolder:
+    return NewFolder(spark, _shared_folder(spark), "meterledger-")
 
 
 def _shared_folder(spark: SparkSession) -> str:
