@@ -1 +1,21 @@
 """Metered water billing on Spark: from a raw log of meter readings to monthly bills."""
+
+from meterledger.plans.billing import run_billing
+from meterledger.plans.ledger import Ledger
+from meterledger.plans.repair import apply_corrections, rebuild_hours
+from meterledger.session import open_session
+from meterledger.sources.usage_log import JsonLog, ParquetLog
+from meterledger.streaming.billing import stream_billing
+from meterledger.windows import HourRange
+
+__all__ = [
+    "HourRange",
+    "JsonLog",
+    "Ledger",
+    "ParquetLog",
+    "apply_corrections",
+    "open_session",
+    "rebuild_hours",
+    "run_billing",
+    "stream_billing",
+]
