@@ -9,11 +9,12 @@ which doubles add exactly up to 2**53 and merely round beyond that.
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from meterledger.functions.hours import ColumnOrName, as_column
+from meterledger.functions.columns import ColumnOrName, as_column, built_once
 
 _BILLION = 1e9
 
 
+@built_once
 def total(amount: ColumnOrName, without: Column | None = None) -> Column:
     """Aggregate: the sum, to nine decimals, less the one amount ``without``; null for no rows."""
     whole, billionths = (F.sum(part) for part in _split(amount))

@@ -8,18 +8,13 @@ cluster set to local time neither shifts hours nor merges two of them when the c
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterledger.functions.columns import ColumnOrName, as_column, built_once
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
 
 def floor_div(value: ColumnOrName, divisor: int) -> Column:
     """Integer division that rounds down, also before 1970."""
@@ -42,16 +37,19 @@ def hour_of_day(key: ColumnOrName) -> Column:
     return F.substring(key, 12, 2).cast("int")
 
 
+@built_once
 def hour_number(key: ColumnOrName) -> Column:
     """The number of the hour with this key."""
     return _first_hour(day_of(key).cast("date")) + hour_of_day(key)
 
 
+@built_once
 def hour_number_at(time: ColumnOrName) -> Column:
     """The number of the hour that holds this instant."""
     return floor_div(F.unix_micros(time), MICROS_PER_HOUR)
 
 
+@built_once
 def hour_key(number: ColumnOrName) -> Column:
     """The key of the hour with this number."""
     day = F.date_from_unix_date(floor_div(number, 24).cast("int"))
@@ -59,6 +57,7 @@ def hour_key(number: ColumnOrName) -> Column:
     return F.concat(day.cast("string"), F.lit("-"), on_the_clock)
 
 
+@built_once
 def hour_key_at(time: ColumnOrName) -> Column:
     """The key of the hour that holds this instant."""
     return hour_key(hour_number_at(time))
@@ -79,6 +78,7 @@ def hour_start(number: ColumnOrName) -> Column:
     return F.timestamp_micros(as_column(number) * MICROS_PER_HOUR)
 
 
+@built_once
 def month_start(month: ColumnOrName, months_later: int = 0) -> Column:
     """The number of the first hour of a ``yyyy-MM`` month, or of a month relative to it."""
     return _first_hour(F.add_months(_first_day(month), months_later))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.functions import gallons, hours
+from meterledger.functions.columns import built_once
 from meterledger.limits import CLOCK_DRIFT_MINUTES, LATENESS_HOURS, RETRY_HOURS
 from meterledger.schemas import RECORD_FIELDS
 
@@ -47,11 +48,13 @@ def with_recording_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("recording_hour", hours.hour_key_at("recording_time"))
 
 
+@built_once
 def is_accepted() -> Column:
     """Whether a row is complete and within both time limits. Never null."""
     return is_complete() & ~is_late() & ~is_early()
 
 
+@built_once
 def is_complete() -> Column:
     """Whether a row has all five values of a record, with a finite amount."""
     return F.isnotnull("recording_time") & _has_ids() & gallons.is_finite("usage_gallons")
@@ -72,6 +75,7 @@ def is_delayed() -> Column:
     return F.col("recording_time") < folder_time(minutes=-RETRY_HOURS * 60)
 
 
+@built_once
 def folder_time(minutes: int) -> Column:
     """The instant this many minutes after the start of the row's ingestion hour."""
     start = hours.hour_number("ingestion_hour") * hours.MICROS_PER_HOUR

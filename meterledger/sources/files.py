@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 from meterledger.session import using
@@ -54,7 +55,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -68,10 +69,10 @@ class Location:
         """The names in this folder, ascending; none if it does not exist."""
         if not self.exists():
             return []
-        jvm = self._spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        entries = self._fs.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # One string crosses from the JVM much faster than thousands of objects.
-        text = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+        text = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in text.split("\n") if path)
 
     def partition_values(self, column: str) -> list[str]:
@@ -95,6 +96,9 @@ class Location:
         finally:
             stream.close()
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
+
 
 class NewFolder(Location):
     """A folder that is made here and now under a random name.
