@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterledger.operators import validation
 from meterledger.schemas import RECORD_FIELDS
+from meterledger.sources.scratch import materialize
 
 # Accepted rows in, readings out.
 CopyRule = Callable[[DataFrame], DataFrame]
@@ -49,12 +50,22 @@ def first_landings_per_hour(rows: DataFrame) -> DataFrame:
     return one_per(rows, READING_KEY, LANDING_ORDER)
 
 
-def lost_records(log: DataFrame) -> DataFrame:
-    """The first complete copy, with its ``reason``, of each record id that is never accepted."""
-    outside = validation.rejected(log.where(validation.is_complete()))
-    candidates = outside.select(*RECORD_FIELDS, "ingestion_hour", "reason")
-    billed = validation.accepted(log).select("record_id").distinct()
-    return one_per(candidates, ["record_id"], ARRIVAL_ORDER).join(billed, "record_id", "left_anti")
+def records(log: DataFrame) -> DataFrame:
+    """One row per record id with a complete copy: its reading, or else its first copy, ``lost``."""
+    copies = log.where(validation.is_complete()).select(
+        *RECORD_FIELDS, "ingestion_hour", (~validation.is_accepted()).alias("lost")
+    )
+    return one_per(copies, ["record_id"], ["lost", *ARRIVAL_ORDER])
+
+
+def records_with(rows: DataFrame, rare: Column) -> DataFrame:
+    """All copies of each record id that has a copy for which a rare condition holds.
+
+    A report on a few records can then deduplicate just those. The ids are written out first, so
+    Spark broadcasts them only if their measured size allows it.
+    """
+    ids = materialize(rows.where(rare).select("record_id").distinct())
+    return rows.join(ids, "record_id", "left_semi")
 
 
 def one_per(

@@ -1,11 +1,11 @@
 """Estimated usage for meters that fell silent or whose readings were lost."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterledger.functions import gallons, hours
 from meterledger.limits import LATENESS_HOURS
-from meterledger.operators import assignments, dedup, extent
+from meterledger.operators import assignments, dedup, extent, validation
 from meterledger.operators.usage import MONTH_KEY
 from meterledger.sources.scratch import materialize
 
@@ -17,22 +17,21 @@ _MIN_OBSERVED_DAYS = 3
 _SUPPLY = ("meter_id", "customer_id")
 
 
-def missing_usage(log: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Per meter, customer and month, the usage that is missing from the bill.
+def estimate(log: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Per meter, customer and month, the usage that was measured and the usage that is missing.
 
-    It has two parts. Days in service within a silence of over a week are priced at the meter's
-    daily usage on its other days, or failing that at the fleet's typical rate, as ``basis`` says.
-    Readings that missed the time limits count as sent, in the month in which they arrived, since
-    their own time is either wrong or in a month that may be closed.
+    The latter has two parts. Days in service within a silence of over a week are priced at the
+    meter's daily usage on its other days, or failing that at the fleet's typical rate, as ``basis``
+    says. Readings that missed the time limits count as sent, in the month in which they arrived,
+    since their own time is either wrong or in a month that may be closed.
     """
     months = materialize(_meter_months(log, assigned))
     own = F.col("own_rate")
     # A geometric mean, so that a few factories do not set the rate for households.
     typical = months.select(*_SUPPLY, own).distinct().agg(F.expm1(F.avg(F.log1p(own)))).scalar()
-    estimate = F.col("silent_days") * F.col("daily_gallons") + F.col("lost_gallons")
+    missing = F.col("silent_days") * F.col("daily_gallons") + F.col("lost_gallons")
     return (
-        months.where((F.col("silent_days") > 0) | (F.col("lost_readings") > 0))
-        .withColumn("basis", F.when(own.isNotNull(), "own_history").otherwise("fleet"))
+        months.withColumn("basis", F.when(own.isNotNull(), "own_history").otherwise("fleet"))
         .withColumn("daily_gallons", gallons.rounded(F.coalesce(own, typical, F.lit(0.0))))
         .select(
             *_SUPPLY,
@@ -43,19 +42,23 @@ def missing_usage(log: DataFrame, assigned: DataFrame) -> DataFrame:
             "daily_gallons",
             "lost_readings",
             "lost_gallons",
-            gallons.rounded(estimate).alias("estimated_gallons"),
+            gallons.rounded(missing).alias("estimated_gallons"),
         )
     )
 
 
-def estimated_bills(bills: DataFrame, missing: DataFrame) -> DataFrame:
-    """The bills that :func:`missing_usage` adds to: what was measured, estimated, and the sum."""
-    parts = bills.unionByName(missing.select(*MONTH_KEY, "estimated_gallons"), allowMissingColumns=True)
+def with_gaps(estimated: DataFrame) -> DataFrame:
+    """Those rows of :func:`estimate` in which something is missing."""
+    return estimated.where(_has_gap())
+
+
+def estimated_bills(estimated: DataFrame) -> DataFrame:
+    """The bills to which :func:`estimate` adds: what was measured, what estimated, and the sum."""
     return (
-        parts.groupBy(*MONTH_KEY)
+        estimated.groupBy(*MONTH_KEY)
         .agg(
-            gallons.total_or_zero("bill_gallons").alias("measured_gallons"),
-            F.count("estimated_gallons").alias("estimated_meters"),
+            gallons.total("measured_gallons").alias("measured_gallons"),
+            F.count_if(_has_gap()).alias("estimated_meters"),
             gallons.total("estimated_gallons").alias("estimated_gallons"),
         )
         .where(F.col("estimated_meters") > 0)
@@ -63,26 +66,27 @@ def estimated_bills(bills: DataFrame, missing: DataFrame) -> DataFrame:
     )
 
 
+def _has_gap() -> Column:
+    return (F.col("silent_days") > 0) | (F.col("lost_readings") > 0)
+
+
 def _meter_days(log: DataFrame, assigned: DataFrame) -> DataFrame:
     """One row per meter, customer and day on which the meter served them or reported for them."""
-    measured = dedup.readings(log).select(
-        *_SUPPLY,
-        hours.day_number_at("recording_time").alias("day"),
-        F.col("usage_gallons").alias("measured"),
-    )
-    lost = dedup.lost_records(log).select(
+    lost, amount = F.col("lost"), F.col("usage_gallons")
+    counted_at = F.when(lost, validation.folder_time(minutes=0)).otherwise(F.col("recording_time"))
+    reported = dedup.records(log).select(
         *_SUPPLY,
-        hours.floor_div(hours.hour_number("ingestion_hour"), 24).alias("day"),
-        F.col("usage_gallons").alias("lost"),
+        hours.day_number_at(counted_at).alias("day"),
+        F.when(~lost, amount).alias("measured"),
+        F.when(lost, amount).alias("lost"),
     )
     named = assigned.where(F.isnotnull("customer_id"))
-    days = assignments.service_days(named, extent.first_hour(log), extent.last_hour(log))
+    days = assignments.service_days(named, extent.span(log))
     # Where assignments overlap, the day goes to the newest, so that nobody pays for it twice.
     newest = F.max(F.struct("service_start", "customer_id"))["customer_id"].alias("customer_id")
     served = days.groupBy("meter_id", "day").agg(newest)
     return (
-        measured.unionByName(lost, allowMissingColumns=True)
-        .unionByName(served, allowMissingColumns=True)
+        reported.unionByName(served, allowMissingColumns=True)
         .groupBy(*_SUPPLY, "day")
         .agg(
             gallons.total_or_zero("measured").alias("measured_gallons"),

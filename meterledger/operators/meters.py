@@ -39,17 +39,10 @@ def outages(readings: DataFrame, min_readings: int = 3) -> DataFrame:
     That number is counted within each hour and then across hours, so no task ever sorts all the
     readings of a meter.
     """
-    pieces = _pieces_per_hour(readings)
-    timely_before, timely_in_hour = F.col("timely_before"), F.col("timely_in_hour")
-    ends_hour = timely_before == timely_in_hour
-    # Only an hour's first and last piece can reach into another hour. The pieces between them are
-    # whole outages and stay out of the meter's chain, which keeps it to two rows per hour.
-    inner_hour = F.when((timely_before > 0) & ~ends_hour, F.col("hour"))
     chain = Window.partitionBy("meter_id", "inner_hour").orderBy("hour", "timely_before")
-    timely_so_far = F.sum(timely_before).over(chain)
     return (
-        pieces.withColumn("inner_hour", inner_hour)
-        .withColumn("outage", timely_so_far)
+        _pieces_per_hour(readings)
+        .withColumn("outage", F.sum("timely_before").over(chain))
         .where(F.col("readings") > 0)
         .groupBy("meter_id", "inner_hour", "outage")
         .agg(*_outage_totals())
@@ -86,27 +79,39 @@ def fast_clocks(log: DataFrame) -> DataFrame:
 
 
 def _pieces_per_hour(readings: DataFrame) -> DataFrame:
-    """Each meter's hours, cut at every timely reading, with the delayed readings of each piece."""
-    delayed = F.col("delayed")
-    hour = Window.partitionBy("meter_id", "hour")
-    in_order = hour.orderBy("recording_time", "record_id").rowsBetween(Window.unboundedPreceding, 0)
+    """The stretches of delayed readings within each hour of each meter.
+
+    ``timely_before`` counts the hour's timely readings before a piece. The piece after the last of
+    them is there even if it is empty, and so tells the hour's count to the hours that follow.
+
+    Only an hour's first and last piece can reach into another hour. Those between them are whole
+    outages, and ``inner_hour`` sets them apart, which leaves a meter at most two pieces per hour.
+    """
+    delayed, timely_before = F.col("delayed"), F.col("timely_before")
+    hour = Window.partitionBy("meter_id", "hour").orderBy("recording_time", "record_id")
+    so_far, in_all = (
+        F.count_if(~delayed).over(hour.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
     marked = readings.withColumns(
         {"hour": hours.hour_number_at("recording_time"), "delayed": validation.is_delayed()}
     )
     return (
-        marked.select(
+        marked.withColumns({"timely_before": so_far, "ends_hour": so_far == in_all})
+        .where(delayed | F.col("ends_hour"))
+        .select(
             "meter_id",
             "hour",
-            F.count_if(~delayed).over(in_order).alias("timely_before"),
+            "timely_before",
+            F.when((timely_before > 0) & ~F.col("ends_hour"), F.col("hour")).alias("inner_hour"),
             F.when(delayed, F.struct("recording_time", "record_id")).alias("first"),
             F.when(delayed, F.col("recording_time")).alias("last_time"),
             delayed.cast("long").alias("readings"),
             F.when(delayed, F.col("usage_gallons")).alias("gallons"),
             F.when(delayed, F.col("ingestion_hour")).alias("delivered_hour"),
         )
-        .groupBy("meter_id", "hour", "timely_before")
+        .groupBy("meter_id", "hour", "timely_before", "inner_hour")
         .agg(*_outage_totals())
-        .withColumn("timely_in_hour", F.max("timely_before").over(hour))
     )
 
 

@@ -42,11 +42,12 @@ def covered_hours(runs: DataFrame, log: DataFrame) -> DataFrame:
 
     Windows are cut to the span of the log, so a bound in the year 9999 costs nothing.
     """
-    spans = validated(runs).where(_is_ok())
-    spans = spans.withColumns({"first": extent.first_hour(log), "last": extent.last_hour(log)})
-    first, last = F.greatest("first", "start_hour"), F.least("last", F.col("end_hour") - 1)
+    folders = extent.span(log)
+    first = F.greatest("start_hour", F.lit(folders.start))
+    last = F.least("end_hour", F.lit(folders.stop)) - 1
     return (
-        spans.where(F.isnotnull("first") & (first <= last))
+        validated(runs)
+        .where(_is_ok() & (first <= last))
         .withColumn("hour", F.explode(F.sequence(first, last)))
         .select(*_RUN_ORDER, hours.hour_key("hour").alias("ingestion_hour"))
     )

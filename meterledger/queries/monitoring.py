@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterledger.limits import LATENESS_HOURS
 from meterledger.operators import (
     assignments,
     dedup,
@@ -122,9 +121,7 @@ def meter_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def misassigned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage billed to a customer whom the meter did not serve at the time."""
     log, assigned = archive.usage_log(spark, data_dir), archive.meter_assignments(spark, data_dir)
-    first, last = extent.first_hour(log) - LATENESS_HOURS, extent.last_hour(log) + 1
-    days = assignments.service_days(assigned, first, last)
-    return assignments.misassigned(dedup.readings(log), assigned, days)
+    return assignments.misassigned(dedup.readings(log), assigned, extent.recording_span(log))
 
 
 def silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:

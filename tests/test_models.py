@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from meterledger import schemas
-from meterledger.operators import estimates, forecasts, profiles, statistics, usage, validation
+from meterledger.operators import estimates, forecasts, profiles, statistics, validation
 from meterledger.queries import customers, monitoring
 from meterledger.queries.rules_sql import ACCEPTED_ROWS, READINGS, TOTALS
 from tests.compare import run_sql
@@ -136,7 +136,7 @@ def test_a_silence_is_estimated_close_to_the_usage_that_was_held_back(spark):
         held_back[meter] = sum(lost["usage_gallons"] for lost in rows[first : first + 10])
     assigned = frame(spark, [(meter, "home") for meter in held_back] * 2, schemas.METER_ASSIGNMENTS)
 
-    missing = estimates.missing_usage(frame(spark, delivered), assigned)
+    missing = estimates.estimate(frame(spark, delivered), assigned)
     assert tuples(missing, "meter_id", "silent_days", "estimated_gallons") == [
         (meter, 10, pytest.approx(gallons, rel=0.2)) for meter, gallons in held_back.items()
     ]
@@ -152,14 +152,14 @@ def test_estimates_cover_lost_readings_and_unheard_meters_but_no_short_pause(spa
         ("unheard", "home", at("03-10 00:00")),
         ("unowned", None),
     ]
-    missing = estimates.missing_usage(log, frame(spark, register, schemas.METER_ASSIGNMENTS))
-    assert tuples(missing, "meter_id", "customer_id", "silent_days", "basis", "estimated_gallons") == [
+    estimated = estimates.estimate(log, frame(spark, register, schemas.METER_ASSIGNMENTS))
+    gaps = estimates.with_gaps(estimated)
+    assert tuples(gaps, "meter_id", "customer_id", "silent_days", "basis", "estimated_gallons") == [
         ("reset", "shop", 0, "fleet", 6.0),
         ("unheard", "former", 9, "fleet", 54.0),
         ("unheard", "home", 8, "fleet", 48.0),
     ]
-    bills = usage.month_totals(readings_of(spark, pausing), "usage_gallons")
-    assert tuples(estimates.estimated_bills(bills, missing), "customer_id", "bill_gallons") == [
+    assert tuples(estimates.estimated_bills(estimated), "customer_id", "bill_gallons") == [
         ("former", 54.0),
         ("home", 150.0),
         ("shop", 6.0),

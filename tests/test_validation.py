@@ -44,8 +44,8 @@ def test_a_refused_copy_never_hides_an_accepted_one(spark):
     early = row("03-09 10:00", 1.0, arrives=FOLDER, record_id="twice")
     timely = row("03-09 10:00", 2.0, record_id="twice")
     assert tuples(readings_of(spark, [early, timely]), "usage_gallons") == [(2.0,)]
-    assert tuples(dedup.lost_records(frame(spark, [early, timely]))) == []
-    assert tuples(dedup.lost_records(frame(spark, [early, early])), "reason") == [("early",)]
+    assert tuples(dedup.records(frame(spark, [early, timely])), "lost") == [(False,)]
+    assert tuples(dedup.records(frame(spark, [early, early])), "lost") == [(True,)]
 
 
 def test_each_rule_keeps_all_values_of_one_copy(spark):
