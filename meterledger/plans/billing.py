@@ -3,15 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterledger.operators import ingestion, schedule, validation
 from meterledger.plans import merge, quarantine, totals
 from meterledger.plans.ledger import Ledger, LedgerState
-from meterledger.session import cached
 from meterledger.sources.table import Snapshot, Table, partitions_of
 from meterledger.sources.usage_log import UsageLog
-from meterledger.windows import ALL_HOURS, HourRange
+from meterledger.windows import ALL_HOURS, HourRange, is_one_of
 
 logger = logging.getLogger(__name__)
 
@@ -36,11 +34,9 @@ def run_window(log: UsageLog, window: HourRange, ledger: Ledger) -> LedgerState:
 
 def ingest(log: UsageLog, window: HourRange, ledger: Ledger) -> Snapshot:
     """The first part of a run: store the window's new readings and set its refused rows aside."""
-    rows = log.read(window)
-    if ledger.quarantine is None:
-        return merge.store_readings(validation.accepted(rows), ledger)
-    with cached(rows):
-        quarantine.set_aside(rows, window, ledger.quarantine)
+    with log.reusing(log.read(window)) as rows:
+        if ledger.quarantine is not None:
+            quarantine.set_aside(rows, window, ledger.quarantine)
         return merge.store_readings(validation.accepted(rows), ledger)
 
 
@@ -56,7 +52,7 @@ def bill_late_files(log: UsageLog, ledger: Ledger, window: HourRange = ALL_HOURS
     rows = log.read(window)
     grown = partitions_of(rows.where(~ingestion.landed_on_time()), "ingestion_hour")
     logger.info("%d folders gained files", len(grown))
-    return bill_rows(rows.where(F.col("ingestion_hour").isin(grown)), ledger)
+    return bill_rows(rows.where(is_one_of("ingestion_hour", grown)), ledger)
 
 
 def replay_schedule(log: UsageLog, runs: DataFrame, ledger: Ledger, skipped: Table) -> LedgerState:

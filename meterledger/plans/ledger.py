@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterledger import schemas
 from meterledger.operators import usage
-from meterledger.sources.table import Snapshot, Table
+from meterledger.sources.table import Snapshot, Table, reflected
 from meterledger.windows import ALL_HOURS, HourRange
 
-_SOURCE_VERSION = "source_version"
-
 
 class LedgerState(NamedTuple):
     """The three billing tables as they were at one moment."""
@@ -72,13 +70,3 @@ class Ledger:
         wanted = recorded.among(hourly.partitions())
         rows = hourly.read(wanted).join(cumulative.read(wanted), list(usage.HOUR_KEY))
         return rows.select(*usage.TOTALS)
-
-
-def reflecting(source: Snapshot) -> dict[str, int]:
-    """The marks of a table that is up to date with this version of its source."""
-    return {_SOURCE_VERSION: source.version}
-
-
-def reflected(source: Table, by: Snapshot) -> Snapshot:
-    """The version of its source with which a derived table is up to date."""
-    return source.snapshot(by.marks.get(_SOURCE_VERSION, 0))

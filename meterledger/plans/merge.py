@@ -1,12 +1,15 @@
 """The insert-only merge that makes every run safe to repeat."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.operators import dedup
 from meterledger.plans.ledger import Ledger
 from meterledger.session import using
-from meterledger.sources.table import Change, Snapshot
+from meterledger.sources.table import Change, Snapshot, Table
+from meterledger.windows import is_one_of
 
 # The most that the keys of a batch may take in a broadcast, and a key's size beside its id.
 BROADCAST_BYTES = 128 * 2**20
@@ -19,29 +22,40 @@ _REUSE_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def store_readings(
+    accepted: DataFrame, ledger: Ledger, rule: dedup.CopyRule = dedup.first_arrivals
+) -> Snapshot:
+    """Add to a ledger the readings that it neither holds nor has withdrawn."""
+    return insert_unseen(accepted, ledger.readings, rule, ledger.withdrawn)
+
+
+def insert_unseen(
     accepted: DataFrame,
-    ledger: Ledger,
-    rule: dedup.CopyRule = dedup.first_arrivals,
+    table: Table,
+    rule: dedup.CopyRule,
+    withdrawn: Table | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> Snapshot:
-    """Reduce accepted rows to readings by ``rule`` and store those that are new.
+    """Reduce accepted rows to readings by ``rule`` and insert those whose key is new.
 
-    A reading is new unless its record id is stored for its recording hour or was withdrawn from
-    it. Stored readings never change, and only the hours that the rows touch are consulted.
+    Stored rows never change, and only the hours that the rows touch are consulted. The tables may
+    be partitioned by hour, day or month of recording.
     """
     batch = rule(accepted)
 
     def plan(stored: Snapshot) -> Change:
-        withdrawn = ledger.withdrawn.snapshot()
-        if not stored.writes and not withdrawn.writes:
+        barred = withdrawn and withdrawn.snapshot()
+        if not stored.writes and not (barred and barred.writes):
             return Change(batch)
         key_bytes = _key_bytes_per_hour(accepted)
+        if not key_bytes:
+            return Change()
         known = _stored_keys(stored, accepted, key_bytes, broadcast_bytes)
-        known = known.union(withdrawn.read(hour[:7] for hour in key_bytes).select(_KEY))
-        return Change(batch.join(known, _KEY, "left_anti"), consulted=key_bytes.keys())
+        if barred and barred.writes:
+            known = known.union(_keys(barred, key_bytes))
+        return Change(batch.join(known, _KEY, "left_anti"), consulted=_periods(key_bytes))
 
     with using(accepted.sparkSession, _REUSE_PARTITIONING):
-        return ledger.readings.update(plan)
+        return table.update(plan)
 
 
 def _key_bytes_per_hour(accepted: DataFrame) -> dict[str, int]:
@@ -61,10 +75,18 @@ def _stored_keys(
     other hours go into the shuffle in full.
     """
     sparse, dense = [], []
-    for hour in sorted(key_bytes.keys() & stored.writes.keys(), key=key_bytes.get):
-        budget -= key_bytes[hour]
-        (sparse if budget >= 0 else dense).append(hour)
-    is_sparse = F.col("recording_hour").isin(sparse)
-    stragglers = F.broadcast(accepted.where(is_sparse).select(_KEY))
-    repeated = stored.read(sparse).select(_KEY).join(stragglers, _KEY, "left_semi")
-    return repeated.union(stored.read(dense).select(_KEY))
+    for hour in sorted(key_bytes, key=key_bytes.get):
+        if stored.folders(_periods([hour])):
+            budget -= key_bytes[hour]
+            (sparse if budget >= 0 else dense).append(hour)
+    stragglers = F.broadcast(accepted.where(is_one_of("recording_hour", sparse)).select(_KEY))
+    return _keys(stored, sparse).join(stragglers, _KEY, "left_semi").union(_keys(stored, dense))
+
+
+def _keys(stored: Snapshot, hours: Collection[str]) -> DataFrame:
+    return stored.read(_periods(hours)).where(is_one_of("recording_hour", hours)).select(_KEY)
+
+
+def _periods(hours: Collection[str]) -> set[str]:
+    """The hours with their days and months: all partition values under which they can be stored."""
+    return {period for hour in hours for period in (hour, hour[:10], hour[:7])}

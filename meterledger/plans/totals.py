@@ -10,9 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from meterledger.operators import usage
-from meterledger.plans.ledger import Ledger, reflected, reflecting
+from meterledger.plans.ledger import Ledger
 from meterledger.sources.scratch import materialize
-from meterledger.sources.table import Change, Snapshot, Table
+from meterledger.sources.table import Change, Snapshot, Table, reflected, reflecting
 from meterledger.windows import HourRange
 
 

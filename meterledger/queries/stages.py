@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from meterledger.operators import dedup, ingestion, usage, validation
 from meterledger.plans import billing, quarantine, totals
-from meterledger.plans.ledger import reflecting
 from meterledger.queries.rehearsal import (
     MID_MONTH,
     NEW_MONTH,
@@ -17,6 +16,7 @@ from meterledger.schemas import RECORD_FIELDS
 from meterledger.sources import archive
 from meterledger.sources.json_lines import parse_lines
 from meterledger.sources.scratch import materialize
+from meterledger.sources.table import reflecting
 from meterledger.windows import ALL_HOURS, HourRange, ranges_around
 
 

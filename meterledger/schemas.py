@@ -60,6 +60,7 @@ ISSUED_BILLS = _columns(customer_id=TEXT, usage_month=TEXT, readings=LONG, bill_
 
 # Tables that streams keep.
 CLEAN_READINGS = _columns(RECORD, recording_hour=TEXT, ingestion_date=TEXT)
+BALANCE_READINGS = _columns(RECORD, ingestion_hour=TEXT, recording_hour=TEXT, recording_date=TEXT)
 CLOSED_HOURS = _columns(
     customer_id=TEXT,
     recording_hour=TEXT,

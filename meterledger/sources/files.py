@@ -31,22 +31,17 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
+def gathered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
+    """Rows arranged so that a small partition becomes one file and a large one as many as needed."""
+    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+
+
 def append_files(
-    rows: DataFrame,
-    path: str,
-    file_format: str = "parquet",
-    partition_by: str | None = None,
-    sort_by: tuple[str, ...] = (),
+    rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet"
 ) -> None:
-    """Add rows to a folder as new files.
-
-    With ``partition_by``, a small partition becomes one file and a large one as many as it needs.
-    """
-    folders = [] if partition_by is None else [partition_by]
-    if folders:
-        rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *sort_by)
+    """Add rows to a folder as new files."""
     with using(rows.sparkSession, _WRITE_SETTINGS):
-        rows.write.save(path, file_format, "append", folders, **_WITHOUT_SIDE_FILES)
+        rows.write.save(path, file_format, "append", partition_by, **_WITHOUT_SIDE_FILES)
 
 
 class Location:

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterledger.session import no_rows, using
-from meterledger.sources.files import Location, NewFolder, append_files, listing_settings
+from meterledger.sources.files import Location, NewFolder, append_files, gathered, listing_settings
 
 logger = logging.getLogger(__name__)
 
 _ATTEMPTS = 10
+_SOURCE_VERSION = "source_version"
 
 
 class WriteConflict(RuntimeError):
@@ -106,13 +107,17 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table lives and how it is laid out. Partition values are plain, non-null text."""
+    """Where a table lives and how it is laid out. Partition values are plain, non-null text.
+
+    A table that ``arrives_in_order``, a partition or two at a time, is written without a shuffle.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str
     sort_by: tuple[str, ...] = ()
+    arrives_in_order: bool = False
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the latest."""
@@ -143,8 +148,7 @@ class Table:
             change = plan(base)
             folder = NewFolder(self.spark, self.path, "write=")
             if change.rows is not None:
-                rows = change.rows.select(*self.schema.fieldNames())
-                append_files(rows, folder.path, "parquet", self.partition_by, self.sort_by)
+                append_files(self._laid_out(change.rows), folder.path, self.partition_by)
             written = folder.partition_values(self.partition_by)
             published = self._publish(base, change, folder.token, written)
             if published is None or not written:
@@ -154,6 +158,10 @@ class Table:
             logger.info("%s changed after version %d; planning again", self.path, base.version)
         raise WriteConflict(f"gave up on {self.path} after {_ATTEMPTS} conflicts")
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.schema.fieldNames())
+        return rows if self.arrives_in_order else gathered(rows, self.partition_by, *self.sort_by)
+
     def _publish(
         self, base: Snapshot, change: Change, write: str, written: list[str]
     ) -> Snapshot | None:
@@ -183,6 +191,16 @@ class Table:
         return Location(self.spark, f"{self.path}/_versions")
 
 
+def reflecting(source: Snapshot) -> dict[str, int]:
+    """The marks of a derived table that is up to date with this version of its source."""
+    return {_SOURCE_VERSION: source.version}
+
+
+def reflected(source: Table, by: Snapshot) -> Snapshot:
+    """The version of its source with which a derived table is up to date."""
+    return source.snapshot(by.marks.get(_SOURCE_VERSION, 0))
+
+
 def partitions_of(rows: DataFrame, column: str) -> list[str]:
     """The hours, days or months that occur in a column: a list no longer than the calendar."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())

@@ -5,6 +5,7 @@ flat table that has ``ingestion_hour`` as a column. A log that is not there yet
 """
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from meterledger import schemas
-from meterledger.session import no_rows, using
-from meterledger.sources.files import Location, append_files, listing_settings
+from meterledger.session import cached, no_rows, using
+from meterledger.sources.files import Location, append_files, gathered, listing_settings
 from meterledger.sources.json_lines import parse_lines
 from meterledger.windows import ALL_HOURS, HourRange
 
@@ -50,6 +51,10 @@ class UsageLog(ABC):
         """Whether nothing has been delivered yet."""
         return not self._hour_folders()
 
+    def reusing(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Rows of this log for several uses within a block, cached if that beats rereading them."""
+        return nullcontext(rows)
+
     def _hour_folders(self) -> list[str]:
         return Location(self.spark, self.path).partition_values("ingestion_hour")
 
@@ -68,7 +73,10 @@ class ParquetLog(UsageLog):
 
     def deliver(self, rows: DataFrame, hour_folders: bool = False) -> None:
         """Add rows to the log as new files, flat or in their hours' folders."""
-        append_files(rows, self.path, partition_by="ingestion_hour" if hour_folders else None)
+        if hour_folders:
+            append_files(gathered(rows, "ingestion_hour"), self.path, "ingestion_hour")
+        else:
+            append_files(rows, self.path)
 
     def _load(
         self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]
@@ -81,7 +89,11 @@ class JsonLog(UsageLog):
 
     def deliver(self, lines: DataFrame) -> None:
         """Add lines to the log as new files in their hours' folders."""
-        append_files(lines.select("line", "ingestion_hour"), self.path, "text", "ingestion_hour")
+        by_hour = gathered(lines.select("line", "ingestion_hour"), "ingestion_hour")
+        append_files(by_hour, self.path, "ingestion_hour", "text")
+
+    def reusing(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(rows)
 
     def _load(
         self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]

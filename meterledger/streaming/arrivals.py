@@ -17,8 +17,8 @@ class ArrivalTables:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         layout = (schemas.SORTED_ARRIVALS, "ingestion_date")
-        self.accepted = Table(spark, f"{root}/accepted", *layout)
-        self.quarantine = Table(spark, f"{root}/quarantine", *layout)
+        self.accepted = Table(spark, f"{root}/accepted", *layout, arrives_in_order=True)
+        self.quarantine = Table(spark, f"{root}/quarantine", *layout, arrives_in_order=True)
         self.counts = Table(spark, f"{root}/counts", schemas.ARRIVAL_COUNTS, "ingestion_month")
 
 

@@ -7,83 +7,83 @@ from pyspark.sql import functions as F
 
 from meterledger import schemas
 from meterledger.functions import gallons, hours
-from meterledger.operators import usage
+from meterledger.operators import dedup, usage, validation
 from meterledger.operators.usage import MONTH_KEY
-from meterledger.sources.table import Change, Snapshot, Table, partitions_of
+from meterledger.plans import merge
+from meterledger.sources.table import Change, Snapshot, Table, reflected, reflecting
 from meterledger.sources.usage_log import UsageLog
-from meterledger.streaming.readings import follow_readings
-from meterledger.streaming.runner import Batch, StreamReport
+from meterledger.streaming.runner import Batch, StreamReport, drain
 
 ALERT_THRESHOLDS = (100, 1_000, 10_000)
 
 
-def balances_table(spark: SparkSession, path: str) -> Table:
-    """The table with one current bill per customer and month."""
-    return Table(spark, path, schemas.MONTH_TO_DATE, "usage_month", sort_by=("customer_id",))
+class BalanceTables:
+    """The readings counted so far, one current bill per customer and month, and the alerts."""
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.readings = Table(spark, f"{root}/readings", schemas.BALANCE_READINGS, "recording_date")
+        self.bills = Table(spark, f"{root}/bills", schemas.MONTH_TO_DATE, "usage_month")
+        self.alerts = Table(spark, f"{root}/alerts", schemas.USAGE_ALERTS, "usage_month")
 
-def alerts_table(spark: SparkSession, path: str) -> Table:
-    """The table of the alerts that have been raised."""
-    return Table(spark, path, schemas.USAGE_ALERTS, "usage_month")
 
-
-def stream_balances(log: UsageLog, balances: Table, checkpoint: str) -> StreamReport:
-    """Add the readings that have arrived since the last start to their bills, then stop."""
-
-    def update(batch: Batch) -> None:
-        _add_to_balances(batch, _months(batch), balances)
-
-    return follow_readings(log, checkpoint, update)
-
-
-def stream_alerts(
-    log: UsageLog,
-    balances: Table,
-    alerts: Table,
-    checkpoint: str,
-    thresholds: Sequence[int] = ALERT_THRESHOLDS,
+def stream_balances(
+    log: UsageLog, tables: BalanceTables, checkpoint: str, thresholds: Sequence[int] = ()
 ) -> StreamReport:
-    """Like :func:`stream_balances`, and raise an alert when a bill first reaches a threshold."""
-
-    def update(batch: Batch) -> None:
-        months = _months(batch)
+    """Add the readings that have arrived since the last start to their bills, then stop.
 
-        def new_alerts(raised: Snapshot) -> Change:
-            reached = _thresholds_reached(batch.rows, balances.snapshot().read(months), thresholds)
-            key = [*MONTH_KEY, "threshold_gallons"]
-            return Change(reached.join(raised.read(months), key, "left_anti"))
+    A bill that reaches one of the ``thresholds`` for the first time raises an alert. The bills
+    record which version of the readings they reflect, so a replayed batch adds nothing twice.
+    """
+    if log.is_empty():
+        return StreamReport()
+
+    def catch_up(bills: Snapshot) -> Change:
+        counted = tables.readings.snapshot()
+        new = counted.added_since(reflected(tables.readings, by=bills))
+        months = {day[:7] for day in new.partitions()}
+        readings, opening = usage.with_month(new.read()), bills.read(months)
+        if thresholds:
+            _raise_once(_thresholds_reached(readings, opening, thresholds), months, tables.alerts)
+        return Change(_added_up(readings, opening), replaces=months, marks=reflecting(counted))
 
-        # Alerts come first, so that a replay still finds the balances from before this batch.
-        batch.write_once(alerts, new_alerts)
-        _add_to_balances(batch, months, balances)
+    def update(batch: Batch) -> None:
+        with log.reusing(batch.rows) as accepted:
+            merge.insert_unseen(accepted, tables.readings, _dated_readings)
+        tables.bills.update(catch_up)
 
-    return follow_readings(log, checkpoint, update)
+    return drain(validation.accepted(log.stream()).drop("file_time"), checkpoint, update)
 
 
-def _months(batch: Batch) -> list[str]:
-    return partitions_of(usage.with_month(batch.rows), "usage_month")
+def _dated_readings(accepted: DataFrame) -> DataFrame:
+    readings = dedup.first_arrivals_per_hour(accepted)
+    return readings.withColumn("recording_date", hours.day_of("recording_hour"))
 
 
-def _add_to_balances(batch: Batch, months: list[str], balances: Table) -> None:
-    additions = usage.with_month(batch.rows).select(
+def _added_up(readings: DataFrame, opening: DataFrame) -> DataFrame:
+    """The bills after these readings."""
+    updated = hours.hour_key(F.max(hours.hour_number("updated_hour")))
+    additions = readings.select(
         *MONTH_KEY,
         F.col("usage_gallons").alias("bill_gallons"),
         F.lit(1).alias("readings"),
         F.col("recording_time").alias("last_recording_time"),
         F.col("ingestion_hour").alias("updated_hour"),
     )
-
-    def upsert(stored: Snapshot) -> Change:
-        bills = additions.unionByName(stored.read(months)).groupBy(*MONTH_KEY)
-        merged = bills.agg(
+    return (
+        additions.unionByName(opening)
+        .groupBy(*MONTH_KEY)
+        .agg(
             gallons.total("bill_gallons").alias("bill_gallons"),
             F.sum("readings").alias("readings"),
             F.max("last_recording_time").alias("last_recording_time"),
-            hours.hour_key(F.max(hours.hour_number("updated_hour"))).alias("updated_hour"),
+            updated.alias("updated_hour"),
         )
-        return Change(merged, replaces=months)
+    )
+
 
-    batch.write_once(balances, upsert)
+def _raise_once(reached: DataFrame, months: set[str], alerts: Table) -> None:
+    key = [*MONTH_KEY, "threshold_gallons"]
+    alerts.update(lambda raised: Change(reached.join(raised.read(months), key, "left_anti")))
 
 
 def _thresholds_reached(
@@ -95,8 +95,7 @@ def _thresholds_reached(
     """
     before = opening.select(*MONTH_KEY, F.col("bill_gallons").alias("usage_gallons"))
     steps = (
-        usage.with_month(readings)
-        .select(*MONTH_KEY, "usage_gallons", "ingestion_hour")
+        readings.select(*MONTH_KEY, "usage_gallons", "ingestion_hour")
         .unionByName(before, allowMissingColumns=True)
         .groupBy(*MONTH_KEY, F.col("ingestion_hour").alias("alert_hour"))
         .agg(gallons.total("usage_gallons").alias("added"))

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from meterledger.operators import dedup, validation
 from meterledger.plans import merge, quarantine, totals
 from meterledger.plans.ledger import Ledger
-from meterledger.session import cached
 from meterledger.sources.usage_log import UsageLog
 from meterledger.streaming.runner import Batch, StreamReport, drain
 from meterledger.windows import ALL_HOURS, HourRange
@@ -32,7 +31,7 @@ def stream_billing(
         return StreamReport()
 
     def bill(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
+        with log.reusing(batch.rows) as rows:
             if ledger.quarantine is not None:
                 batch.append_once(ledger.quarantine, quarantine.refused_rows(rows))
             merge.store_readings(validation.accepted(rows), ledger, rule)

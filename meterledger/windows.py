@@ -38,6 +38,15 @@ def shift(key: str, hours: int) -> str:
     return key_of(parse_hour(key) + timedelta(hours=hours))
 
 
+def is_one_of(column: str, keys: Iterable[str]) -> Column:
+    """Whether a column holds one of these hour keys.
+
+    Unlike ``isin``, this takes one call to the JVM for the whole list and not several per key.
+    """
+    listed = ", ".join(f"'{key_of(parse_hour(key))}'" for key in keys)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def require_settled(end: str, now: datetime) -> None:
     """Refuse a window whose end some clock may not have reached yet."""
     if parse_time(end) + timedelta(minutes=CLOCK_DRIFT_MINUTES) > now:

@@ -3,7 +3,7 @@
 import pytest
 
 from meterledger import HourRange, JsonLog, Ledger, ParquetLog, run_billing
-from meterledger.operators import validation
+from meterledger.operators import dedup, validation
 from meterledger.plans import audit, billing, merge, totals
 from tests.samples import frame, published, row, tuples
 
@@ -131,7 +131,7 @@ def test_the_merge_gives_the_same_with_any_broadcast_budget(spark, ledger, broad
     batch = [*stored, row("03-02 05:30"), row("03-02 06:30")]
     for rows in (stored, batch):
         accepted = validation.accepted(frame(spark, rows))
-        merge.store_readings(accepted, ledger, broadcast_bytes=broadcast_bytes)
+        merge.insert_unseen(accepted, ledger.readings, dedup.first_arrivals, None, broadcast_bytes)
     assert tuples(ledger.readings.read(), "record_id") == [(sent["record_id"],) for sent in batch]
 
 

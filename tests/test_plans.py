@@ -55,14 +55,10 @@ def test_salting_spreads_a_hot_group_and_repeats_no_row(spark):
     assert dict(joined.collect()) == {2: 2, 4_998: 4_998}
 
 
-def test_working_data_goes_to_the_shared_folder_and_staged_data_goes_away(spark):
+def test_working_data_goes_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(scratch.scratch_folder(spark)).parent == shared
-    before = set(shared.iterdir())
-    with scratch.staged(spark.range(3)) as rows:
-        assert rows.count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+    files = scratch.materialize(spark.range(3)).inputFiles()
+    assert files and all(file.startswith(shared.as_uri()) for file in files)
 
 
 def test_a_job_leaves_the_sessions_settings_as_they_were(spark, awkward_archive):

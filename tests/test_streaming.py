@@ -1,5 +1,6 @@
 """Streams: nothing lost to a watermark, nothing counted twice, and no state kept for ever."""
 
+from functools import partial
 from pathlib import Path
 
 from meterledger import HourRange, Ledger, run_billing, stream_billing
@@ -56,10 +57,15 @@ def test_the_clean_stream_forgets_old_ids_and_reports_rows_behind_them(
     spark, landing, tmp_path, checkpoint
 ):
     table = readings.clean_table(spark, str(tmp_path / "clean"))
+    reports = []
     for times in (["03-02 06:00"] * 5 + ["03-20 06:00"], ["03-20 07:00"], ["03-02 06:00"]):
         landing.send(*map(row, times))
-        report = readings.stream_clean_readings(landing.log, table, checkpoint)
-    assert (report.state_rows, report.dropped_rows) == (2, 1)
+        reports.append(readings.stream_clean_readings(landing.log, table, checkpoint))
+    assert [(report.evicted_rows, report.dropped_rows) for report in reports] == [
+        (0, 0),
+        (5, 0),
+        (0, 1),
+    ]
 
 
 def test_an_hour_closes_by_the_folders_seen_and_not_by_clocks(spark, landing, tmp_path, checkpoint):
@@ -80,31 +86,30 @@ def test_an_hour_closes_by_the_folders_seen_and_not_by_clocks(spark, landing, tm
 
 
 def test_alerts_and_balances_count_once_across_a_replay(spark, landing, tmp_path, checkpoint):
-    bills = balances.balances_table(spark, str(tmp_path / "balances"))
-    alerts = balances.alerts_table(spark, str(tmp_path / "alerts"))
+    tables = balances.BalanceTables(spark, str(tmp_path / "balances"))
+    start = partial(balances.stream_balances, landing.log, tables, checkpoint, [100, 1000])
     landing.send(row("03-02 06:00", 100.0), row("03-02 07:00", -50.0))
-    balances.stream_alerts(landing.log, bills, alerts, checkpoint)
+    start()
     landing.send(row("03-02 08:00", 950.0))
-    balances.stream_alerts(landing.log, bills, alerts, checkpoint)
+    start()
     lose_last_commit(checkpoint)
-    assert balances.stream_alerts(landing.log, bills, alerts, checkpoint).batches == 1
+    assert start().batches == 1
 
-    assert tuples(bills.read(), "bill_gallons", "readings") == [(1000.0, 3)]
-    assert tuples(alerts.read(), "threshold_gallons", "alert_hour", "known_gallons") == [
+    assert tuples(tables.bills.read(), "bill_gallons", "readings") == [(1000.0, 3)]
+    assert tuples(tables.alerts.read(), "threshold_gallons", "alert_hour", "known_gallons") == [
         (100, "2026-03-02-06", 100.0),
         (1000, "2026-03-02-08", 1000.0),
     ]
 
 
-def test_a_batch_that_failed_before_its_write_is_emitted_again(landing, checkpoint):
-    seen = []
+def test_a_batch_whose_write_was_lost_is_emitted_again(spark, landing, tmp_path, checkpoint):
+    lost, table = (readings.clean_table(spark, str(tmp_path / name)) for name in ("lost", "clean"))
     landing.send(row("03-02 06:00", 2.0))
-    readings.follow_readings(landing.log, checkpoint, lambda batch: None)
-    lose_last_commit(checkpoint)
-    readings.follow_readings(
-        landing.log, checkpoint, lambda batch: seen.extend(tuples(batch.rows, "usage_gallons"))
-    )
-    assert seen == [(2.0,)]
+    readings.stream_clean_readings(landing.log, lost, checkpoint)
+    for _ in range(2):
+        lose_last_commit(checkpoint)
+        readings.stream_clean_readings(landing.log, table, checkpoint)
+    assert tuples(table.read(), "usage_gallons") == [(2.0,)]
 
 
 def test_arrivals_are_routed_once_across_a_replay(spark, landing, tmp_path, checkpoint):
