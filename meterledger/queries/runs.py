@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import pairwise
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,6 +173,7 @@ def concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark)
     backfill, history, current = ranges_around(MID_MONTH, NEW_MONTH)
 
+    @inheritable_thread_target(spark)
     def run(window: HourRange) -> None:
         session = spark.newSession()
         log = archive.log_source(session, data_dir)

@@ -65,6 +65,18 @@ def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*dedup.READING_KEY, *RECORD_FIELDS[1:], "run_no")
 
 
+def hour_range_scan(
+    spark: SparkSession,
+    data_dir: str,
+    first_hour: str = "2026-01-31-00",
+    last_hour: str = "2026-02-03-23",
+) -> DataFrame:
+    """The stored readings of a closed range of recording hours, read from those folders alone."""
+    stored = billing.ingest(archive.log_source(spark, data_dir), ALL_HOURS, scratch_ledger(spark))
+    wanted = HourRange.closed(first_hour, last_hour).among(stored.partitions())
+    return stored.read(wanted).select(*RECORD_FIELDS, "ingestion_hour", "recording_hour")
+
+
 def recompute_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hourly run, the recording hours that it touches and the months that it affects."""
     return ingestion.recompute_scope(validation.accepted(archive.usage_log(spark, data_dir)))

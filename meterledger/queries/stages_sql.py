@@ -38,6 +38,10 @@ MERGE_INSERT_ONLY = f"""{ACCEPTED_ROWS},
 SELECT record_id, recording_hour, meter_id, customer_id, recording_time, usage_gallons, run_no
 FROM readings"""
 
+HOUR_RANGE_SCAN = f"""{READINGS}
+SELECT {RECORD}, ingestion_hour, recording_hour FROM readings
+WHERE recording_hour BETWEEN '2026-01-31-00' AND '2026-02-03-23'"""
+
 RECOMPUTE_SCOPE = f"""{ACCEPTED_ROWS},
 scope AS (
   SELECT ingestion_hour, min(recording_hour) AS min_hour, max(recording_hour) AS max_hour,

@@ -146,9 +146,7 @@ class Table:
         for _ in range(_ATTEMPTS):
             base = self.snapshot()
             change = plan(base)
-            folder = NewFolder(self.spark, self.path, "write=")
-            if change.rows is not None:
-                append_files(self._laid_out(change.rows), folder.path, self.partition_by)
+            folder = self._write(change.rows)
             written = folder.partition_values(self.partition_by)
             published = self._publish(base, change, folder.token, written)
             if published is None or not written:
@@ -158,9 +156,19 @@ class Table:
             logger.info("%s changed after version %d; planning again", self.path, base.version)
         raise WriteConflict(f"gave up on {self.path} after {_ATTEMPTS} conflicts")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.schema.fieldNames())
-        return rows if self.arrives_in_order else gathered(rows, self.partition_by, *self.sort_by)
+    def _write(self, rows: DataFrame | None) -> NewFolder:
+        folder = NewFolder(self.spark, self.path, "write=")
+        if rows is None:
+            return folder
+        try:
+            rows = rows.select(*self.schema.fieldNames())
+            if not self.arrives_in_order:
+                rows = gathered(rows, self.partition_by, *self.sort_by)
+            append_files(rows, folder.path, self.partition_by)
+        except Exception:
+            folder.discard()
+            raise
+        return folder
 
     def _publish(
         self, base: Snapshot, change: Change, write: str, written: list[str]
