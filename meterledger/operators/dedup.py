@@ -20,6 +20,10 @@ CopyRule = Callable[[DataFrame], DataFrame]
 # What identifies a stored reading. With the hour in it, a run consults only the hours it touches.
 READING_KEY = ("record_id", "recording_hour")
 
+# The most that record keys may take in a broadcast, and a key's size beside its id.
+BROADCAST_BYTES = 64 * 2**20
+_KEY_OVERHEAD_BYTES = 64
+
 _VALUES = ("recording_time", "meter_id", "customer_id", "usage_gallons")
 ARRIVAL_ORDER = ("ingestion_hour", *_VALUES)
 LANDING_ORDER = ("file_time", *_VALUES)
@@ -58,14 +62,20 @@ def records(log: DataFrame) -> DataFrame:
     return one_per(copies, ["record_id"], ["lost", *ARRIVAL_ORDER])
 
 
-def records_with(rows: DataFrame, rare: Column) -> DataFrame:
-    """All copies of each record id that has a copy for which a rare condition holds.
+def narrowed_to(rows: DataFrame, rare: Column, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """At least all copies of each record id that has a copy for which a rare condition holds.
 
-    A report on a few records can then deduplicate just those. The ids are written out first, so
-    Spark broadcasts them only if their measured size allows it.
+    A report on a few records can then deduplicate just those. If their ids turn out too many to
+    broadcast, all rows are kept: deduplicating them costs no more than a shuffled join would.
     """
     ids = materialize(rows.where(rare).select("record_id").distinct())
-    return rows.join(ids, "record_id", "left_semi")
+    (size,) = ids.agg(id_bytes()).first()
+    return rows.join(F.broadcast(ids), "record_id", "left_semi") if size <= broadcast_bytes else rows
+
+
+def id_bytes() -> Column:
+    """Aggregate: an upper bound on the size of the rows' keys in a broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length("record_id") + _KEY_OVERHEAD_BYTES))
 
 
 def one_per(

@@ -1,11 +1,11 @@
 """What readings reveal about meters: leaks, lost connections and fast clocks."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterledger.functions import gallons, hours
 from meterledger.limits import CLOCK_DRIFT_MINUTES
-from meterledger.operators import validation
+from meterledger.operators import sweep, validation
 
 
 def continuous_flow(readings: DataFrame, min_hours: int = 24) -> DataFrame:
@@ -36,21 +36,27 @@ def outages(readings: DataFrame, min_readings: int = 3) -> DataFrame:
     """Stretches of consecutive readings that a meter stored and delivered later.
 
     Two delayed readings belong to one outage if the same number of timely readings precedes them.
-    That number is counted within each hour and then across hours, so no task ever sorts all the
-    readings of a meter.
     """
-    chain = Window.partitionBy("meter_id", "inner_hour").orderBy("hour", "timely_before")
+    order = ("meter_id", "recording_time", "record_id")
+    delayed = validation.is_delayed()
+    payload = F.when(delayed, F.struct(*order, "usage_gallons", "ingestion_hour"))
+    line = readings.select(*order, (~delayed).cast("long").alias("step"), payload.alias("row"))
+    first = F.min(F.struct("recording_time", "record_id"))
+    found = sweep.steps_so_far(line, order, "timely_before").groupBy("meter_id", "timely_before")
     return (
-        _pieces_per_hour(readings)
-        .withColumn("outage", F.sum("timely_before").over(chain))
-        .where(F.col("readings") > 0)
-        .groupBy("meter_id", "inner_hour", "outage")
-        .agg(*_outage_totals())
+        found.agg(
+            first["record_id"].alias("first_record_id"),
+            first["recording_time"].alias("first_time"),
+            F.max("recording_time").alias("last_time"),
+            F.count("*").alias("readings"),
+            gallons.total("usage_gallons").alias("gallons"),
+            F.max("ingestion_hour").alias("delivered_hour"),
+        )
         .where(F.col("readings") >= min_readings)
         .select(
-            F.col("first.record_id").alias("first_record_id"),
+            "first_record_id",
             "meter_id",
-            F.col("first.recording_time").alias("first_time"),
+            "first_time",
             "last_time",
             "readings",
             "gallons",
@@ -76,51 +82,3 @@ def fast_clocks(log: DataFrame) -> DataFrame:
         )
         .where(F.col("rows_ahead") > 0)
     )
-
-
-def _pieces_per_hour(readings: DataFrame) -> DataFrame:
-    """The stretches of delayed readings within each hour of each meter.
-
-    ``timely_before`` counts the hour's timely readings before a piece. The piece after the last of
-    them is there even if it is empty, and so tells the hour's count to the hours that follow.
-
-    Only an hour's first and last piece can reach into another hour. Those between them are whole
-    outages, and ``inner_hour`` sets them apart, which leaves a meter at most two pieces per hour.
-    """
-    delayed, timely_before = F.col("delayed"), F.col("timely_before")
-    hour = Window.partitionBy("meter_id", "hour").orderBy("recording_time", "record_id")
-    so_far, in_all = (
-        F.count_if(~delayed).over(hour.rowsBetween(Window.unboundedPreceding, end))
-        for end in (Window.currentRow, Window.unboundedFollowing)
-    )
-    marked = readings.withColumns(
-        {"hour": hours.hour_number_at("recording_time"), "delayed": validation.is_delayed()}
-    )
-    return (
-        marked.withColumns({"timely_before": so_far, "ends_hour": so_far == in_all})
-        .where(delayed | F.col("ends_hour"))
-        .select(
-            "meter_id",
-            "hour",
-            "timely_before",
-            F.when((timely_before > 0) & ~F.col("ends_hour"), F.col("hour")).alias("inner_hour"),
-            F.when(delayed, F.struct("recording_time", "record_id")).alias("first"),
-            F.when(delayed, F.col("recording_time")).alias("last_time"),
-            delayed.cast("long").alias("readings"),
-            F.when(delayed, F.col("usage_gallons")).alias("gallons"),
-            F.when(delayed, F.col("ingestion_hour")).alias("delivered_hour"),
-        )
-        .groupBy("meter_id", "hour", "timely_before", "inner_hour")
-        .agg(*_outage_totals())
-    )
-
-
-def _outage_totals() -> list[Column]:
-    """Aggregates that merge readings into pieces, and just as well pieces into outages."""
-    return [
-        F.min("first").alias("first"),
-        F.max("last_time").alias("last_time"),
-        F.sum("readings").alias("readings"),
-        gallons.total("gallons").alias("gallons"),
-        F.max("delivered_hour").alias("delivered_hour"),
-    ]

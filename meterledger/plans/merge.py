@@ -11,10 +11,6 @@ from meterledger.session import using
 from meterledger.sources.table import Change, Snapshot, Table
 from meterledger.windows import is_one_of
 
-# The most that the keys of a batch may take in a broadcast, and a key's size beside its id.
-BROADCAST_BYTES = 128 * 2**20
-_KEY_OVERHEAD_BYTES = 64
-
 _KEY = list(dedup.READING_KEY)
 
 # Deduplication leaves a batch partitioned by record id, which is good enough for the join.
@@ -33,7 +29,7 @@ def insert_unseen(
     table: Table,
     rule: dedup.CopyRule,
     withdrawn: Table | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int = dedup.BROADCAST_BYTES,
 ) -> Snapshot:
     """Reduce accepted rows to readings by ``rule`` and insert those whose key is new.
 
@@ -60,8 +56,7 @@ def insert_unseen(
 
 def _key_bytes_per_hour(accepted: DataFrame) -> dict[str, int]:
     """For each recording hour that the rows touch, an upper bound on the size of their keys."""
-    size = F.sum(F.octet_length("record_id") + _KEY_OVERHEAD_BYTES)
-    return dict(accepted.groupBy("recording_hour").agg(size).collect())
+    return dict(accepted.groupBy("recording_hour").agg(dedup.id_bytes()).collect())
 
 
 def _stored_keys(

@@ -120,8 +120,8 @@ def meter_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misassigned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage billed to a customer whom the meter did not serve at the time."""
-    log, assigned = archive.usage_log(spark, data_dir), archive.meter_assignments(spark, data_dir)
-    return assignments.misassigned(dedup.readings(log), assigned, extent.recording_span(log))
+    assigned = archive.meter_assignments(spark, data_dir)
+    return assignments.misassigned(archived_readings(spark, data_dir), assigned)
 
 
 def silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     That computes them once for all their uses, outlives any executor, and gives the optimizer
-    their true size instead of an estimate.
+    their true size instead of an estimate. As one side of a join they are also shuffled anew,
+    which an aggregate is not, and only then can adaptive execution split the other side's hot key.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)

@@ -125,7 +125,7 @@ def test_refused_rows_are_kept_once_however_often_their_window_runs(spark, landi
     assert published(ledger) == {"03-02-06": (1.0, 1.0)}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 200, merge.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, 200, dedup.BROADCAST_BYTES])
 def test_the_merge_gives_the_same_with_any_broadcast_budget(spark, ledger, broadcast_bytes):
     stored = [row("03-02 05:00"), row("03-02 06:00"), row("03-02 06:10")]
     batch = [*stored, row("03-02 05:30"), row("03-02 06:30")]

@@ -2,24 +2,25 @@
 
 import re
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterledger.functions import salting
-from meterledger.queries import customers, monitoring, stages
+from meterledger.operators import dedup, sweep
+from meterledger.queries import customers, stages
 from meterledger.queries.rehearsal import archived_hourly
 from meterledger.session import using
 from meterledger.sources import scratch
 from tests.plans import plan_of
+from tests.samples import frame, row, tuples
 from tests.test_queries import REPORTS
 
 
 @pytest.mark.parametrize(("query", "sql"), REPORTS)
-def test_reports_need_no_broadcast_no_pairs_and_no_python(spark, sample_archive, query, sql):
-    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(query(spark, sample_archive))
-    assert not re.search("Broadcast|Cartesian|Python", plan)
+def test_reports_need_no_pairs_and_no_python(spark, sample_archive, query, sql):
+    assert not re.search("NestedLoop|Cartesian|Python", plan_of(query(spark, sample_archive)))
 
 
 def test_a_window_is_pushed_into_the_scan(spark, sample_archive):
@@ -41,9 +42,29 @@ def test_the_largest_bills_are_limited_before_a_month_is_shuffled(spark, sample_
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_outages_never_gather_a_whole_meter(spark, sample_archive):
-    plan = plan_of(monitoring.meter_outages(spark, sample_archive))
-    assert not re.search(r"hashpartitioning\(meter_id#\d+, \d+\)", plan)
+def test_a_sweep_cuts_one_key_into_slices_and_still_sums_across_them(spark):
+    random = Random(5)
+    steps = [(random.randrange(50), random.choice([-1, 1, 3])) for _ in range(300)]
+    stops = [(7 if number % 2 else random.randrange(-5, 55), number) for number in range(600)]
+    line = [("hot", time, step, None) for time, step in steps]
+    line += [("hot", time, 0, (number,)) for time, number in stops]
+    rows = spark.createDataFrame(line, "key string, time int, step int, row struct<number: int>")
+    with using(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        swept = sweep.steps_so_far(rows, ["key", "time"], "total")
+
+    assert spark.read.parquet(*swept.inputFiles()).select("slice").distinct().count() == 8
+    assert tuples(swept) == [
+        (number, sum(step for at, step in steps if at <= time)) for time, number in stops
+    ]
+
+
+@pytest.mark.parametrize(("budget", "kept"), [(1_000, ["a", "a"]), (0, ["a", "a", "b"])])
+def test_ids_are_broadcast_only_within_their_budget(spark, budget, kept):
+    amounts = [("a", -1.0), ("a", 1.0), ("b", 1.0)]
+    log = frame(spark, [row("03-02 06:00", amount, record_id=name) for name, amount in amounts])
+    narrowed = dedup.narrowed_to(log, F.col("usage_gallons") < 0, budget)
+    assert [name for (name,) in tuples(narrowed, "record_id")] == kept
+    assert ("Broadcast" in plan_of(narrowed)) == (budget > 0)
 
 
 def test_salting_spreads_a_hot_group_and_repeats_no_row(spark):
