@@ -70,7 +70,9 @@ def narrowed_to(rows: DataFrame, rare: Column, broadcast_bytes: int = BROADCAST_
     """
     ids = materialize(rows.where(rare).select("record_id").distinct())
     (size,) = ids.agg(id_bytes()).first()
-    return rows.join(F.broadcast(ids), "record_id", "left_semi") if size <= broadcast_bytes else rows
+    if size > broadcast_bytes:
+        return rows
+    return rows.join(F.broadcast(ids), "record_id", "left_semi")
 
 
 def id_bytes() -> Column:

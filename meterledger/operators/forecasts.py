@@ -39,8 +39,9 @@ def complete_open_hours(readings: DataFrame, now: Column) -> DataFrame:
     # The time limits allow only 170 different waits.
     arrived = gallons.total_over("settled_gallons", Window.orderBy("wait"))
     everything = gallons.total_over("settled_gallons", Window.partitionBy())
+    completion = F.when((arrived > 0) & (everything > 0), arrived / everything)
     return (
-        waits.withColumn("completion", F.when((arrived > 0) & (everything > 0), arrived / everything))
+        waits.withColumn("completion", completion)
         .where(F.isnotnull("recording_hour") & (F.col("wait") >= 0))
         .withColumn("estimated_gallons", F.col("known_gallons") / F.col("completion"))
         .select("recording_hour", "known_gallons", "completion", "estimated_gallons")
@@ -71,7 +72,7 @@ class MonthModel:
         return cls(weights, max(waited, 0) / 24 / max(sum(counts.values()), 1))
 
     def growth(self, today: date) -> float:
-        """The usage still to be learnt of this month, per gallon known at the start of ``today``."""
+        """The month's usage that is yet to come, per gallon known at the start of ``today``."""
         _, length = calendar.monthrange(today.year, today.month)
         weights = [self.weekday_weights[today.replace(day=n + 1).weekday()] for n in range(length)]
         elapsed = sum(weights[: today.day - 1])

@@ -43,7 +43,7 @@ def preview(hourly: DataFrame, rows: int = 10) -> DataFrame:
 
 def partition_contents(readings: DataFrame) -> DataFrame:
     """What each recording hour holds, and from how many ingestion folders it was fed."""
-    sources = readings.groupBy("recording_hour", "customer_id", "meter_id", "ingestion_hour").count()
+    sources = readings.groupBy(*usage.HOUR_KEY, "meter_id", "ingestion_hour").count()
     return sources.groupBy("recording_hour").agg(
         F.sum("count").alias("readings"),
         F.count_distinct("customer_id").alias("customers"),

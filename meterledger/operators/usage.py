@@ -4,10 +4,11 @@ Windows here only ever see hourly sums. So a customer's month is at most 744 row
 customer sends a third of all readings.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterledger.functions import gallons, hours
+from meterledger.functions.columns import built_once
 from meterledger.operators import extent
 
 HOUR_KEY = ("customer_id", "recording_hour")
@@ -38,7 +39,7 @@ def hourly_usage(readings: DataFrame, on_top_of: DataFrame | None = None) -> Dat
 
 
 def running_totals(hourly: DataFrame, opening: DataFrame | None = None) -> DataFrame:
-    """Add the month's total before each hour, ``previous_gallons``, and through it.
+    """Add to hourly usage the customer's total from the start of the month through that hour.
 
     ``opening`` holds, as ``bill_gallons`` per customer and month, what was used before the hours
     given. It lets a run continue a month without sorting its earlier hours again.
@@ -47,13 +48,8 @@ def running_totals(hourly: DataFrame, opening: DataFrame | None = None) -> DataF
     if opening is not None:
         carried = opening.select(*MONTH_KEY, F.col("bill_gallons").alias("total_usage_gallons"))
         rows = rows.unionByName(carried, allowMissingColumns=True)
-    before, through = (_month().rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
-    previous = F.coalesce(gallons.total_over("total_usage_gallons", before), F.lit(0.0))
-    return rows.select(
-        *hourly.columns,
-        previous.alias("previous_gallons"),
-        gallons.total_over("total_usage_gallons", through).alias("cumulative_usage_gallons"),
-    ).where(F.isnotnull("recording_hour"))
+    totals = rows.withColumn("cumulative_usage_gallons", _month_to_date())
+    return totals.where(F.isnotnull("recording_hour")).select(*TOTALS)
 
 
 def month_totals(rows: DataFrame, amount: str) -> DataFrame:
@@ -102,6 +98,12 @@ def hourly_revisions(readings: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _month_to_date() -> Column:
+    through_this_hour = _month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return gallons.total_over("total_usage_gallons", through_this_hour)
+
+
 def _month() -> WindowSpec:
     # An opening total has no hour and so comes first.
     return Window.partitionBy(*MONTH_KEY).orderBy(F.asc_nulls_first("recording_hour"))

@@ -20,13 +20,13 @@ class AuditFailure(RuntimeError):
 def compare_bills(state: LedgerState) -> DataFrame:
     """Each bill according to each of the three tables: ``ok``, ``stale`` or ``missing``."""
     figures = ("stored_gallons", "hourly_gallons", "published_gallons")
-    is_stale = gallons.rounded("published_gallons") != gallons.rounded("stored_gallons")
-    status = F.when(F.isnull("published_gallons"), "missing").when(is_stale, "stale").otherwise("ok")
+    stored, published = gallons.rounded("stored_gallons"), gallons.rounded("published_gallons")
+    status = F.when(published.isNull(), "missing").when(published == stored, "ok")
     return (
         _all_rows(state)
         .groupBy(*usage.MONTH_KEY)
         .agg(*(gallons.total(name).alias(name) for name in figures))
-        .withColumn("status", F.when(F.isnull("stored_gallons"), "stale").otherwise(status))
+        .withColumn("status", status.otherwise("stale"))
     )
 
 
@@ -88,7 +88,7 @@ def _all_rows(state: LedgerState) -> DataFrame:
     """The tables one below the other, each with its own columns, so one shuffle compares them."""
 
     def part(rows: DataFrame, **figures: Column) -> DataFrame:
-        return rows.select(*usage.MONTH_KEY, *(value.alias(name) for name, value in figures.items()))
+        return rows.withColumns(figures).select(*usage.MONTH_KEY, *figures)
 
     readings, hourly = (usage.with_month(table.read()) for table in (state.readings, state.hourly))
     bills = usage.last_totals(state.cumulative.read())

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from meterledger.operators import ingestion, schedule, validation
+from meterledger.operators import dedup, ingestion, schedule, validation
 from meterledger.plans import merge, quarantine, totals
 from meterledger.plans.ledger import Ledger, LedgerState
 from meterledger.sources.table import Snapshot, Table, partitions_of
@@ -26,8 +26,7 @@ def run_billing(log: UsageLog, start: str | None, end: str | None, ledger: Ledge
 def run_window(log: UsageLog, window: HourRange, ledger: Ledger) -> LedgerState:
     """Like :func:`run_billing`, for a window that is given by hour keys."""
     ingest(log, window, ledger)
-    totals.publish(ledger)
-    state = ledger.state()
+    state = totals.publish(ledger)
     logger.info("billed %s; table versions %s", window, [table.version for table in state])
     return state
 
@@ -35,16 +34,16 @@ def run_window(log: UsageLog, window: HourRange, ledger: Ledger) -> LedgerState:
 def ingest(log: UsageLog, window: HourRange, ledger: Ledger) -> Snapshot:
     """The first part of a run: store the window's new readings and set its refused rows aside."""
     with log.reusing(log.read(window)) as rows:
-        if ledger.quarantine is not None:
-            quarantine.set_aside(rows, window, ledger.quarantine)
-        return merge.store_readings(validation.accepted(rows), ledger)
+        return ingest_rows(rows, ledger)
 
 
-def bill_rows(rows: DataFrame, ledger: Ledger) -> LedgerState:
-    """One run over raw rows that the caller has selected."""
-    merge.store_readings(validation.accepted(rows), ledger)
-    totals.publish(ledger)
-    return ledger.state()
+def ingest_rows(
+    rows: DataFrame, ledger: Ledger, rule: dedup.CopyRule = dedup.first_arrivals
+) -> Snapshot:
+    """Like :func:`ingest`, for any selection of the log's files."""
+    if ledger.quarantine is not None:
+        quarantine.set_aside(rows, ledger.quarantine)
+    return merge.insert_unseen(validation.accepted(rows), ledger.readings, rule, ledger.withdrawn)
 
 
 def bill_late_files(log: UsageLog, ledger: Ledger, window: HourRange = ALL_HOURS) -> LedgerState:
@@ -52,7 +51,9 @@ def bill_late_files(log: UsageLog, ledger: Ledger, window: HourRange = ALL_HOURS
     rows = log.read(window)
     grown = partitions_of(rows.where(~ingestion.landed_on_time()), "ingestion_hour")
     logger.info("%d folders gained files", len(grown))
-    return bill_rows(rows.where(is_one_of("ingestion_hour", grown)), ledger)
+    with log.reusing(rows.where(is_one_of("ingestion_hour", grown))) as folders:
+        ingest_rows(folders, ledger)
+    return totals.publish(ledger)
 
 
 def replay_schedule(log: UsageLog, runs: DataFrame, ledger: Ledger, skipped: Table) -> LedgerState:
@@ -61,6 +62,6 @@ def replay_schedule(log: UsageLog, runs: DataFrame, ledger: Ledger, skipped: Tab
     This reads the log once and writes each table once, however long the list is.
     """
     skipped.overwrite(schedule.skipped(runs))
-    merge.store_readings(schedule.rows_seen(runs, log.read()), ledger, schedule.stored_by_runs)
-    totals.publish(ledger)
-    return ledger.state()
+    seen = schedule.rows_seen(runs, log.read())
+    merge.insert_unseen(seen, ledger.readings, schedule.stored_by_runs, ledger.withdrawn)
+    return totals.publish(ledger)

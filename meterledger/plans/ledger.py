@@ -41,7 +41,8 @@ class Ledger:
         self.readings = Table(spark, readings_path, schemas.READINGS, hour)
         self.hourly = Table(spark, hourly_path, schemas.HOURLY_USAGE, hour, by_customer)
         self.cumulative = Table(spark, cumulative_path, schemas.CUMULATIVE_USAGE, hour, by_customer)
-        self.withdrawn = Table(spark, f"{readings_path}/withdrawn", schemas.WITHDRAWN, "usage_month")
+        withdrawn_path = f"{readings_path}/withdrawn"
+        self.withdrawn = Table(spark, withdrawn_path, schemas.WITHDRAWN, "usage_month")
         self.quarantine = None
         if quarantine_path is not None:
             self.quarantine = Table(spark, quarantine_path, schemas.QUARANTINE, "ingestion_date")

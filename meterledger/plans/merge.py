@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.operators import dedup
-from meterledger.plans.ledger import Ledger
 from meterledger.session import using
 from meterledger.sources.table import Change, Snapshot, Table
-from meterledger.windows import is_one_of
+from meterledger.windows import day_key, is_one_of, month_key
 
 _KEY = list(dedup.READING_KEY)
 
@@ -17,13 +16,6 @@ _KEY = list(dedup.READING_KEY)
 _REUSE_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
-def store_readings(
-    accepted: DataFrame, ledger: Ledger, rule: dedup.CopyRule = dedup.first_arrivals
-) -> Snapshot:
-    """Add to a ledger the readings that it neither holds nor has withdrawn."""
-    return insert_unseen(accepted, ledger.readings, rule, ledger.withdrawn)
-
-
 def insert_unseen(
     accepted: DataFrame,
     table: Table,
@@ -33,8 +25,9 @@ def insert_unseen(
 ) -> Snapshot:
     """Reduce accepted rows to readings by ``rule`` and insert those whose key is new.
 
-    Stored rows never change, and only the hours that the rows touch are consulted. The tables may
-    be partitioned by hour, day or month of recording.
+    A key is new if it is neither in the table nor among the ``withdrawn`` ones. Stored rows never
+    change, and only the hours that the rows touch are consulted. Both tables may be partitioned by
+    hour, day or month of recording.
     """
     batch = rule(accepted)
 
@@ -84,4 +77,4 @@ def _keys(stored: Snapshot, hours: Collection[str]) -> DataFrame:
 
 def _periods(hours: Collection[str]) -> set[str]:
     """The hours with their days and months: all partition values under which they can be stored."""
-    return {period for hour in hours for period in (hour, hour[:10], hour[:7])}
+    return {period for hour in hours for period in (hour, day_key(hour), month_key(hour))}

@@ -5,27 +5,26 @@ from pyspark.sql import functions as F
 
 from meterledger.functions import hours
 from meterledger.operators import validation
-from meterledger.sources.table import Change, Snapshot, Table
-from meterledger.windows import HourRange
+from meterledger.sources.table import Change, Snapshot, Table, partitions_of
 
+_FILE = ["ingestion_hour", "file_name", "file_time"]
 
-def refused_rows(log: DataFrame) -> DataFrame:
-    """The rejected rows in the layout of the quarantine table."""
-    rows = validation.rejected(log).withColumn("ingestion_date", hours.day_of("ingestion_hour"))
-    return rows if "line" in rows.columns else rows.withColumn("line", F.lit(None).cast("string"))
 
+def set_aside(log: DataFrame, quarantine: Table) -> Snapshot:
+    """Store the refused rows of these files of the log, each with its reason.
 
-def set_aside(log: DataFrame, window: HourRange, quarantine: Table) -> Snapshot:
-    """Store the refused rows of a window, in place of those from any earlier run over its hours."""
-    in_window = window.covers("ingestion_hour")
+    Refused rows have no key of their own. But files do not change, so a file that is in the table
+    already is passed over, whichever run or stream brings it again.
+    """
+    refused = validation.rejected(log).withColumn("ingestion_date", hours.day_of("ingestion_hour"))
+    if "line" not in refused.columns:
+        refused = refused.withColumn("line", F.lit(None).cast("string"))
 
     def plan(stored: Snapshot) -> Change:
-        days = [day for day in stored.partitions() if _overlaps(window, day)]
-        rows = refused_rows(log.where(in_window)).unionByName(stored.read(days).where(~in_window))
-        return Change(rows, replaces=days)
+        if not stored.writes:
+            return Change(refused)
+        days = partitions_of(refused, "ingestion_date")
+        known_files = stored.read(days).select(_FILE).distinct()
+        return Change(refused.join(known_files, _FILE, "left_anti"), consulted=days)
 
     return quarantine.update(plan)
-
-
-def _overlaps(window: HourRange, day: str) -> bool:
-    return any(f"{day}-{hour:02d}" in window for hour in range(24))

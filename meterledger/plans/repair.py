@@ -9,7 +9,7 @@ from meterledger.plans.ledger import Ledger
 from meterledger.sources.scratch import materialize
 from meterledger.sources.table import Change, Snapshot, partitions_of
 from meterledger.sources.usage_log import UsageLog
-from meterledger.windows import HourRange, shift
+from meterledger.windows import HourRange, month_key, shift
 
 _KEY = list(dedup.READING_KEY)
 
@@ -48,7 +48,7 @@ def apply_corrections(issued: DataFrame, ledger: Ledger) -> None:
         changed_hours = partitions_of(changes, "recording_hour")
         if not changed_hours:
             return Change()
-        _remember_withdrawals(changes, {hour[:7] for hour in changed_hours}, ledger)
+        _remember_withdrawals(changes, {month_key(hour) for hour in changed_hours}, ledger)
         rows = corrections.corrected(stored.read(changed_hours), changes)
         return Change(rows, replaces=changed_hours, consulted=changed_hours)
 

@@ -8,18 +8,21 @@ of a run that crashed, or of one that is running beside it.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterledger.functions import gallons
 from meterledger.operators import usage
-from meterledger.plans.ledger import Ledger
+from meterledger.plans.ledger import Ledger, LedgerState
 from meterledger.sources.scratch import materialize
 from meterledger.sources.table import Change, Snapshot, Table, reflected, reflecting
-from meterledger.windows import HourRange
+from meterledger.windows import HourRange, month_key
 
 
-def publish(ledger: Ledger) -> None:
-    """Update hourly usage and then the running totals."""
+def publish(ledger: Ledger) -> LedgerState:
+    """Update hourly usage and then the running totals. Returns the tables as that left them."""
     refresh_hourly(ledger)
     refresh_cumulative(ledger)
+    return ledger.state()
 
 
 def refresh_hourly(ledger: Ledger, recompute: HourRange | None = None) -> Snapshot:
@@ -70,21 +73,23 @@ def extend_cumulative(cumulative: Table, hourly: DataFrame, first_hour: str) ->
     Returns the new totals, each with the ``previous_gallons`` to which its hour was added.
     """
     onward = HourRange(first_hour)
-    month_so_far = HourRange(f"{first_hour[:7]}-01-00", first_hour)
+    month_so_far = HourRange(f"{month_key(first_hour)}-01-00", first_hour)
     stored = cumulative.snapshot()
     opening = usage.last_totals(stored.read(month_so_far.among(stored.partitions())))
     rows = materialize(usage.running_totals(hourly.where(onward.covers("recording_hour")), opening))
     cumulative.update(lambda current: Change(rows, replaces=onward.among(current.partitions())))
-    return rows
+    used, so_far = F.col("total_usage_gallons"), F.col("cumulative_usage_gallons")
+    previous = gallons.add(so_far, -used).alias("previous_gallons")
+    return rows.select(*usage.HOUR_KEY, used, previous, so_far)
 
 
 def split_months(hours: Iterable[str], changed: Iterable[str]) -> tuple[list[str], list[str]]:
     """Of the hours in months with a change: those before the month's first change, and the rest."""
-    first_change = {hour[:7]: hour for hour in sorted(changed, reverse=True)}
-    affected = sorted(hour for hour in hours if hour[:7] in first_change)
+    first_change = {month_key(hour): hour for hour in sorted(changed, reverse=True)}
+    affected = sorted(hour for hour in hours if month_key(hour) in first_change)
     return (
-        [hour for hour in affected if hour < first_change[hour[:7]]],
-        [hour for hour in affected if hour >= first_change[hour[:7]]],
+        [hour for hour in affected if hour < first_change[month_key(hour)]],
+        [hour for hour in affected if hour >= first_change[month_key(hour)]],
     )
 
 

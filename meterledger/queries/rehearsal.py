@@ -1,4 +1,4 @@
-"""What the rehearsals on archived data have in common: where they cut the log and where they write."""
+"""What rehearsals on archived data share: where they cut the log and where they write."""
 
 from pyspark.sql import DataFrame, SparkSession
 

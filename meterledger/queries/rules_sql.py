@@ -93,7 +93,8 @@ TOTALS = """
 hourly AS (
   SELECT customer_id, usage_month, recording_hour, sum(amount) AS used FROM readings GROUP BY ALL),
 totals AS (
-  SELECT *, sum(used) OVER (PARTITION BY customer_id, usage_month ORDER BY recording_hour) AS so_far,
+  SELECT *,
+         sum(used) OVER (PARTITION BY customer_id, usage_month ORDER BY recording_hour) AS so_far,
          CAST(used AS DOUBLE) AS total_usage_gallons,
          CAST(so_far AS DOUBLE) AS cumulative_usage_gallons
   FROM hourly)"""

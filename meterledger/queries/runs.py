@@ -121,7 +121,8 @@ def billing_empty_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals after a second run picks up the files that landed too late for the first."""
     log, ledger = archive.log_source(spark, data_dir), scratch_ledger(spark)
-    before = billing.bill_rows(log.read().where(ingestion.landed_on_time()), ledger)
+    billing.ingest_rows(log.read().where(ingestion.landed_on_time()), ledger)
+    before = totals.publish(ledger)
     after = billing.bill_late_files(log, ledger)
     return _with_new_readings(ledger.totals(), before, after)
 
@@ -220,7 +221,8 @@ def _measured(states: list[LedgerState], *by: str) -> list[DataFrame]:
     """The measures of each state. Tables that are still at the same versions are not read again."""
     measures: list[DataFrame] = []
     for previous, state in pairwise([None, *states]):
-        measures.append(measures[-1] if state == previous else materialize(audit.measure(state, *by)))
+        unchanged = state == previous
+        measures.append(measures[-1] if unchanged else materialize(audit.measure(state, *by)))
     return measures
 
 

@@ -64,7 +64,8 @@ GROUP BY run_no"""
 
 _PUNCTUAL = "file_time <= folder_start + INTERVAL 65 MINUTE"
 _GROWN = f"ingestion_hour IN (SELECT ingestion_hour FROM judged WHERE NOT {_PUNCTUAL})"
-BILLING_LATE_FILES = f"{ACCEPTED_ROWS}, {after_runs(_PUNCTUAL, _GROWN)}, {_SELECT_WITH_NEW_READINGS}"
+BILLING_LATE_FILES = f"""{ACCEPTED_ROWS}, {after_runs(_PUNCTUAL, _GROWN)},
+{_SELECT_WITH_NEW_READINGS}"""
 
 BILLING_SCHEDULED_RUNS = f"""{ACCEPTED_ROWS}, {RUNS},
 offers AS (
@@ -101,7 +102,7 @@ SELECT customer_id, usage_month, CAST(stored AS DOUBLE) AS stored_gallons,
        WHEN round(published, 6) <> round(stored, 6) THEN 'stale' ELSE 'ok' END AS status
 FROM sums"""
 
-# The two racing windows lie over a week apart, so they share no key and their order is of no account.
+# The two racing windows lie over a week apart, so they share no key and either may come first.
 CONCURRENT_RUNS = f"{ACCEPTED_ROWS}, {after_runs(_MIDDLE, _OLDEST, _NEWEST)}, {SELECT_TOTALS}"
 
 BILL_RESTATEMENTS = f"""{ACCEPTED_ROWS}, {after_runs(_OLD_MONTH, _NEWEST)},

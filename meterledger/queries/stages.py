@@ -45,7 +45,7 @@ def lateness_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every row that billing refuses, with its reason and its file."""
     table = scratch_ledger(spark, quarantine=True).quarantine
-    stored = quarantine.set_aside(archive.usage_log(spark, data_dir), ALL_HOURS, table)
+    stored = quarantine.set_aside(archive.usage_log(spark, data_dir), table)
     return stored.read().select(*RECORD_FIELDS, "ingestion_hour", "file_name", "reason")
 
 

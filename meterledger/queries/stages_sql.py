@@ -74,7 +74,8 @@ spans AS (
   FROM hourly GROUP BY customer_id, usage_month),
 clock AS (
   SELECT customer_id, usage_month,
-    strftime(unnest(generate_series(since, until, INTERVAL 1 HOUR)), '%Y-%m-%d-%H') AS recording_hour
+    strftime(unnest(generate_series(since, until, INTERVAL 1 HOUR)), '%Y-%m-%d-%H')
+      AS recording_hour
   FROM spans)
 SELECT customer_id, recording_hour, CAST(coalesce(used, 0) AS DOUBLE) AS total_usage_gallons,
   CAST(sum(used) OVER (PARTITION BY customer_id, usage_month ORDER BY recording_hour) AS DOUBLE)

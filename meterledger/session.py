@@ -30,6 +30,11 @@ def open_session(
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether there is no cluster behind this session."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so it drops joins and unions with it."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass
@@ -20,19 +21,26 @@ _WRITE_SETTINGS = {
     # Adaptive execution sizes the files and splits a hot partition over many tasks.
     "spark.sql.adaptive.enabled": "true",
     # Opening a file per partition is work even when the rows are few: keep every core busy.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings that list many hour folders with one task per core instead of one per folder."""
-    tasks = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+def quick_listing(spark: SparkSession, path: str) -> AbstractContextManager[None]:
+    """A block within which Spark spends no task per hour folder on listing a mounted disk.
+
+    On a storage service, where each listing is a request, those tasks are worth it and stay.
+    """
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {
+        f"{discovery}.threshold": "2000",
+        f"{discovery}.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return using(spark, settings if Location(spark, path).is_mounted() else {})
 
 
 def gathered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
-    """Rows arranged so that a small partition becomes one file and a large one as many as needed."""
+    """Rows arranged so that a small partition becomes one file and a large one many."""
     return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
 
 
@@ -60,6 +68,10 @@ class Location:
         """Whether a file or a folder is there."""
         return self._fs.exists(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is on a disk of this machine and not on a storage service."""
+        return self._fs.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The names in this folder, ascending; none if it does not exist."""
         if not self.exists():

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterledger.functions.columns import built_once
 from meterledger.schemas import RECORD_FIELDS
 
 _ID_FIELDS = ("record_id", "meter_id", "customer_id")
@@ -25,9 +26,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     null; or ``ok``.
     """
     found = F.col("_object")
-    fields = {name: _id(found[name], name) for name in _ID_FIELDS}
-    fields["recording_time"] = _instant(found["recording_time"])
-    fields["usage_gallons"] = found["usage_gallons"]
+    fields = {name: _id(name) for name in _ID_FIELDS}
+    fields |= {"recording_time": _recording_time(), "usage_gallons": found["usage_gallons"]}
     lacks_field = F.greatest(*(F.isnull(name) for name in RECORD_FIELDS))
     unread = F.when(F.col("line").rlike(r"(?U)\S"), "malformed").otherwise("blank")
     status = F.when(found.isNull(), unread).when(lacks_field, "incomplete").otherwise("ok")
@@ -53,19 +53,23 @@ def _with_object(lines: DataFrame) -> DataFrame:
     )
 
 
-def _id(text: Column, name: str) -> Column:
+@built_once
+def _id(name: str) -> Column:
     """An id that was sent as a string or a number.
 
     Spark also turns booleans, objects and arrays into text. The rare id that looks like one of
     these is parsed again to learn its JSON type.
     """
+    text = F.col("_object")[name]
     sent = F.from_json("line", f"{name} variant", _STRICT_JSON)[name]
     doubtful = text.startswith("{") | text.startswith("[") | text.isin("true", "false")
     return F.when(~doubtful, text).when(F.schema_of_variant(sent) == "STRING", text)
 
 
-def _instant(text: Column) -> Column:
+@built_once
+def _recording_time() -> Column:
     """An ISO time, in UTC unless it has an offset; null for any other text."""
+    text = F.col("_object.recording_time")
     zoned = F.when(text.rlike(rf"\A{_ISO_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).when(
         text.rlike(rf"\A{_ISO_LOCAL_TIME}{_ISO_OFFSET}\z"), text
     )

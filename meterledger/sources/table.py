@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import deque
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterledger.session import no_rows, using
-from meterledger.sources.files import Location, NewFolder, append_files, gathered, listing_settings
+from meterledger.session import no_rows
+from meterledger.sources.files import Location, NewFolder, append_files, gathered, quick_listing
 
 logger = logging.getLogger(__name__)
 
@@ -79,7 +80,7 @@ class Snapshot:
         if not folders:
             return no_rows(spark, schema)
         reader = spark.read.schema(StructType(list(schema)).add("write", "string"))
-        with using(spark, listing_settings(spark)):
+        with quick_listing(spark, self.table.path):
             rows = reader.option("basePath", self.table.path).parquet(*folders)
         return rows.select(*schema.fieldNames())
 
@@ -118,6 +119,10 @@ class Table:
     partition_by: str
     sort_by: tuple[str, ...] = ()
     arrives_in_order: bool = False
+    # A version never changes, so the last few manifests need not be read again.
+    _recent: deque[Snapshot] = field(
+        default_factory=lambda: deque(maxlen=4), init=False, repr=False, compare=False
+    )
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the latest."""
@@ -126,8 +131,13 @@ class Table:
             version = max((int(name) for name in names if name.isdigit()), default=0)
         if version == 0:
             return Snapshot(self)
+        for snapshot in list(self._recent):
+            if snapshot.version == version:
+                return snapshot
         manifest = json.loads((self._versions() / f"{version:010d}/manifest.json").read_text())
-        return Snapshot(self, version, manifest["writes"], manifest["marks"])
+        snapshot = Snapshot(self, version, manifest["writes"], manifest["marks"])
+        self._recent.append(snapshot)
+        return snapshot
 
     def read(self) -> DataFrame:
         """All rows of the latest version; none if the table does not exist."""
@@ -181,6 +191,7 @@ class Table:
                 return current
             changed = replace(changed, version=current.version + 1)
             if self._claim(changed):
+                self._recent.append(changed)
                 return changed
             if change.consulted is None:
                 return None

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from meterledger import schemas
-from meterledger.session import cached, no_rows, using
-from meterledger.sources.files import Location, append_files, gathered, listing_settings
+from meterledger.session import cached, no_rows
+from meterledger.sources.files import Location, append_files, gathered, quick_listing
 from meterledger.sources.json_lines import parse_lines
 from meterledger.windows import ALL_HOURS, HourRange
 
@@ -37,15 +37,15 @@ class UsageLog(ABC):
             reader = self.spark.read
         if not paths:
             return no_rows(self.spark, schemas.USAGE_LOG)
-        with using(self.spark, listing_settings(self.spark)):
+        with quick_listing(self.spark, self.path):
             return self._load(reader, paths).where(window.covers("ingestion_hour"))
 
-    def stream(self, window: HourRange = ALL_HOURS) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The raw rows as a stream that takes each file once, whichever folder it lands in."""
         # By default Spark ignores a new file that is dated a week before the newest one.
         reader = self.spark.readStream.option("maxFileAge", "366d")
-        with using(self.spark, listing_settings(self.spark)):
-            return self._load(reader, self.path).where(window.covers("ingestion_hour"))
+        with quick_listing(self.spark, self.path):
+            return self._load(reader, self.path)
 
     def is_empty(self) -> bool:
         """Whether nothing has been delivered yet."""

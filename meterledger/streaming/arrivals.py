@@ -24,17 +24,15 @@ class ArrivalTables:
 
 def stream_arrivals(log: UsageLog, tables: ArrivalTables, checkpoint: str) -> StreamReport:
     """Route and count each row that has arrived since the last start exactly once, then stop."""
-    if log.is_empty():
-        return StreamReport()
 
     def route(batch: Batch) -> None:
+        dated = batch.rows.withColumn("ingestion_date", hours.day_of("ingestion_hour"))
         billable = F.col("status").isin("on_time", "delayed")
-        batch.append_once(tables.accepted, batch.rows.where(billable))
-        batch.append_once(tables.quarantine, batch.rows.where(~billable))
+        batch.append_once(tables.accepted, dated.where(billable))
+        batch.append_once(tables.quarantine, dated.where(~billable))
         _add_to_counts(batch, tables.counts)
 
-    rows = validation.with_timeliness(log.stream())
-    return drain(rows.withColumn("ingestion_date", hours.day_of("ingestion_hour")), checkpoint, route)
+    return drain(log, checkpoint, validation.with_timeliness, route)
 
 
 def _add_to_counts(batch: Batch, table: Table) -> None:

@@ -13,6 +13,7 @@ from meterledger.plans import merge
 from meterledger.sources.table import Change, Snapshot, Table, reflected, reflecting
 from meterledger.sources.usage_log import UsageLog
 from meterledger.streaming.runner import Batch, StreamReport, drain
+from meterledger.windows import month_key
 
 ALERT_THRESHOLDS = (100, 1_000, 10_000)
 
@@ -34,13 +35,11 @@ def stream_balances(
     A bill that reaches one of the ``thresholds`` for the first time raises an alert. The bills
     record which version of the readings they reflect, so a replayed batch adds nothing twice.
     """
-    if log.is_empty():
-        return StreamReport()
 
     def catch_up(bills: Snapshot) -> Change:
         counted = tables.readings.snapshot()
         new = counted.added_since(reflected(tables.readings, by=bills))
-        months = {day[:7] for day in new.partitions()}
+        months = {month_key(day) for day in new.partitions()}
         readings, opening = usage.with_month(new.read()), bills.read(months)
         if thresholds:
             _raise_once(_thresholds_reached(readings, opening, thresholds), months, tables.alerts)
@@ -51,7 +50,7 @@ def stream_balances(
             merge.insert_unseen(accepted, tables.readings, _dated_readings)
         tables.bills.update(catch_up)
 
-    return drain(validation.accepted(log.stream()).drop("file_time"), checkpoint, update)
+    return drain(log, checkpoint, lambda rows: validation.accepted(rows).drop("file_time"), update)
 
 
 def _dated_readings(accepted: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 
-from meterledger.operators import dedup, validation
-from meterledger.plans import merge, quarantine, totals
+from meterledger.operators import dedup
+from meterledger.plans import totals
+from meterledger.plans.billing import ingest_rows
 from meterledger.plans.ledger import Ledger
 from meterledger.sources.usage_log import UsageLog
 from meterledger.streaming.runner import Batch, StreamReport, drain
@@ -27,14 +28,10 @@ def stream_billing(
 
     ``window`` lets the stream take over from a backfill; ``publish`` follows each batch's merge.
     """
-    if log.is_empty():
-        return StreamReport()
 
     def bill(batch: Batch) -> None:
         with log.reusing(batch.rows) as rows:
-            if ledger.quarantine is not None:
-                batch.append_once(ledger.quarantine, quarantine.refused_rows(rows))
-            merge.store_readings(validation.accepted(rows), ledger, rule)
+            ingest_rows(rows, ledger, rule)
         publish(ledger)
 
-    return drain(log.stream(window), checkpoint, bill)
+    return drain(log, checkpoint, lambda rows: rows.where(window.covers("ingestion_hour")), bill)

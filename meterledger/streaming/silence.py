@@ -34,8 +34,6 @@ def stream_contacts(log: UsageLog, contacts: Table, checkpoint: str) -> StreamRe
 
     Any row counts as a sign of life, billable or not. Ingestion hours must come oldest first.
     """
-    if log.is_empty():
-        return StreamReport()
 
     def update(batch: Batch) -> None:
         def plan(stored: Snapshot) -> Change:
@@ -44,7 +42,7 @@ def stream_contacts(log: UsageLog, contacts: Table, checkpoint: str) -> StreamRe
 
         batch.write_once(contacts, plan)
 
-    return drain(log.stream().select("meter_id", "ingestion_hour"), checkpoint, update)
+    return drain(log, checkpoint, lambda rows: rows.select("meter_id", "ingestion_hour"), update)
 
 
 def _advance(latest: DataFrame, rows: DataFrame) -> DataFrame:

@@ -33,6 +33,16 @@ def key_of(time: datetime) -> str:
     return f"{time.date().isoformat()}-{time.hour:02d}"
 
 
+def day_key(key: str) -> str:
+    """The ``yyyy-MM-dd`` of an hour key."""
+    return key[:10]
+
+
+def month_key(key: str) -> str:
+    """The ``yyyy-MM`` of an hour key or a day."""
+    return key[:7]
+
+
 def shift(key: str, hours: int) -> str:
     """The key of the hour that lies ``hours`` after this one."""
     return key_of(parse_hour(key) + timedelta(hours=hours))

@@ -31,6 +31,7 @@ CUSTOMERS = ["hot"] * 5 + ["", "Acct", "acct", " acct ", "café", "café", "\U0
 METERS = ["hot"] * 4 + ["", "M1", "m1", "m2", "m" * 300]
 AMOUNTS = [0.0, 0.1, 0.2, 0.7, 1.0, 2.5, 3.000001, 40.0, -0.3, -40.0]
 BAD_AMOUNTS = [None, math.nan, math.inf, -math.inf]
+BAD_BOUNDS = [None, "latest", "2026-02-30T00:00:00", "2026-01-15 08:00:00", "2026-1-15T08:00:00"]
 
 _TICK, _HOUR, _WEEK = timedelta(microseconds=1), timedelta(hours=1), timedelta(days=7)
 _AHEAD = timedelta(minutes=65)
@@ -149,7 +150,6 @@ def _inquiries(random: Random, log: list[dict]) -> list[tuple]:
 
 
 def _runs(random: Random) -> list[tuple]:
-    unreadable = [None, "latest", "2026-02-30T00:00:00", "2026-01-15 08:00:00", "2026-1-15T08:00:00"]
     runs = [(0, at("01-15 09:05"), "0001-01-01T00:00:00", "2026-01-15T09:00:00")]
     for number in range(1, 40):
         start = parse_hour(random.choice(FOLDERS[:-1])) + timedelta(minutes=random.choice([0, 30]))
@@ -157,6 +157,6 @@ def _runs(random: Random) -> list[tuple]:
         wait = timedelta(seconds=random.choice([299, 300, 300, 301, 20 * 24 * 3600]))
         bounds = [f"{time:%Y-%m-%dT%H:%M:%S}" for time in (start, end)]
         if random.random() < 0.2:
-            bounds[random.randrange(2)] = random.choice(unreadable)
+            bounds[random.randrange(2)] = random.choice(BAD_BOUNDS)
         runs.append((number, end + wait, *bounds))
     return runs

@@ -1,7 +1,6 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -13,15 +12,15 @@ from tests.samples import Landing
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone with daylight saving and a half-hour offset, which must not matter."""
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    """A session whose time zone has daylight saving and a half-hour offset. Neither may matter."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }
-    yield open_session("meterledger-tests", "local[*]", "ERROR", 8, settings)
+    return open_session("meterledger-tests", "local[*]", "ERROR", 8, settings)
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Billing runs from files to published tables, on rows whose result can be told by hand."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meterledger import HourRange, JsonLog, Ledger, ParquetLog, run_billing
@@ -135,6 +137,31 @@ def test_the_merge_gives_the_same_with_any_broadcast_budget(spark, ledger, broad
     assert tuples(ledger.readings.read(), "record_id") == [(sent["record_id"],) for sent in batch]
 
 
+def test_runs_side_by_side_lose_nothing_and_readers_see_only_whole_states(spark, landing, tmp_path):
+    root = str(tmp_path / "shared")
+    resent = row("03-01 12:00", 100.0)
+    for day in (2, 3, 4):
+        landing.send(
+            row(f"03-0{day} 06:00"),
+            row("03-01 12:30", 10.0, arrives=f"03-0{day}-06"),
+            resent | {"ingestion_hour": f"2026-03-0{day}-06"},
+        )
+
+    def run_day(day):
+        session = spark.newSession()
+        window = HourRange.closed(f"2026-03-0{day}-00", f"2026-03-0{day}-23")
+        billing.run_window(JsonLog(session, landing.log.path), window, Ledger.under(session, root))
+
+    reader, statuses = Ledger.under(spark, root), set()
+    with ThreadPoolExecutor(3) as pool:
+        started = [pool.submit(run_day, day) for day in (2, 3, 4)]
+        while not all(future.done() for future in started):
+            statuses.update(tuples(audit.compare_bills(reader.published()), "status"))
+    assert [future.exception() for future in started] == [None] * 3
+    assert statuses <= {("ok",)}
+    assert list(published(reader).values()) == [(130, 130), (1, 131), (1, 132), (1, 133)]
+
+
 def test_hours_stay_apart_when_the_sessions_clocks_go_back(landing, ledger):
     landing.send(*(row(f"11-01 {hour:02d}:45") for hour in (3, 4, 5)))
     run(landing, ledger)

@@ -20,9 +20,8 @@ def command(spark, tmp_path):
 
 def test_from_files_to_issued_bills(spark, command, landing, ledger, tmp_path, checkpoint, capsys):
     landing.send(row("03-02 06:00", 20.0, record_id="misread"), row("03-02 07:00", 3.0))
-    awkward.write_tables(
-        tmp_path, usage_corrections=[(1, "misread", "replace", 2.0)], meter_assignments=[("m", "away")]
-    )
+    corrections = [(1, "misread", "replace", 2.0)]
+    awkward.write_tables(tmp_path, usage_corrections=corrections, meter_assignments=[("m", "away")])
     command("run", log=landing.path, start="2026-03-02T06:00:00", end="2026-03-02T07:00:00")
     command("stream", log=landing.path, checkpoint=checkpoint)
     command("rebuild", log=landing.path, first_hour="2026-03-02-07", last_hour="2026-03-02-07")

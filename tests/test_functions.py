@@ -17,7 +17,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 def test_hour_keys_and_numbers_agree_with_the_calendar(spark):
     random = Random(1)
-    times = [EPOCH + timedelta(microseconds=random.randrange(-(10**15), 10**16)) for _ in range(300)]
+    times = [EPOCH + timedelta(days=random.uniform(-10_000, 100_000)) for _ in range(300)]
     times += [EPOCH - timedelta(microseconds=1), parse_time("2028-02-29T23:59:59.999999")]
     key = hours.hour_key_at("recording_time")
     found = frame(spark, [{"recording_time": time} for time in times]).select(

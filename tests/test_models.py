@@ -35,14 +35,16 @@ def assert_percentiles(found: list[tuple], groups: dict, pcts: list[int]) -> Non
 
 
 def test_usage_percentiles_have_the_right_rank(spark, archive):
-    sql = f"{READINGS}, {TOTALS} SELECT usage_month, list(total_usage_gallons) FROM totals GROUP BY 1"
+    sql = f"""{READINGS}, {TOTALS}
+        SELECT usage_month, list(total_usage_gallons) FROM totals GROUP BY 1"""
     found = tuples(monitoring.approx_usage_quantiles(spark, archive))
     assert_percentiles(found, exact(sql, archive), [25, 50, 75, 90, 99])
 
 
 def test_delay_percentiles_have_the_right_rank(spark, archive):
     sql = f"""{ACCEPTED_ROWS}
-        SELECT CAST(folder_start AS DATE), list((epoch_us(file_time) - epoch_us(recording_time)) / 1e6)
+        SELECT CAST(folder_start AS DATE),
+               list((epoch_us(file_time) - epoch_us(recording_time)) / 1e6)
         FROM judged WHERE recording_time IS NOT NULL GROUP BY 1"""
     found = tuples(monitoring.approx_delay_quantiles(spark, archive))
     assert_percentiles(found, exact(sql, archive), [50, 90, 95, 99])
@@ -70,10 +72,11 @@ def test_fleet_estimates_hold_for_more_meters_than_a_sketch_has_registers(spark)
 
 
 def test_clusters_equal_those_of_a_plain_k_means(spark, archive):
-    per_hour = ", ".join(f"sum(if(hour(recording_time) = {n}, usage_gallons, 0))" for n in range(24))
+    per_hour = ", ".join(f"sum(if(hour(recording_time) = {n}, amount, 0))" for n in range(24))
     sql = f"{READINGS} SELECT customer_id, [{per_hour}] FROM readings WHERE amount > 0 GROUP BY 1"
     names, amounts = zip(*sorted(exact(sql, archive).items()), strict=True)
-    shares = np.array(amounts) / np.sum(amounts, axis=1, keepdims=True)
+    shares = np.array(amounts, dtype=float)
+    shares /= shares.sum(axis=1, keepdims=True)
     centres = np.repeat(np.eye(4), 6, axis=1) / 6
     for _ in range(11):
         distances = np.linalg.norm(shares[:, None] - centres, axis=2)

@@ -31,7 +31,8 @@ def test_a_rebuild_takes_resent_values_from_every_folder_that_can_hold_them(land
 def test_a_rebuild_from_a_cleaned_log_removes_hours_left_empty(spark, landing, ledger, tmp_path):
     landing.send(row("03-02 06:00", 5.0), row("03-02 08:00"))
     run(landing, ledger)
-    rebuild_hours(Landing(spark, tmp_path / "cleaned").log, "2026-03-02-06", "2026-03-02-07", ledger)
+    cleaned = Landing(spark, tmp_path / "cleaned")
+    rebuild_hours(cleaned.log, "2026-03-02-06", "2026-03-02-07", ledger)
     assert [table.partitions() for table in ledger.state()] == [["2026-03-02-08"]] * 3
     assert published(ledger) == {"03-02-08": (1.0, 1.0)}
 

@@ -62,7 +62,10 @@ def test_equal_bills_rank_by_customer_and_a_zero_month_has_no_shares(spark):
     rows = [row("03-02 06:00", amount, customer_id="b") for amount in (0.1, 0.2)]
     rows += [row("03-02 06:00", 0.3, customer_id="a"), row("03-02 06:00", -0.6, customer_id="c")]
     top = bills.largest(usage.month_totals(readings_of(spark, rows), "usage_gallons"), per_month=2)
-    assert tuples(top, "bill_rank", "customer_id", "month_share") == [(1, "a", None), (2, "b", None)]
+    assert tuples(top, "bill_rank", "customer_id", "month_share") == [
+        (1, "a", None),
+        (2, "b", None),
+    ]
 
 
 def test_month_to_date_never_reaches_back_into_an_earlier_month(spark):

@@ -30,20 +30,22 @@ def test_billing_takes_a_file_that_lands_weeks_after_its_folder(landing, ledger,
 
 def test_billing_takes_over_from_a_run_and_survives_a_replay(spark, landing, tmp_path, checkpoint):
     ledger = Ledger.under(spark, str(tmp_path / "tables"), quarantine=True)
-    landing.send(row("03-02 05:00"), row("03-02 06:00"), row("03-02 07:00"), row("03-02 07:00", None))
+    landing.send(row("03-02 05:00"), row("03-02 06:00"), row("03-02 07:00"))
+    landing.send(row("03-02 06:00", None), row("03-02 07:00", meter_id=None))
     run_billing(landing.log, "2026-03-02T06:00:00", "2026-03-02T07:00:00", ledger)
     stream_billing(landing.log, ledger, checkpoint, HourRange("2026-03-02-06"))
     lose_last_commit(checkpoint)
     assert stream_billing(landing.log, ledger, checkpoint, HourRange("2026-03-02-06")).batches == 1
     assert published(ledger) == {"03-02-06": (1.0, 1.0), "03-02-07": (1.0, 2.0)}
-    assert tuples(ledger.quarantine.read(), "reason") == [("bad_usage",)]
+    assert tuples(ledger.quarantine.read(), "reason") == [("bad_key",), ("bad_usage",)]
 
 
 def test_a_fast_clock_costs_the_clean_stream_no_reading(spark, landing, tmp_path, checkpoint):
     table = readings.clean_table(spark, str(tmp_path / "clean"))
     first = row("03-02 07:00", 1.0)
+    far_ahead = row("12-31 00:00", arrives="03-09-06")
     deliveries = [
-        [first, row("03-09 07:05", 2.0, arrives="03-09-06"), row("12-31 00:00", arrives="03-09-06")],
+        [first, far_ahead, row("03-09 07:05", 2.0, arrives="03-09-06")],
         [row("03-09 06:30", 3.0)],
         [row("03-02 07:00", 4.0, arrives="03-09-07"), first | {"ingestion_hour": "2026-03-09-07"}],
     ]
