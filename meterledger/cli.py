@@ -16,7 +16,7 @@ from meterledger.plans.ledger import Ledger
 from meterledger.session import open_session
 from meterledger.sources.usage_log import JsonLog, ParquetLog, UsageLog
 from meterledger.streaming.billing import stream_billing
-from meterledger.windows import HourRange, key_of, parse_hour, require_settled
+from meterledger.windows import HourRange, key_of, parse_hour, parse_time, require_settled
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
@@ -95,6 +95,10 @@ def _ledger(spark: SparkSession, arguments: Arguments) -> Ledger:
     return Ledger.under(spark, arguments.tables, quarantine=True)
 
 
+def _iso_time(text: str) -> str:
+    return parse_time(text).isoformat()
+
+
 def _hour_key(text: str) -> str:
     return key_of(parse_hour(text))
 
@@ -115,8 +119,8 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     options = add(run, reads_log=True)
-    options.add_argument("--start", required=True, help="ISO time, inclusive")
-    options.add_argument("--end", required=True, help="ISO time, exclusive")
+    options.add_argument("--start", required=True, type=_iso_time, help="ISO time, inclusive")
+    options.add_argument("--end", required=True, type=_iso_time, help="ISO time, exclusive")
 
     options = add(stream, reads_log=True)
     options.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
@@ -138,8 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     add(check)
 
     options = add(show)
-    options.add_argument("--start", help="ISO time of recording, inclusive")
-    options.add_argument("--end", help="ISO time of recording, exclusive")
+    options.add_argument("--start", type=_iso_time, help="ISO time of recording, inclusive")
+    options.add_argument("--end", type=_iso_time, help="ISO time of recording, exclusive")
     options.add_argument("--customer", help="only this customer")
     options.add_argument("--rows", type=int, default=10)
     return parser

@@ -1,4 +1,9 @@
-"""Estimated usage for meters that fell silent or whose readings were lost."""
+"""Estimated usage for meters that fell silent or whose readings were lost.
+
+Most meters report only while water runs, so a silence need not mean that anything is missing. It
+counts as a gap only if it lasts longer than a meter can store its readings and is also far longer
+than that meter's own habits explain.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +14,9 @@ from meterledger.operators import assignments, dedup, extent, validation
 from meterledger.operators.usage import MONTH_KEY
 from meterledger.sources.scratch import materialize
 
-# A shorter silence may be an idle meter, or one that will still deliver what it has stored.
 _BUFFER_DAYS = LATENESS_HOURS // 24
+# A silence that a working meter would keep with a greater chance than this is taken for idleness.
+_IDLE_CHANCE = 0.001
 # With fewer days of its own to go by, a meter is taken to be a typical one.
 _MIN_OBSERVED_DAYS = 3
 
@@ -20,12 +26,12 @@ _SUPPLY = ("meter_id", "customer_id")
 def estimate(log: DataFrame, assigned: DataFrame) -> DataFrame:
     """Per meter, customer and month, the usage that was measured and the usage that is missing.
 
-    The latter has two parts. Days in service within a silence of over a week are priced at the
-    meter's daily usage on its other days, or failing that at the fleet's typical rate, as ``basis``
-    says. Readings that missed the time limits count as sent, in the month in which they arrived,
-    since their own time is either wrong or in a month that may be closed.
+    The latter has two parts. The ``silent_days`` of a gap are priced at the meter's daily usage on
+    its other days, or failing that at the fleet's typical rate, as ``basis`` says. Readings that
+    missed the time limits count as sent, in the month in which they arrived, since their own time
+    is either wrong or in a month that may be closed.
     """
-    months = materialize(_meter_months(log, assigned))
+    months = materialize(_meter_months(_with_gaps_marked(_meter_days(log, assigned))))
     own = F.col("own_rate")
     # A geometric mean, so that a few factories do not set the rate for households.
     typical = months.select(*_SUPPLY, own).distinct().agg(F.expm1(F.avg(F.log1p(own)))).scalar()
@@ -47,9 +53,9 @@ def estimate(log: DataFrame, assigned: DataFrame) -> DataFrame:
     )
 
 
-def with_gaps(estimated: DataFrame) -> DataFrame:
+def with_missing_usage(estimated: DataFrame) -> DataFrame:
     """Those rows of :func:`estimate` in which something is missing."""
-    return estimated.where(_has_gap())
+    return estimated.where(_misses_usage())
 
 
 def estimated_bills(estimated: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def estimated_bills(estimated: DataFrame) -> DataFrame:
         estimated.groupBy(*MONTH_KEY)
         .agg(
             gallons.total("measured_gallons").alias("measured_gallons"),
-            F.count_if(_has_gap()).alias("estimated_meters"),
+            F.count_if(_misses_usage()).alias("estimated_meters"),
             gallons.total("estimated_gallons").alias("estimated_gallons"),
         )
         .where(F.col("estimated_meters") > 0)
@@ -66,7 +72,7 @@ def estimated_bills(estimated: DataFrame) -> DataFrame:
     )
 
 
-def _has_gap() -> Column:
+def _misses_usage() -> Column:
     return (F.col("silent_days") > 0) | (F.col("lost_readings") > 0)
 
 
@@ -79,45 +85,72 @@ def _meter_days(log: DataFrame, assigned: DataFrame) -> DataFrame:
         hours.day_number_at(counted_at).alias("day"),
         F.when(~lost, amount).alias("measured"),
         F.when(lost, amount).alias("lost"),
+        F.lit(True).alias("heard"),
     )
-    named = assigned.where(F.isnotnull("customer_id"))
-    days = assignments.service_days(named, extent.span(log))
-    # Where assignments overlap, the day goes to the newest, so that nobody pays for it twice.
-    newest = F.max(F.struct("service_start", "customer_id"))["customer_id"].alias("customer_id")
-    served = days.groupBy("meter_id", "day").agg(newest)
     return (
-        reported.unionByName(served, allowMissingColumns=True)
+        reported.unionByName(_served_days(log, assigned), allowMissingColumns=True)
         .groupBy(*_SUPPLY, "day")
         .agg(
             gallons.total_or_zero("measured").alias("measured_gallons"),
             F.count("lost").alias("lost_readings"),
             gallons.total_or_zero("lost").alias("lost_gallons"),
-            (F.count(F.coalesce("measured", "lost")) > 0).alias("heard"),
+            F.bool_or("heard").alias("heard"),
         )
     )
 
 
-def _meter_months(log: DataFrame, assigned: DataFrame) -> DataFrame:
-    """The days rolled up to months, with ``own_rate``: gallons per day outside long silences."""
-    heard, silent = F.col("heard"), F.col("silent")
+def _served_days(log: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each meter's days in service, with their customer and whether any row is dated on them.
+
+    So that no water is paid for twice, overlapping assignments give a day to the newest, and a day
+    counts as ``heard`` even if its rows were refused or name another customer.
+    """
+    days = assignments.service_days(assigned.where(F.isnotnull("customer_id")), extent.span(log))
+    newest = F.max(F.struct("since", "customer_id"))["customer_id"].alias("customer_id")
+    dated = log.select("meter_id", hours.day_number_at("recording_time").alias("day")).distinct()
+    return (
+        days.groupBy("meter_id", "day")
+        .agg(newest)
+        .join(dated.withColumn("heard", F.lit(True)), ["meter_id", "day"], "left")
+        .fillna(False, "heard")
+    )
+
+
+def _with_gaps_marked(days: DataFrame) -> DataFrame:
+    """Add ``silent``: whether a day lies in a gap."""
+    day, heard, length = F.col("day"), F.col("heard"), F.col("length")
     history = Window.partitionBy(*_SUPPLY)
-    rank = F.row_number().over(history.orderBy("heard", "day"))
     # Among days of one kind, day minus rank stays the same for as long as no day is skipped.
-    stretch = history.orderBy("heard", "stretch").rangeBetween(Window.currentRow, Window.currentRow)
-    months = (
-        _meter_days(log, assigned)
-        .withColumn("stretch", F.col("day") - rank)
-        .withColumn("silent", ~heard & (F.count("*").over(stretch) > _BUFFER_DAYS))
-        .groupBy(*_SUPPLY, hours.month_of(hours.hour_key(F.col("day") * 24)).alias("usage_month"))
-        .agg(
-            gallons.total("measured_gallons").alias("measured_gallons"),
-            F.sum("lost_readings").alias("lost_readings"),
-            gallons.total("lost_gallons").alias("lost_gallons"),
-            F.count_if(silent).alias("silent_days"),
-            F.count_if(~silent).alias("observed_days"),
-        )
+    stretch = day - F.row_number().over(history.orderBy("heard", "day"))
+    same_stretch = history.orderBy("heard", "stretch").rangeBetween(0, 0)
+
+    days_heard, other_days = F.count_if(heard).over(history), F.count("*").over(history) - length
+    # The share of days with water use, held low for a meter of which little is known.
+    habit = days_heard / (other_days + _BUFFER_DAYS)
+    unexplained = (days_heard == 0) | (F.pow(1 - habit, length) < _IDLE_CHANCE)
+    # A silence begins and ends with as many ordinary idle days as the meter usually has in a row.
+    usual_pause = F.zeroifnull(F.round(F.try_divide(other_days - days_heard, days_heard)))
+    depth = F.least(day - F.min(day).over(same_stretch), F.max(day).over(same_stretch) - day)
+    in_gap = ~heard & (length > _BUFFER_DAYS) & unexplained & (depth >= usual_pause)
+    return (
+        days.withColumn("stretch", stretch)
+        .withColumn("length", F.count("*").over(same_stretch))
+        .withColumn("silent", in_gap)
     )
-    used = gallons.total_over(gallons.add("measured_gallons", "lost_gallons"), history)
+
+
+def _meter_months(days: DataFrame) -> DataFrame:
+    """The days rolled up to months, with ``own_rate``: the gallons per day outside gaps."""
+    month = hours.month_of(hours.hour_key(F.col("day") * 24)).alias("usage_month")
+    months = days.groupBy(*_SUPPLY, month).agg(
+        gallons.total("measured_gallons").alias("measured_gallons"),
+        F.sum("lost_readings").alias("lost_readings"),
+        gallons.total("lost_gallons").alias("lost_gallons"),
+        F.count_if("silent").alias("silent_days"),
+        F.count_if(~F.col("silent")).alias("observed_days"),
+    )
+    history = Window.partitionBy(*_SUPPLY)
+    used = gallons.total_over(F.col("measured_gallons") + F.col("lost_gallons"), history)
     observed = F.sum("observed_days").over(history)
     rate = F.when(observed >= _MIN_OBSERVED_DAYS, F.greatest(used / observed, F.lit(0.0)))
     return months.withColumn("own_rate", rate)

@@ -156,7 +156,7 @@ def test_estimates_cover_lost_readings_and_unheard_meters_but_no_short_pause(spa
         ("unowned", None),
     ]
     estimated = estimates.estimate(log, frame(spark, register, schemas.METER_ASSIGNMENTS))
-    gaps = estimates.with_gaps(estimated)
+    gaps = estimates.with_missing_usage(estimated)
     assert tuples(gaps, "meter_id", "customer_id", "silent_days", "basis", "estimated_gallons") == [
         ("reset", "shop", 0, "fleet", 6.0),
         ("unheard", "former", 9, "fleet", 54.0),
@@ -169,6 +169,14 @@ def test_estimates_cover_lost_readings_and_unheard_meters_but_no_short_pause(spa
     ]
 
 
+def test_nothing_is_estimated_for_a_rarely_used_meter_or_one_that_names_someone_else(spark):
+    rows = [row(f"03-{day:02d} 12:00", meter_id="cabin") for day in (1, 2, 16, 31)]
+    rows += [row(f"03-{day:02d} 12:00", customer_id="former") for day in range(1, 32)]
+    assigned = frame(spark, [("cabin", "home"), ("meter", "home")], schemas.METER_ASSIGNMENTS)
+    estimated = estimates.estimate(frame(spark, rows), assigned)
+    assert tuples(estimates.with_missing_usage(estimated)) == []
+
+
 def test_estimated_bills_add_up_and_account_for_every_lost_reading(spark, archive):
     missing = customers.estimate_missing_usage(spark, archive).toArrow().to_pandas()
     bills = customers.estimated_bills(spark, archive).toArrow().to_pandas()
