@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from meterledger import schemas
 from meterledger.functions import hours
-from meterledger.operators import statistics
+from meterledger.operators import bills, statistics
 from meterledger.plans import audit, billing, closing, maintenance, repair
 from meterledger.plans.ledger import Ledger
 from meterledger.session import open_session
+from meterledger.sources.scratch import materialize
 from meterledger.sources.usage_log import JsonLog, ParquetLog, UsageLog
 from meterledger.streaming.billing import stream_billing
 from meterledger.windows import HourRange, key_of, parse_hour, parse_time, require_settled
@@ -62,7 +63,8 @@ def close(spark: SparkSession, arguments: Arguments) -> None:
     assigned = spark.read.schema(schemas.METER_ASSIGNMENTS).parquet(arguments.assignments)
     issued = closing.issued_table(spark, f"{arguments.tables}/issued_bills")
     readings = closing.unissued_readings(_ledger(spark, arguments).readings, issued)
-    closing.close_months(readings, assigned, hours.hour_number(F.lit(arguments.now)), issued)
+    current = bills.monthly_bills(readings, now=hours.hour_number(F.lit(arguments.now)))
+    closing.close_months(materialize(current), assigned, issued)
 
 
 def compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -72,8 +74,8 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
 
 def check(spark: SparkSession, arguments: Arguments) -> int:
     """Compare the three tables, and exit with status 1 if a bill is out of date."""
-    bills = audit.compare_bills(_ledger(spark, arguments).state())
-    counts = dict(bills.groupBy("status").count().collect())
+    compared = audit.compare_bills(_ledger(spark, arguments).state())
+    counts = dict(compared.groupBy("status").count().collect())
     print(", ".join(f"{counts.get(status, 0)} {status}" for status in ("ok", "stale", "missing")))
     return int(any(status != "ok" for status in counts))
 

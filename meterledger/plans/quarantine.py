@@ -16,9 +16,7 @@ def set_aside(log: DataFrame, quarantine: Table) -> Snapshot:
     Refused rows have no key of their own. But files do not change, so a file that is in the table
     already is passed over, whichever run or stream brings it again.
     """
-    refused = validation.rejected(log).withColumn("ingestion_date", hours.day_of("ingestion_hour"))
-    if "line" not in refused.columns:
-        refused = refused.withColumn("line", F.lit(None).cast("string"))
+    refused = _refused(log)
 
     def plan(stored: Snapshot) -> Change:
         if not stored.writes:
@@ -28,3 +26,12 @@ def set_aside(log: DataFrame, quarantine: Table) -> Snapshot:
         return Change(refused.join(known_files, _FILE, "left_anti"), consulted=days)
 
     return quarantine.update(plan)
+
+
+def _refused(log: DataFrame) -> DataFrame:
+    rows = validation.rejected(log).withColumn("ingestion_date", hours.day_of("ingestion_hour"))
+    if "unread" not in rows.columns:
+        return rows.withColumn("line", F.lit(None).cast("string"))
+    status = F.col("unread.status")
+    reason = F.when(status.isin("blank", "malformed"), status).otherwise(F.col("reason"))
+    return rows.withColumns({"line": F.col("unread.line"), "reason": reason})

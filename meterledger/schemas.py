@@ -53,10 +53,8 @@ CUMULATIVE_USAGE = _columns(customer_id=TEXT, recording_hour=TEXT, cumulative_us
 WITHDRAWN = _columns(record_id=TEXT, recording_hour=TEXT, usage_month=TEXT)
 QUARANTINE = _columns(USAGE_LOG, reason=TEXT, line=TEXT, ingestion_date=TEXT)
 SKIPPED_RUNS = _columns(RUN_WINDOWS, status=TEXT)
-MONTHLY_BILLS = _columns(
-    customer_id=TEXT, usage_month=TEXT, last_hour=TEXT, bill_gallons=GALLONS, is_final=BooleanType()
-)
 ISSUED_BILLS = _columns(customer_id=TEXT, usage_month=TEXT, readings=LONG, bill_gallons=GALLONS)
+MONTHLY_BILLS = _columns(ISSUED_BILLS, last_hour=TEXT, is_final=BooleanType())
 
 # Tables that streams keep.
 CLEAN_READINGS = _columns(RECORD, recording_hour=TEXT, ingestion_date=TEXT)

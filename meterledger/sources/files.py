@@ -48,8 +48,11 @@ def append_files(
     rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet"
 ) -> None:
     """Add rows to a folder as new files."""
+    writer = rows.write.format(file_format).mode("append").options(**_WITHOUT_SIDE_FILES)
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
     with using(rows.sparkSession, _WRITE_SETTINGS):
-        rows.write.save(path, file_format, "append", partition_by, **_WITHOUT_SIDE_FILES)
+        writer.save(path)
 
 
 class Location:

@@ -85,7 +85,7 @@ class ParquetLog(UsageLog):
 
 
 class JsonLog(UsageLog):
-    """A log of JSON-lines files. A row that could not be read in full keeps its ``line``."""
+    """A log of JSON-lines files. ``unread`` keeps the status and text of each faulty line."""
 
     def deliver(self, lines: DataFrame) -> None:
         """Add lines to the log as new files in their hours' folders."""
@@ -102,5 +102,5 @@ class JsonLog(UsageLog):
         lines = files.select(
             "*", "_metadata.file_name", F.col("_metadata.file_modification_time").alias("file_time")
         )
-        unread = F.when(F.col("status") != "ok", F.col("line"))
-        return parse_lines(lines).select(*schemas.USAGE_LOG.fieldNames(), unread.alias("line"))
+        unread = F.when(F.col("status") != "ok", F.struct("status", "line"))
+        return parse_lines(lines).select(*schemas.USAGE_LOG.fieldNames(), unread.alias("unread"))

@@ -4,10 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from meterledger import HourRange, JsonLog, Ledger, ParquetLog, run_billing
+from meterledger import HourRange, JsonLog, Ledger, ParquetLog, run_billing, schemas
 from meterledger.operators import dedup, validation
 from meterledger.plans import audit, billing, merge, totals
-from tests.samples import frame, published, row, tuples
+from meterledger.sources.table import Table
+from tests.samples import at, frame, published, row, tuples
 
 
 def run(landing, ledger, start=None, end=None):
@@ -122,7 +123,7 @@ def test_refused_rows_are_kept_once_however_often_their_window_runs(spark, landi
     run(landing, ledger, start="03-02T07:00:00")
     assert tuples(ledger.quarantine.read(), "ingestion_hour", "reason", "line") == [
         ("2026-03-02-06", "late", None),
-        ("2026-03-02-07", "bad_time", '{"record_id": "cut'),
+        ("2026-03-02-07", "malformed", '{"record_id": "cut'),
     ]
     assert published(ledger) == {"03-02-06": (1.0, 1.0)}
 
@@ -162,6 +163,39 @@ def test_runs_side_by_side_lose_nothing_and_readers_see_only_whole_states(spark,
     assert list(published(reader).values()) == [(130, 130), (1, 131), (1, 132), (1, 133)]
 
 
+def test_a_replayed_schedule_equals_its_valid_runs_carried_out_in_turn(spark, ledger, tmp_path):
+    slow_file = {"file_name": "slow.json", "file_time": at("03-02 09:00")}
+    rows = [
+        row("03-02 06:10", 1.0, record_id="resent", **slow_file),
+        row("03-02 06:10", 2.0, arrives="03-02-07", record_id="resent"),
+        row("03-02 06:20", 4.0, **slow_file),
+        row("03-02 08:10", 8.0),
+    ]
+    log = ParquetLog(spark, str(tmp_path / "log"))
+    log.deliver(frame(spark, rows))
+    valid = [
+        (3, at("03-02 08:05"), "2026-03-02T06:00:00", "2026-03-02T08:00:00"),
+        (2, at("03-02 12:00"), "2026-03-02T06:00:00", "2026-03-02T07:00:00"),
+    ]
+    invalid = [
+        (4, at("03-02 09:04"), "2026-03-02T08:00:00", "2026-03-02T09:00:00"),
+        (5, at("03-02 12:00"), "2026-03-02T09:00:00", "2026-03-02T08:00:00"),
+        (6, at("03-02 12:00"), "2026-03-02T08:00:00", None),
+    ]
+    skipped = Table(spark, str(tmp_path / "skipped"), schemas.SKIPPED_RUNS, "status")
+    runs = frame(spark, valid + invalid, schemas.RUN_WINDOWS)
+    replayed = billing.replay_schedule(log, runs, ledger, skipped)
+
+    in_turn = Ledger.under(spark, str(tmp_path / "in turn"))
+    for _, started, start, end in valid:
+        window = log.read(HourRange.from_times(start, end))
+        billing.ingest_rows(window.where(window.file_time <= started), in_turn)
+    audit.require_same_rows(totals.publish(in_turn), replayed)
+    assert published(ledger) == {"03-02-06": (6.0, 6.0)}
+    reasons = dict(tuples(skipped.read(), "run_id", "status"))
+    assert reasons == {4: "too_fresh", 5: "inverted", 6: "unreadable"}
+
+
 def test_hours_stay_apart_when_the_sessions_clocks_go_back(landing, ledger):
     landing.send(*(row(f"11-01 {hour:02d}:45") for hour in (3, 4, 5)))
     run(landing, ledger)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterledger import apply_corrections, rebuild_hours, run_billing, schemas
 from meterledger.functions import hours
+from meterledger.operators import bills
 from meterledger.plans import audit, closing, maintenance, totals
 from meterledger.sources.table import Change
 from tests.samples import Landing, at, frame, published, readings_of, row, tuples
@@ -68,8 +69,8 @@ def test_a_month_is_issued_when_the_lateness_limit_has_passed_and_never_again(sp
     assigned = frame(spark, register, schemas.METER_ASSIGNMENTS)
 
     def close(rows, now):
-        readings = readings_of(spark, rows)
-        return closing.close_months(readings, assigned, hours.hour_number(F.lit(now)), issued)
+        current = bills.monthly_bills(readings_of(spark, rows), hours.hour_number(F.lit(now)))
+        return closing.close_months(current, assigned, issued)
 
     rows = [row("03-31 23:00", 2.0), row("04-01 00:00")]
     assert close(rows, "2026-04-07-23").partitions() == []
