@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterledger.session import using
 
-# On a mounted disk, Hadoop's ``.crc`` side files would double the number of files written.
-# These writer options affect ``file:`` paths only.
-_WITHOUT_SIDE_FILES = {
+_WRITER_OPTIONS = {
+    # On a mounted disk, Hadoop's ``.crc`` side files would double the number of files written.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
+    # Record ids hardly ever repeat, so a dictionary of them would be built only to be dropped.
+    "parquet.enable.dictionary#record_id": "false",
 }
 
+# With few buckets, each holds many hours, and splitting a full bucket scatters all of them.
+_MIN_BUCKETS = 512
+
 _WRITE_SETTINGS = {
     # Adaptive execution sizes the files and splits a hot partition over many tasks.
     "spark.sql.adaptive.enabled": "true",
@@ -41,14 +45,16 @@ def quick_listing(spark: SparkSession, path: str) -> AbstractContextManager[None
 
 def gathered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
     """Rows arranged so that a small partition becomes one file and a large one many."""
-    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+    buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
+    together = rows.hint("rebalance", buckets, partition_by)
+    return together.sortWithinPartitions(partition_by, *sort_by)
 
 
 def append_files(
     rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet"
 ) -> None:
     """Add rows to a folder as new files."""
-    writer = rows.write.format(file_format).mode("append").options(**_WITHOUT_SIDE_FILES)
+    writer = rows.write.format(file_format).mode("append").options(**_WRITER_OPTIONS)
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
     with using(rows.sparkSession, _WRITE_SETTINGS):
