@@ -10,9 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.operators import validation
+from meterledger.operators import sieve, validation
 from meterledger.schemas import RECORD_FIELDS
-from meterledger.sources.scratch import materialize
 
 # Accepted rows in, readings out.
 CopyRule = Callable[[DataFrame], DataFrame]
@@ -20,10 +19,6 @@ CopyRule = Callable[[DataFrame], DataFrame]
 # What identifies a stored reading. With the hour in it, a run consults only the hours it touches.
 READING_KEY = ("record_id", "recording_hour")
 
-# The most that record keys may take in a broadcast, and a key's size beside its id.
-BROADCAST_BYTES = 64 * 2**20
-_KEY_OVERHEAD_BYTES = 64
-
 _VALUES = ("recording_time", "meter_id", "customer_id", "usage_gallons")
 ARRIVAL_ORDER = ("ingestion_hour", *_VALUES)
 LANDING_ORDER = ("file_time", *_VALUES)
@@ -62,22 +57,12 @@ def records(log: DataFrame) -> DataFrame:
     return one_per(copies, ["record_id"], ["lost", *ARRIVAL_ORDER])
 
 
-def narrowed_to(rows: DataFrame, rare: Column, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """At least all copies of each record id that has a copy for which a rare condition holds.
+def narrowed_to(rows: DataFrame, rare: Column) -> DataFrame:
+    """All copies of each record id with a copy that meets a rare condition, and of a few others.
 
-    A report on a few records can then deduplicate just those. If their ids turn out too many to
-    broadcast, all rows are kept: deduplicating them costs no more than a shuffled join would.
+    A report on such records then need not deduplicate the whole log.
     """
-    ids = materialize(rows.where(rare).select("record_id").distinct())
-    (size,) = ids.agg(id_bytes()).first()
-    if size > broadcast_bytes:
-        return rows
-    return rows.join(F.broadcast(ids), "record_id", "left_semi")
-
-
-def id_bytes() -> Column:
-    """Aggregate: an upper bound on the size of the rows' keys in a broadcast."""
-    return F.zeroifnull(F.sum(F.octet_length("record_id") + _KEY_OVERHEAD_BYTES))
+    return sieve.sift(rows, rows.where(rare), ["record_id"])
 
 
 def one_per(

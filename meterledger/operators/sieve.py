@@ -1,0 +1,33 @@
+"""Narrowing a large table to some keys without shuffling it, however many the keys are.
+
+The keys are folded into a blocked Bloom filter: a table of 64-bit words, in one of which each key
+sets four bits. The table's size is bounded by a setting and not by the data, so it is always safe
+to broadcast. With eight keys per word, about three in a hundred other rows slip through; more keys
+only make the sieve coarser.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The sieve has at most two to the power of this many words, each some 40 bytes in a broadcast.
+SIZE_SETTING = "spark.meterledger.sieveSizeLog2"
+_DEFAULT_SIZE_LOG2 = 22
+
+# The hash's low bits choose the word, and four groups of its high bits the bits within it.
+_KEY_BITS = " | ".join(f"shiftleft(1L, int((_hash >> {shift}) & 63))" for shift in (40, 46, 52, 58))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and all rows of a few other keys."""
+    words = _hashed(wanted, key).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    matched = _hashed(rows, key).join(F.broadcast(words), "_word")
+    return matched.where("_set & _bits = _bits").select(*rows.columns)
+
+
+def _hashed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    words = 2 ** int(rows.sparkSession.conf.get(SIZE_SETTING, str(_DEFAULT_SIZE_LOG2)))
+    return rows.withColumn("_hash", F.xxhash64(*key)).selectExpr(
+        "*", f"_hash & {words - 1} AS _word", f"{_KEY_BITS} AS _bits"
+    )

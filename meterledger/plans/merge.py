@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.operators import dedup
+from meterledger.operators import dedup, sieve
 from meterledger.session import using
 from meterledger.sources.table import Change, Snapshot, Table
 from meterledger.windows import day_key, is_one_of, month_key
@@ -17,11 +17,7 @@ _REUSE_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def insert_unseen(
-    accepted: DataFrame,
-    table: Table,
-    rule: dedup.CopyRule,
-    withdrawn: Table | None = None,
-    broadcast_bytes: int = dedup.BROADCAST_BYTES,
+    accepted: DataFrame, table: Table, rule: dedup.CopyRule, withdrawn: Table | None = None
 ) -> Snapshot:
     """Reduce accepted rows to readings by ``rule`` and insert those whose key is new.
 
@@ -32,43 +28,37 @@ def insert_unseen(
     batch = rule(accepted)
 
     def plan(stored: Snapshot) -> Change:
-        barred = withdrawn and withdrawn.snapshot()
-        if not stored.writes and not (barred and barred.writes):
+        barred = Snapshot(table) if withdrawn is None else withdrawn.snapshot()
+        if not stored.writes and not barred.writes:
             return Change(batch)
-        key_bytes = _key_bytes_per_hour(accepted)
-        if not key_bytes:
+        own_hours, other_hours = _touched_hours(accepted)
+        touched = own_hours + other_hours
+        if not touched:
             return Change()
-        known = _stored_keys(stored, accepted, key_bytes, broadcast_bytes)
-        if barred and barred.writes:
-            known = known.union(_keys(barred, key_bytes))
-        return Change(batch.join(known, _KEY, "left_anti"), consulted=_periods(key_bytes))
+        known = _keys(stored, own_hours).union(_likely_repeats(stored, accepted, other_hours))
+        if barred.writes:
+            known = known.union(_keys(barred, touched))
+        return Change(batch.join(known, _KEY, "left_anti"), consulted=_periods(touched))
 
     with using(accepted.sparkSession, _REUSE_PARTITIONING):
         return table.update(plan)
 
 
-def _key_bytes_per_hour(accepted: DataFrame) -> dict[str, int]:
-    """For each recording hour that the rows touch, an upper bound on the size of their keys."""
-    return dict(accepted.groupBy("recording_hour").agg(dedup.id_bytes()).collect())
+def _touched_hours(accepted: DataFrame) -> tuple[list[str], list[str]]:
+    """The rows' recording hours: those whose own folder is among the rows, and the others."""
+    has_own_folder = F.bool_or(F.col("ingestion_hour") == F.col("recording_hour"))
+    hours = accepted.groupBy("recording_hour").agg(has_own_folder).collect()
+    return [hour for hour, own in hours if own], [hour for hour, own in hours if not own]
 
 
-def _stored_keys(
-    stored: Snapshot, accepted: DataFrame, key_bytes: dict[str, int], budget: int
-) -> DataFrame:
-    """Stored keys, among them all that the accepted rows repeat.
+def _likely_repeats(stored: Snapshot, accepted: DataFrame, hours: list[str]) -> DataFrame:
+    """Of the keys stored in these hours, little more than those that the accepted rows repeat.
 
     An hour of input brings a few late rows for each hour of the past week. Shuffling a week of
-    stored keys to meet them would dwarf the rest of the run. So the hours with the fewest new keys,
-    as many as fit the budget, are filtered by a broadcast of those keys as they are scanned. The
-    other hours go into the shuffle in full.
+    stored keys to meet them would dwarf the rest of the run, so they are sifted as they are read.
     """
-    sparse, dense = [], []
-    for hour in sorted(key_bytes, key=key_bytes.get):
-        if stored.folders(_periods([hour])):
-            budget -= key_bytes[hour]
-            (sparse if budget >= 0 else dense).append(hour)
-    stragglers = F.broadcast(accepted.where(is_one_of("recording_hour", sparse)).select(_KEY))
-    return _keys(stored, sparse).join(stragglers, _KEY, "left_semi").union(_keys(stored, dense))
+    stragglers = accepted.where(is_one_of("recording_hour", hours))
+    return sieve.sift(_keys(stored, hours), stragglers, _KEY)
 
 
 def _keys(stored: Snapshot, hours: Collection[str]) -> DataFrame:

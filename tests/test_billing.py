@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from meterledger import HourRange, JsonLog, Ledger, ParquetLog, run_billing, schemas
-from meterledger.operators import dedup, validation
-from meterledger.plans import audit, billing, merge, totals
+from meterledger.operators import sieve
+from meterledger.plans import audit, billing, totals
+from meterledger.session import using
 from meterledger.sources.table import Table
 from tests.samples import at, frame, published, row, tuples
 
@@ -128,13 +129,13 @@ def test_refused_rows_are_kept_once_however_often_their_window_runs(spark, landi
     assert published(ledger) == {"03-02-06": (1.0, 1.0)}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 200, dedup.BROADCAST_BYTES])
-def test_the_merge_gives_the_same_with_any_broadcast_budget(spark, ledger, broadcast_bytes):
-    stored = [row("03-02 05:00"), row("03-02 06:00"), row("03-02 06:10")]
-    batch = [*stored, row("03-02 05:30"), row("03-02 06:30")]
-    for rows in (stored, batch):
-        accepted = validation.accepted(frame(spark, rows))
-        merge.insert_unseen(accepted, ledger.readings, dedup.first_arrivals, None, broadcast_bytes)
+@pytest.mark.parametrize("sieve_size", ["0", "22"])
+def test_the_merge_is_exact_however_coarse_its_sieve(spark, ledger, sieve_size):
+    batch = [row("03-02 05:00", arrives="03-04-06") for _ in range(200)]
+    batch += [row("03-04 06:00"), row("03-04 06:10")]
+    with using(spark, {sieve.SIZE_SETTING: sieve_size}):
+        for rows in (batch[::2], batch[100:], batch):
+            billing.ingest_rows(frame(spark, rows), ledger)
     assert tuples(ledger.readings.read(), "record_id") == [(sent["record_id"],) for sent in batch]
 
 

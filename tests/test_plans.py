@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterledger.functions import salting
-from meterledger.operators import dedup, sweep
+from meterledger.operators import sieve, sweep
 from meterledger.queries import customers, stages
 from meterledger.queries.rehearsal import archived_hourly
 from meterledger.session import using
 from meterledger.sources import scratch
 from tests.plans import plan_of
-from tests.samples import frame, row, tuples
+from tests.samples import tuples
 from tests.test_queries import REPORTS
 
 
@@ -58,13 +58,13 @@ def test_a_sweep_cuts_one_key_into_slices_and_still_sums_across_them(spark):
     ]
 
 
-@pytest.mark.parametrize(("budget", "kept"), [(1_000, ["a", "a"]), (0, ["a", "a", "b"])])
-def test_ids_are_broadcast_only_within_their_budget(spark, budget, kept):
-    amounts = [("a", -1.0), ("a", 1.0), ("b", 1.0)]
-    log = frame(spark, [row("03-02 06:00", amount, record_id=name) for name, amount in amounts])
-    narrowed = dedup.narrowed_to(log, F.col("usage_gallons") < 0, budget)
-    assert [name for (name,) in tuples(narrowed, "record_id")] == kept
-    assert ("Broadcast" in plan_of(narrowed)) == (budget > 0)
+def test_a_full_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows, wanted = spark.range(100_000), spark.range(8 * 2**10)
+    with using(spark, {sieve.SIZE_SETTING: "10"}):
+        kept = sieve.sift(rows, wanted.union(wanted), ["id"])
+    counts = dict(kept.groupBy(F.col("id") < 8 * 2**10).count().collect())
+    assert counts[True] == 8 * 2**10
+    assert counts[False] < 0.04 * 100_000
 
 
 def test_salting_spreads_a_hot_group_and_repeats_no_row(spark):
