@@ -15,7 +15,7 @@ from meterledger.plans import audit, billing, maintenance, repair, totals
 from meterledger.plans.ledger import Ledger, LedgerState
 from meterledger.queries.rehearsal import LAST_OF_MONTH, MID_MONTH, NEW_MONTH, scratch_ledger
 from meterledger.sources import archive
-from meterledger.sources.scratch import materialize, scratch_folder
+from meterledger.sources.scratch import materialize, scratch_folder, temporary_folder
 from meterledger.sources.table import Table, partitions_of
 from meterledger.sources.usage_log import JsonLog, ParquetLog
 from meterledger.windows import ALL_HOURS, HourRange, ranges_around, shift
@@ -30,9 +30,11 @@ def billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same from raw JSON-lines files in hourly folders, with refused lines kept aside."""
-    log, ledger = JsonLog(spark, scratch_folder(spark)), scratch_ledger(spark, quarantine=True)
-    log.deliver(archive.usage_lines(spark, data_dir))
-    billing.run_billing(log, None, None, ledger)
+    ledger = scratch_ledger(spark, quarantine=True)
+    with temporary_folder(spark) as folder:
+        log = JsonLog(spark, folder)
+        log.deliver(archive.usage_lines(spark, data_dir))
+        billing.run_billing(log, None, None, ledger)
     return ledger.totals()
 
 

@@ -1,20 +1,34 @@
 """Working space in the folder that the cluster shares."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterledger.session import runs_on_one_machine
 from meterledger.sources.files import NewFolder, append_files
 
+_PREFIX = "meterledger-"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lives as long as the application."""
-    folder = NewFolder(spark, _shared_folder(spark), "meterledger-")
+    folder = NewFolder(spark, _shared_folder(spark), _PREFIX)
     folder.discard_on_exit()
     return folder.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Like :func:`scratch_folder`, but only for the length of a block."""
+    folder = NewFolder(spark, _shared_folder(spark), _PREFIX)
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,20 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert files and all(file.startswith(shared.as_uri()) for file in files)
 
 
+def test_a_temporary_folder_goes_away_and_nothing_else_does(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch.temporary_folder(spark) as folder:
+        assert set(shared.iterdir()) - before == {Path(folder)}
+    assert set(shared.iterdir()) == before
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(Mock(conf={}, sparkContext=context))
+
+
 def test_a_job_leaves_the_sessions_settings_as_they_were(spark, awkward_archive):
     before = spark.conf.getAll
     stages.merge_insert_only(spark, awkward_archive)
