@@ -13,6 +13,7 @@ from meterledger.functions import hours
 from meterledger.operators import bills, statistics
 from meterledger.plans import audit, billing, closing, maintenance, repair
 from meterledger.plans.ledger import Ledger
+from meterledger.queries.catalog import all_queries
 from meterledger.session import open_session
 from meterledger.sources.scratch import materialize
 from meterledger.sources.usage_log import JsonLog, ParquetLog, UsageLog
@@ -89,6 +90,15 @@ def show(spark: SparkSession, arguments: Arguments) -> None:
     statistics.summary(totals).show(truncate=False)
 
 
+def report(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a report or a rehearsal on archived tables, and print or store its result."""
+    result = all_queries()[arguments.name](spark, arguments.archive)
+    if arguments.output is None:
+        result.show(arguments.rows, truncate=False)
+    else:
+        result.write.parquet(arguments.output)
+
+
 def _log(spark: SparkSession, arguments: Arguments) -> UsageLog:
     return _LOG_FORMATS[arguments.format](spark, arguments.log)
 
@@ -97,6 +107,10 @@ def _ledger(spark: SparkSession, arguments: Arguments) -> Ledger:
     return Ledger.under(spark, arguments.tables, quarantine=True)
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
 def _iso_time(text: str) -> str:
     return parse_time(text).isoformat()
 
@@ -148,4 +162,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--end", type=_iso_time, help="ISO time of recording, exclusive")
     options.add_argument("--customer", help="only this customer")
     options.add_argument("--rows", type=int, default=10)
+
+    options = commands.add_parser(
+        "report",
+        help=report.__doc__,
+        epilog="\n".join(f"{name}\n    {_summary(query)}" for name, query in all_queries().items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    options.set_defaults(command=report)
+    options.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
+    options.add_argument("--archive", required=True, help="folder of the archived tables")
+    options.add_argument("--output", help="new folder for the whole result, as Parquet")
+    options.add_argument("--rows", type=int, default=20)
     return parser

@@ -89,7 +89,7 @@ def month_end(month: ColumnOrName) -> Column:
     return month_start(month, months_later=1)
 
 
-def months_between(first: ColumnOrName, last: ColumnOrName) -> Column:
+def month_range(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The array of the ``yyyy-MM`` months from one through another."""
     first_day, last_day = _first_day(first), _first_day(last)
     span = 12 * (F.year(last_day) - F.year(first_day)) + F.month(last_day) - F.month(first_day)

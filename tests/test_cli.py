@@ -1,6 +1,7 @@
 """A month of operation through the command line."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from meterledger import HourRange
 from meterledger.cli import main
@@ -45,6 +46,15 @@ def test_the_check_fails_after_an_interrupted_run(command, landing, ledger):
     assert command("check") == 1
 
 
+def test_a_report_is_stored_but_never_over_an_existing_folder(spark, tmp_path):
+    archive = awkward.write_tables(tmp_path, usage_log=[row("03-02 06:00", 2.0)])
+    arguments = ["report", "top_customers", f"--archive={archive}", f"--output={tmp_path}/top"]
+    assert main(arguments, spark) == 0
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(arguments, spark)
+    assert tuples(spark.read.parquet(f"{tmp_path}/top")) == [("2026-03", 1, "home", 2.0, 1.0)]
+
+
 def test_a_window_that_has_not_ended_is_refused(command, landing):
     with pytest.raises(ValueError, match="not yet"):
         command("run", log=landing.path, start="2026-03-02T06:00:00", end="2999-01-01T00:00:00")

@@ -29,7 +29,7 @@ def test_hour_keys_and_numbers_agree_with_the_calendar(spark):
 
 def test_months_run_across_the_turn_of_the_year(spark):
     found = spark.range(1).select(
-        hours.months_between(F.lit("2025-11"), F.lit("2026-01")).alias("months"),
+        hours.month_range(F.lit("2025-11"), F.lit("2026-01")).alias("months"),
         hours.hour_key(hours.month_end(F.lit("2025-12"))).alias("end"),
     )
     assert tuples(found) == [(["2025-11", "2025-12", "2026-01"], "2026-01-01-00")]
