@@ -1,9 +1,12 @@
 """Grouping customers by the time of day at which they use water."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.functions import hours
+from meterledger.functions.columns import built_once
 from meterledger.sources.scratch import materialize
 
 HOURS_OF_DAY = range(24)
@@ -53,6 +56,16 @@ def cluster(profiles: DataFrame, centres: Centres, iterations: int = 10) -> Data
 
 
 def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
+    points = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return (
+        profiles.withColumn("centres", points)
+        .withColumn("nearest", _nearest_centre())
+        .select("customer_id", "shares", "nearest.cluster_no", "nearest.centre_distance")
+    )
+
+
+@built_once
+def _nearest_centre() -> Column:
     def ranked(centre: Column, number: Column) -> Column:
         gaps = F.zip_with("shares", centre, lambda share, mean: (share - mean) * (share - mean))
         distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
@@ -62,10 +75,7 @@ def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
             distance.alias("centre_distance"),
         )
 
-    points = F.from_json(F.lit(str(centres)), "array<array<double>>")
-    return profiles.withColumn("nearest", F.array_min(F.transform(points, ranked))).select(
-        "customer_id", "shares", "nearest.cluster_no", "nearest.centre_distance"
-    )
+    return F.array_min(F.transform("centres", ranked))
 
 
 def _moved(profiles: DataFrame, centres: Centres) -> Centres:

@@ -39,7 +39,7 @@ def hourly_usage(readings: DataFrame, on_top_of: DataFrame | None = None) -> Dat
 
 
 def running_totals(hourly: DataFrame, opening: DataFrame | None = None) -> DataFrame:
-    """Add to hourly usage the customer's total from the start of the month through that hour.
+    """Add to hourly usage the month's total before the hour, and the total through it.
 
     ``opening`` holds, as ``bill_gallons`` per customer and month, what was used before the hours
     given. It lets a run continue a month without sorting its earlier hours again.
@@ -48,8 +48,11 @@ def running_totals(hourly: DataFrame, opening: DataFrame | None = None) -> DataF
     if opening is not None:
         carried = opening.select(*MONTH_KEY, F.col("bill_gallons").alias("total_usage_gallons"))
         rows = rows.unionByName(carried, allowMissingColumns=True)
-    totals = rows.withColumn("cumulative_usage_gallons", _month_to_date())
-    return totals.where(F.isnotnull("recording_hour")).select(*TOTALS)
+    return rows.select(
+        *hourly.columns,
+        _month_total(through_row=-1).alias("previous_gallons"),
+        _month_total(through_row=0).alias("cumulative_usage_gallons"),
+    ).where(F.isnotnull("recording_hour"))
 
 
 def month_totals(rows: DataFrame, amount: str) -> DataFrame:
@@ -99,9 +102,9 @@ def hourly_revisions(readings: DataFrame) -> DataFrame:
 
 
 @built_once
-def _month_to_date() -> Column:
-    through_this_hour = _month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return gallons.total_over("total_usage_gallons", through_this_hour)
+def _month_total(through_row: int) -> Column:
+    frame = _month().rowsBetween(Window.unboundedPreceding, through_row)
+    return F.coalesce(gallons.total_over("total_usage_gallons", frame), F.lit(0.0))
 
 
 def _month() -> WindowSpec:

@@ -8,9 +8,7 @@ of a run that crashed, or of one that is running beside it.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterledger.functions import gallons
 from meterledger.operators import usage
 from meterledger.plans.ledger import Ledger, LedgerState
 from meterledger.sources.scratch import materialize
@@ -78,9 +76,7 @@ def extend_cumulative(cumulative: Table, hourly: DataFrame, first_hour: str) ->
     opening = usage.last_totals(stored.read(month_so_far.among(stored.partitions())))
     rows = materialize(usage.running_totals(hourly.where(onward.covers("recording_hour")), opening))
     cumulative.update(lambda current: Change(rows, replaces=onward.among(current.partitions())))
-    used, so_far = F.col("total_usage_gallons"), F.col("cumulative_usage_gallons")
-    previous = gallons.add(so_far, -used).alias("previous_gallons")
-    return rows.select(*usage.HOUR_KEY, used, previous, so_far)
+    return rows
 
 
 def split_months(hours: Iterable[str], changed: Iterable[str]) -> tuple[list[str], list[str]]:

@@ -39,6 +39,14 @@ def test_outages_equal_those_of_a_walk_through_each_meters_readings(spark):
     )
 
 
+def test_a_huge_reading_leaves_the_small_amounts_beside_it_exact(spark):
+    rows = [row("03-02 06:00", 0.01), row("03-02 07:00", 1e13), row("03-02 07:00", 0.03)]
+    readings = readings_of(spark, rows)
+    totals = usage.running_totals(usage.hourly_usage(readings))
+    assert tuples(totals, "previous_gallons") == [(0.0,), (0.01,)]
+    assert tuples(ingestion.resent_under_new_id(readings), "excess_gallons") == [(0.03,)]
+
+
 def test_exactly_five_times_the_median_is_no_spike(spark):
     amounts = [0.1, 0.1, 0.1, 0.36, 1.15, 1.150001]
     rows = [row(f"03-0{day} 06:00", amount) for day, amount in enumerate(amounts, start=1)]
