@@ -26,7 +26,8 @@ class Ledger:
     Each table derives from the one before and records which version of it it reflects. Whatever
     an interrupted run left undone can therefore be read off storage by the next one.
 
-    With a ``quarantine_path``, runs also keep the rows that they refuse.
+    Beside the readings lie the keys of those that were ``withdrawn``. With a ``quarantine_path``,
+    runs also keep the rows that they refuse.
     """
 
     def __init__(

@@ -1,6 +1,8 @@
 """Billing runs from files to published tables, on rows whose result can be told by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from random import Random
 
 import pytest
 
@@ -9,6 +11,7 @@ from meterledger.operators import sieve
 from meterledger.plans import audit, billing, totals
 from meterledger.session import using
 from meterledger.sources.table import Table
+from meterledger.windows import parse_hour
 from tests.samples import at, frame, published, row, tuples
 
 
@@ -139,6 +142,25 @@ def test_the_merge_is_exact_however_coarse_its_sieve(spark, ledger, sieve_size):
     assert tuples(ledger.readings.read(), "record_id") == [(sent["record_id"],) for sent in batch]
 
 
+def test_overlapping_windows_in_any_order_equal_one_run(spark, landing, ledger, tmp_path):
+    random = Random(6)
+    folders = ["03-30-12", "03-31-23", "04-01-00", "04-03-06"]
+    rows = []
+    for _ in range(150):
+        recorded = random.randrange(len(folders))
+        time = parse_hour(f"2026-{folders[recorded]}") + timedelta(minutes=random.randrange(60))
+        sent = row(time, round(random.uniform(-1, 9), 3), customer_id=random.choice("abc"))
+        copies = random.choices(folders[recorded:], k=2)
+        rows += [sent | {"ingestion_hour": f"2026-{folder}"} for folder in copies]
+    landing.send(*rows)
+    for first, last in [(2, 2), (0, 0), (2, 3), (0, 1)]:
+        window = HourRange.closed(f"2026-{folders[first]}", f"2026-{folders[last]}")
+        billing.run_window(landing.log, window, ledger)
+    at_once = run(landing, Ledger.under(spark, str(tmp_path / "at once")))
+    audit.require_same_rows(at_once, ledger.state())
+    assert ledger.readings.read().count() == 150
+
+
 def test_runs_side_by_side_lose_nothing_and_readers_see_only_whole_states(spark, landing, tmp_path):
     root = str(tmp_path / "shared")
     resent = row("03-01 12:00", 100.0)

@@ -1,5 +1,6 @@
 """Streams: nothing lost to a watermark, nothing counted twice, and no state kept for ever."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -22,7 +23,11 @@ def test_billing_takes_a_file_that_lands_weeks_after_its_folder(landing, ledger,
     first = row("03-02 06:00")
     landing.send(first, row("03-30 06:00"))
     stream_billing(landing.log, ledger, checkpoint)
+    known_files = set(landing.path.rglob("*.json"))
     landing.send(first, row("03-02 06:30", 4.0))
+    [late_file] = set(landing.path.rglob("*.json")) - known_files
+    a_month_ago = late_file.stat().st_mtime - 30 * 24 * 3600
+    os.utime(late_file, (a_month_ago, a_month_ago))
     assert stream_billing(landing.log, ledger, checkpoint).batches == 1
     assert stream_billing(landing.log, ledger, checkpoint).batches == 0
     assert published(ledger) == {"03-02-06": (5.0, 5.0), "03-30-06": (1.0, 6.0)}
