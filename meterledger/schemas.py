@@ -44,7 +44,7 @@ METER_ASSIGNMENTS = _columns(meter_id=TEXT, customer_id=TEXT, service_start=TIME
 BILL_INQUIRIES = _columns(inquiry_id=LONG, customer_id=TEXT, about_time=TIME)
 RUN_WINDOWS = _columns(run_id=LONG, triggered_at=TIME, window_start=TEXT, window_end=TEXT)
 
-# The three billing tables.
+# The three billing tables. A reading also tells when the copy that was stored had arrived.
 READINGS = _columns(RECORD, ingestion_hour=TEXT, file_time=TIME, recording_hour=TEXT)
 HOURLY_USAGE = _columns(customer_id=TEXT, recording_hour=TEXT, total_usage_gallons=GALLONS)
 CUMULATIVE_USAGE = _columns(customer_id=TEXT, recording_hour=TEXT, cumulative_usage_gallons=GALLONS)

@@ -157,8 +157,12 @@ def test_overlapping_windows_in_any_order_equal_one_run(spark, landing, ledger,
         window = HourRange.closed(f"2026-{folders[first]}", f"2026-{folders[last]}")
         billing.run_window(landing.log, window, ledger)
     at_once = run(landing, Ledger.under(spark, str(tmp_path / "at once")))
-    audit.require_same_rows(at_once, ledger.state())
-    assert ledger.readings.read().count() == 150
+
+    assert tuples(ledger.hourly.read()) == tuples(at_once.hourly.read())
+    assert tuples(ledger.cumulative.read()) == tuples(at_once.cumulative.read())
+    # The copy that is stored first stays, so a reading's folder does depend on the order of runs.
+    sent = {tuple(copy[name] for name in schemas.RECORD_FIELDS) for copy in rows}
+    assert tuples(ledger.readings.read(), *schemas.RECORD_FIELDS) == sorted(sent)
 
 
 def test_runs_side_by_side_lose_nothing_and_readers_see_only_whole_states(spark, landing, tmp_path):
