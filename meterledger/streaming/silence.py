@@ -32,7 +32,8 @@ def silences(contacts: Table) -> DataFrame:
 def stream_contacts(log: UsageLog, contacts: Table, checkpoint: str) -> StreamReport:
     """Note which meters have been heard since the last start, then stop.
 
-    Any row counts as a sign of life, billable or not. Ingestion hours must come oldest first.
+    Any row counts as a sign of life, billable or not. A file in a folder before a meter's latest
+    contact changes nothing, so silences on record are never revised.
     """
 
     def update(batch: Batch) -> None:
@@ -51,19 +52,28 @@ def _advance(latest: DataFrame, rows: DataFrame) -> DataFrame:
     # A batch of old or of no rows must not turn the clock back.
     clock = latest.agg(F.max(hours.hour_number(last_heard) + F.col("silent_hours"))).scalar()
     now = F.greatest(extent.last_hour(rows), clock)
-    contacts = (
-        rows.select("meter_id", F.col("ingestion_hour").alias("last_heard_hour"))
-        .where(F.isnotnull("meter_id"))
-        .union(latest.select("meter_id", "last_heard_hour"))
-        .distinct()
-    )
     following = F.lead(last_heard).over(Window.partitionBy("meter_id").orderBy(last_heard))
     gap = F.coalesce(hours.hour_number(next_heard), now) - hours.hour_number(last_heard)
     too_long = F.col("silent_hours") > LATENESS_HOURS
     state = F.when(next_heard.isNotNull(), "ended").when(too_long, "silent").otherwise("heard")
     return (
-        contacts.withColumn("next_heard_hour", following)
+        _contacts_since(latest, rows)
+        .withColumn("next_heard_hour", following)
         .withColumn("silent_hours", gap)
         .where(too_long | next_heard.isNull())
         .withColumn("state", state)
     )
+
+
+def _contacts_since(latest: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each meter's latest known contact and the hours after it in which these rows were heard."""
+    hour, known = F.col("last_heard_hour"), F.col("known")
+    heard = rows.select("meter_id", F.col("ingestion_hour").alias("last_heard_hour")).dropna()
+    return (
+        heard.unionByName(latest.withColumn("known", hour), allowMissingColumns=True)
+        .groupBy("meter_id", hour)
+        .agg(F.max(hours.hour_number(known)).alias("known"))
+        .withColumn("known", F.max(known).over(Window.partitionBy("meter_id")))
+        .where(known.isNull() | (hours.hour_number(hour) >= known))
+        .drop("known")
+    )

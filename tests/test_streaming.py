@@ -146,6 +146,7 @@ def test_a_silence_is_reported_before_the_meter_returns(spark, landing, tmp_path
     assert silences_after(row("03-02 06:00", None), row("03-09 06:00", meter_id=None)) == []
     assert silences_after(row("03-09 07:00", meter_id=None)) == [(None, 169)]
     assert silences_after(row("03-09 09:00")) == [("2026-03-09-09", 171)]
+    assert silences_after(row("03-01 00:00")) == [("2026-03-09-09", 171)]
 
 
 def test_deliveries_hold_every_row_once_and_in_order(spark):
