@@ -1,5 +1,7 @@
 """The tables of a corpus, and the views of them that the operators share."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """The path of a vocabulary, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def whole_text() -> Column:
     """The ``text`` column, with the empty text for null."""
     return F.coalesce("text", F.lit(""))

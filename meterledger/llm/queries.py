@@ -7,8 +7,18 @@ can be compared, or a run audited, without a second copy of it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterledger.llm import decontamination, licenses, line_dedup, secret_scan
-from meterledger.llm.corpus import read_table
+from meterledger.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    licenses,
+    line_dedup,
+    packing,
+    secret_scan,
+    suffix_dedup,
+    toxicity,
+)
+from meterledger.llm.corpus import held_out, read_table, tokenizer_file
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +83,45 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of at most 2048 tokens."""
+    documents = _documents(spark, data_dir)
+    sequences = packing.pack_documents(documents, tokenizer_file(), word_by_word=True)
+    return packing.piece_table(sequences)
+
+
+def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: 5-word shingles, a similarity of 0.75 or more."""
+    return jaccard_join.join_similar(_documents(spark, data_dir)).members
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles of the four fifths that are not held out."""
+    documents = _documents(spark, data_dir)
+    profiles = language_id.learn_profiles(documents.where(~held_out()))
+    identified = language_id.identify_languages(documents, profiles)
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if no 100 bytes may occur twice, and a digest of what it keeps."""
+    return suffix_dedup.remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a network that saw no label of the fifth that is held out."""
+    documents = _documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
