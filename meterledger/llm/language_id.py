@@ -108,7 +108,7 @@ def bundle(column: pa.Array, targets: np.ndarray) -> np.ndarray:
     cells = arrays.owners(holders) * height + targets[text]
     weights = np.bincount(cells, np.frexp(counts)[1], height * width).reshape(width, height)
     alphabet, letter = np.unique(letters[:, starts], return_inverse=True)
-    rotated = [np.roll(_letter_bits(alphabet), place, axis=1) for place in range(_GRAM)]
+    rotated = [np.roll(letter_bits(alphabet), place, axis=1) for place in range(_GRAM)]
     set_bits = np.zeros((height, DIMENSIONS), np.float32)
     for first in range(0, width, _GRAMS_PER_PRODUCT):
         some = slice(first, first + _GRAMS_PER_PRODUCT)
@@ -119,29 +119,29 @@ def bundle(column: pa.Array, targets: np.ndarray) -> np.ndarray:
     return weights.sum(axis=0)[:, None] - 2.0 * set_bits
 
 
+def letter_bits(codes: np.ndarray) -> np.ndarray:
+    """A letter's vector follows from its code point, so there is no table to share or outgrow."""
+    words = DIMENSIONS // 64
+    counters = codes[:, None] * words + np.arange(1, words + 1)
+    return arrays.mix(counters.astype(np.uint64) * arrays.GOLDEN)
+
+
 def _count_trigrams(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each pair of a trigram and a text that has it: the letters, the text and the count."""
     is_used = np.bincount(codes) > 0
     alphabet, symbols = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[codes]
-    letter_bits, text_bits = len(alphabet).bit_length(), len(offsets).bit_length()
+    symbol_bits, text_bits = len(alphabet).bit_length(), len(offsets).bit_length()
     first, second, third = symbols[:-2], symbols[1:-1], symbols[2:]
     text = arrays.owners(np.diff(offsets))
-    keys = ((first << letter_bits | second) << letter_bits | third) << text_bits | text[:-2]
+    keys = ((first << symbol_bits | second) << symbol_bits | third) << text_bits | text[:-2]
     keys = np.sort(keys[text[:-2] == text[2:]])
     starts, counts = arrays.runs(keys)
     keys = keys[starts]
-    shifts = text_bits + letter_bits * np.arange(_GRAM)[:, None]
-    letters = alphabet[keys >> shifts & (1 << letter_bits) - 1]
+    shifts = text_bits + symbol_bits * np.arange(_GRAM)[:, None]
+    letters = alphabet[keys >> shifts & (1 << symbol_bits) - 1]
     return letters, keys & (1 << text_bits) - 1, counts
 
 
-def _letter_bits(codes: np.ndarray) -> np.ndarray:
-    """A letter's vector follows from its code point, so there is no table to share or outgrow."""
-    words = DIMENSIONS // 64
-    counters = codes[:, None] * words + np.arange(1, words + 1)
-    return arrays.mix(counters.astype(np.uint64) * arrays.GOLDEN)
-
-
 def _sums_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for chunk in arrays.chunks(batches, _CHUNK_BYTES):
