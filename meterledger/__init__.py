@@ -1,6 +1,7 @@
 """Metered water billing on Spark: from a raw log of meter readings to monthly bills."""
 
-from meterledger.plans.billing import run_billing
+from meterledger.plans.billing import run_and_report, run_billing
+from meterledger.plans.export import export_totals
 from meterledger.plans.ledger import Ledger
 from meterledger.plans.repair import apply_corrections, rebuild_hours
 from meterledger.session import open_session
@@ -14,8 +15,10 @@ __all__ = [
     "Ledger",
     "ParquetLog",
     "apply_corrections",
+    "export_totals",
     "open_session",
     "rebuild_hours",
+    "run_and_report",
     "run_billing",
     "stream_billing",
 ]

@@ -1,6 +1,7 @@
 """The command line: one command for each job that a scheduler or an operator starts."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -9,21 +10,21 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from meterledger import schemas
-from meterledger.functions import hours
-from meterledger.operators import bills, statistics
+from meterledger.operators import statistics
 from meterledger.plans import audit, billing, closing, maintenance, repair
+from meterledger.plans.export import export_totals
 from meterledger.plans.ledger import Ledger
 from meterledger.queries.catalog import all_queries
 from meterledger.session import open_session
-from meterledger.sources.scratch import materialize
 from meterledger.sources.usage_log import JsonLog, ParquetLog, UsageLog
-from meterledger.streaming.billing import stream_billing
+from meterledger.streaming.billing import BATCH_BYTES, stream_billing
 from meterledger.windows import HourRange, key_of, parse_hour, parse_time, require_settled
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
 _LOG_FORMATS = {"json": JsonLog, "parquet": ParquetLog}
+_TABLES = ("readings", "hourly", "cumulative")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -35,16 +36,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def run(spark: SparkSession, arguments: Arguments) -> None:
-    """Bill one window of ingestion hours."""
+    """Bill one window of ingestion hours, and print what that did as a line of JSON."""
     require_settled(arguments.end, datetime.now(UTC))
-    log, ledger = _log(spark, arguments), _ledger(spark, arguments)
-    billing.run_billing(log, arguments.start, arguments.end, ledger)
+    window = HourRange.from_times(arguments.start, arguments.end)
+    done = billing.run_and_report(_log(spark, arguments), window, _ledger(spark, arguments))
+    print(json.dumps(done._asdict()))
 
 
 def stream(spark: SparkSession, arguments: Arguments) -> None:
     """Bill the files that have landed since the last start."""
     log, ledger = _log(spark, arguments), _ledger(spark, arguments)
-    stream_billing(log, ledger, arguments.checkpoint, HourRange(arguments.first_hour))
+    window = HourRange(arguments.first_hour)
+    stream_billing(log, ledger, arguments.checkpoint, window, max_bytes=arguments.batch_bytes)
+
+
+def export(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring the plain Parquet copies of the hourly and cumulative tables up to date."""
+    export_totals(_ledger(spark, arguments), arguments.hourly_to, arguments.cumulative_to)
 
 
 def rebuild(spark: SparkSession, arguments: Arguments) -> None:
@@ -62,10 +70,8 @@ def correct(spark: SparkSession, arguments: Arguments) -> None:
 def close(spark: SparkSession, arguments: Arguments) -> None:
     """Issue the bills of the months that no late reading can change any more."""
     assigned = spark.read.schema(schemas.METER_ASSIGNMENTS).parquet(arguments.assignments)
-    issued = closing.issued_table(spark, f"{arguments.tables}/issued_bills")
-    readings = closing.unissued_readings(_ledger(spark, arguments).readings, issued)
-    current = bills.monthly_bills(readings, now=hours.hour_number(F.lit(arguments.now)))
-    closing.close_months(materialize(current), assigned, issued)
+    issued = closing.issued_table(spark, _table_path(arguments, "issued_bills"))
+    closing.close_ledger(_ledger(spark, arguments), assigned, issued, arguments.now)
 
 
 def compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -104,7 +110,17 @@ def _log(spark: SparkSession, arguments: Arguments) -> UsageLog:
 
 
 def _ledger(spark: SparkSession, arguments: Arguments) -> Ledger:
-    return Ledger.under(spark, arguments.tables, quarantine=True)
+    keeps_refused_rows = arguments.quarantine or arguments.tables
+    names = (*_TABLES, "quarantine") if keeps_refused_rows else _TABLES
+    return Ledger(spark, *(_table_path(arguments, name) for name in names))
+
+
+def _table_path(arguments: Arguments, name: str) -> str:
+    if own_path := getattr(arguments, name):
+        return own_path
+    if arguments.tables is None:
+        raise ValueError(f"give --tables or --{name.replace('_', '-')}")
+    return f"{arguments.tables}/{name}"
 
 
 def _summary(function: Callable) -> str:
@@ -128,7 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     def add(command: Command, reads_log: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
-        options.add_argument("--tables", required=True, help="folder of the billing tables")
+        options.add_argument("--tables", help="folder of the tables that have no path of their own")
+        for name in (*_TABLES, "quarantine"):
+            options.add_argument(f"--{name}", metavar="PATH", help=f"by default TABLES/{name}")
         if reads_log:
             options.add_argument("--log", required=True, help="folder of the usage log")
             options.add_argument("--format", choices=_LOG_FORMATS, default="json")
@@ -141,6 +159,11 @@ def _parser() -> argparse.ArgumentParser:
     options = add(stream, reads_log=True)
     options.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     options.add_argument("--first-hour", help="leave earlier folders to batch runs", **hour)
+    options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
+
+    options = add(export)
+    options.add_argument("--hourly-to", required=True, metavar="PATH")
+    options.add_argument("--cumulative-to", required=True, metavar="PATH")
 
     options = add(rebuild, reads_log=True)
     options.add_argument("--first-hour", required=True, **hour)
@@ -150,7 +173,8 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(close)
     options.add_argument("--assignments", required=True, help="Parquet table")
-    options.add_argument("--now", required=True, help="first ingestion hour not yet billed", **hour)
+    options.add_argument("--issued-bills", metavar="PATH", help="by default TABLES/issued_bills")
+    options.add_argument("--now", help="at most, and by default, the first unbilled hour", **hour)
 
     options = add(compact)
     options.add_argument("--now", required=True, help="first ingestion hour not yet billed", **hour)

@@ -8,26 +8,31 @@ from meterledger.operators import usage
 
 
 def decisions(corrections: DataFrame) -> DataFrame:
-    """Per record id, the correction that counts: its ``new_gallons``, or null if ``withdrawn``."""
+    """Per record id, the correction that counts. The result is itself a table of corrections."""
     latest = corrections.where(_is_usable()).groupBy("record_id").agg(_latest())
-    new_gallons = F.col("latest.new_gallons")
-    return latest.select("record_id", new_gallons, new_gallons.isNull().alias("withdrawn"))
-
+    amount = F.col("latest.new_gallons")
+    return latest.select(
+        "record_id",
+        "latest.issued_at",
+        "latest.correction_id",
+        amount.alias("usage_gallons"),
+        F.when(amount.isNull(), "withdraw").otherwise("replace").alias("action_type"),
+    )
 
-def affected(readings: DataFrame, decided: DataFrame) -> DataFrame:
-    """The decisions that would change a reading, each with that reading's hour."""
-    matched = readings.join(decided, "record_id")
-    differs = F.col("withdrawn") | (F.col("new_gallons") != F.col("usage_gallons"))
-    return matched.where(differs).select("record_id", "recording_hour", "new_gallons", "withdrawn")
 
+def judged(readings: DataFrame, decided: DataFrame, how: str = "left") -> DataFrame:
+    """The readings at their decided amounts, each with its ``decision`` and what that does.
 
-def corrected(readings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The readings after the changes that :func:`affected` found."""
-    return (
-        readings.join(changes, ["record_id", "recording_hour"], "left")
-        .where(~F.col("withdrawn").eqNullSafe(True))
-        .withColumn("usage_gallons", F.coalesce("new_gallons", "usage_gallons"))
-        .select(*readings.columns)
+    A reading is ``withdrawn``, ``amended`` or neither. An inner join leaves out those without one.
+    """
+    decision = F.struct(*decided.drop("record_id").columns).alias("decision")
+    amount = F.coalesce("decision.usage_gallons", "usage_gallons")
+    return readings.join(decided.select("record_id", decision), "record_id", how).withColumns(
+        {
+            "withdrawn": F.col("decision.action_type").eqNullSafe("withdraw"),
+            "amended": amount != F.col("usage_gallons"),
+            "usage_gallons": amount,
+        }
     )
 
 

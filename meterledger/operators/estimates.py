@@ -30,15 +30,21 @@ def estimate(log: DataFrame, assigned: DataFrame) -> DataFrame:
     its other days, or failing that at the fleet's typical rate, as ``basis`` says. Readings that
     missed the time limits count as sent, in the month in which they arrived, since their own time
     is either wrong or in a month that may be closed.
+
+    A meter that ``never_reported`` for a customer may not even be installed. Its silent days are
+    listed under that basis, so that someone goes and looks, but nothing is charged for them.
     """
     months = materialize(_meter_months(_with_gaps_marked(_meter_days(log, assigned))))
     own = F.col("own_rate")
     # A geometric mean, so that a few factories do not set the rate for households.
     typical = months.select(*_SUPPLY, own).distinct().agg(F.expm1(F.avg(F.log1p(own)))).scalar()
     missing = F.col("silent_days") * F.col("daily_gallons") + F.col("lost_gallons")
+    reported = F.col("has_reported")
+    basis = F.when(~reported, "never_reported").when(own.isNull(), "fleet").otherwise("own_history")
+    rate = F.coalesce(own, F.when(reported, typical), F.lit(0.0))
     return (
-        months.withColumn("basis", F.when(own.isNotNull(), "own_history").otherwise("fleet"))
-        .withColumn("daily_gallons", gallons.rounded(F.coalesce(own, typical, F.lit(0.0))))
+        months.withColumn("basis", basis)
+        .withColumn("daily_gallons", gallons.rounded(rate))
         .select(
             *_SUPPLY,
             "usage_month",
@@ -60,11 +66,12 @@ def with_missing_usage(estimated: DataFrame) -> DataFrame:
 
 def estimated_bills(estimated: DataFrame) -> DataFrame:
     """The bills to which :func:`estimate` adds: what was measured, what estimated, and the sum."""
+    is_estimated = _misses_usage() & (F.col("basis") != "never_reported")
     return (
         estimated.groupBy(*MONTH_KEY)
         .agg(
             gallons.total("measured_gallons").alias("measured_gallons"),
-            F.count_if(_misses_usage()).alias("estimated_meters"),
+            F.count_if(is_estimated).alias("estimated_meters"),
             gallons.total("estimated_gallons").alias("estimated_gallons"),
         )
         .where(F.col("estimated_meters") > 0)
@@ -148,9 +155,12 @@ def _meter_months(days: DataFrame) -> DataFrame:
         gallons.total("lost_gallons").alias("lost_gallons"),
         F.count_if("silent").alias("silent_days"),
         F.count_if(~F.col("silent")).alias("observed_days"),
+        F.bool_or("heard").alias("heard"),
     )
     history = Window.partitionBy(*_SUPPLY)
     used = gallons.total_over(F.col("measured_gallons") + F.col("lost_gallons"), history)
     observed = F.sum("observed_days").over(history)
-    rate = F.when(observed >= _MIN_OBSERVED_DAYS, F.greatest(used / observed, F.lit(0.0)))
-    return months.withColumn("own_rate", rate)
+    has_reported = F.bool_or("heard").over(history)
+    is_known = has_reported & (observed >= _MIN_OBSERVED_DAYS)
+    rate = F.when(is_known, F.greatest(used / observed, F.lit(0.0)))
+    return months.withColumns({"own_rate": rate, "has_reported": has_reported})

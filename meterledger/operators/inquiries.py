@@ -8,6 +8,13 @@ from meterledger.operators import usage
 from meterledger.operators.usage import HOUR_KEY, MONTH_KEY
 
 
+def asked_about(inquiries: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The hourly usage of only those customers and months that some inquiry concerns."""
+    month = hours.month_of(hours.hour_key_at("about_time")).alias("usage_month")
+    asked = inquiries.select("customer_id", month).distinct()
+    return usage.with_month(hourly).join(asked, list(MONTH_KEY), "left_semi").select(hourly.columns)
+
+
 def day_in_question(inquiries: DataFrame, totals: DataFrame) -> DataFrame:
     """For each inquiry, the customer's hourly usage and running totals on the day asked about."""
     asked = inquiries.withColumn("day", hours.day_of(hours.hour_key_at("about_time")))
@@ -21,7 +28,7 @@ def day_in_question(inquiries: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def month_to_date(inquiries: DataFrame, readings: DataFrame) -> DataFrame:
+def month_to_date(inquiries: DataFrame, hourly: DataFrame) -> DataFrame:
     """For each inquiry, the month's total through the hour asked about and its last hour of usage.
 
     The hours asked about join the hourly sums as rows without usage and pick up the running total
@@ -30,10 +37,10 @@ def month_to_date(inquiries: DataFrame, readings: DataFrame) -> DataFrame:
     asked = inquiries.withColumn("recording_hour", hours.hour_key_at("about_time"))
     markers = asked.select(*HOUR_KEY, F.lit(True).alias("asked")).dropna()
     timeline = (
-        readings.select(*HOUR_KEY, "usage_gallons")
+        asked_about(inquiries, hourly)
         .unionByName(markers, allowMissingColumns=True)
         .groupBy(*HOUR_KEY)
-        .agg(gallons.total("usage_gallons").alias("used"), F.bool_or("asked").alias("asked"))
+        .agg(F.max("total_usage_gallons").alias("used"), F.bool_or("asked").alias("asked"))
     )
     so_far = Window.partitionBy(*MONTH_KEY).orderBy("recording_hour")
     last_used = F.max(F.when(F.isnotnull("used"), F.col("recording_hour"))).over(so_far)

@@ -67,6 +67,47 @@ def last_totals(cumulative: DataFrame) -> DataFrame:
     return months.agg(last.alias("bill_gallons"), F.count("*").alias("n_rows"))
 
 
+def first_changes(changed: DataFrame) -> DataFrame:
+    """Per customer and month, the ``first_change`` among these recording hours."""
+    first = hours.hour_key(F.min(hours.hour_number("recording_hour")))
+    return with_month(changed).groupBy(*MONTH_KEY).agg(first.alias("first_change"))
+
+
+def since_change(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The hourly rows whose running total one of the :func:`first_changes` affects."""
+    matched = with_month(rows).join(changes, list(MONTH_KEY))
+    return matched.where("recording_hour >= first_change").select(*rows.columns)
+
+
+def unaffected(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that :func:`since_change` leaves out."""
+    matched = with_month(rows).join(changes, list(MONTH_KEY), "left")
+    return matched.where("(recording_hour >= first_change) IS NOT TRUE").select(*rows.columns)
+
+
+def differing_hours(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys of the rows that only one of two versions of hourly usage has."""
+    versions = old.union(new).groupBy(*HOUR_KEY, "total_usage_gallons").count()
+    return versions.where("count = 1").select(*HOUR_KEY)
+
+
+def wound_back(bills: DataFrame, outdated: DataFrame) -> DataFrame:
+    """``bill_gallons`` as they stood before each customer's ``outdated`` last running totals."""
+    earlier = with_month(outdated).select(
+        *MONTH_KEY, "previous_gallons", hours.hour_number("recording_hour").alias("number")
+    )
+    months = bills.unionByName(earlier, allowMissingColumns=True).groupBy(*MONTH_KEY)
+    opening = F.coalesce(F.min_by("previous_gallons", "number"), F.max("bill_gallons"))
+    return months.agg(opening.alias("bill_gallons"))
+
+
+def carried_forward(bills: DataFrame, hourly: DataFrame) -> DataFrame:
+    """``bill_gallons`` after this hourly usage is added to them."""
+    added = with_month(hourly).select(*MONTH_KEY, "total_usage_gallons")
+    months = bills.select(*MONTH_KEY, "bill_gallons").union(added).groupBy(*MONTH_KEY)
+    return months.agg(gallons.total("bill_gallons").alias("bill_gallons"))
+
+
 def totals_every_hour(hourly: DataFrame) -> DataFrame:
     """Running totals carried over silent hours, to the month's end or the newest hour of all.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from meterledger.operators import dedup, ingestion, schedule, validation
 from meterledger.plans import merge, quarantine, totals
 from meterledger.plans.ledger import Ledger, LedgerState
+from meterledger.plans.summary import RunSummary, summarize
 from meterledger.sources.table import Snapshot, Table, partitions_of
 from meterledger.sources.usage_log import UsageLog
 from meterledger.windows import ALL_HOURS, HourRange, is_one_of
@@ -31,6 +32,19 @@ def run_window(log: UsageLog, window: HourRange, ledger: Ledger) -> LedgerState:
     return state
 
 
+def run_and_report(log: UsageLog, window: HourRange, ledger: Ledger) -> RunSummary:
+    """Like :func:`run_window`, but logs and returns what the run did.
+
+    The figures cover all that the run published, also if it completed an interrupted one.
+    """
+    before = ledger.published()
+    with log.reusing(log.read(window)) as rows:
+        ingest_rows(rows, ledger)
+        report = summarize(validation.accepted(rows), before, totals.publish(ledger))
+    logger.info("billed %s: %s", window, report)
+    return report
+
+
 def ingest(log: UsageLog, window: HourRange, ledger: Ledger) -> Snapshot:
     """The first part of a run: store the window's new readings and set its refused rows aside."""
     with log.reusing(log.read(window)) as rows:
@@ -43,7 +57,9 @@ def ingest_rows(
     """Like :func:`ingest`, for any selection of the log's files."""
     if ledger.quarantine is not None:
         quarantine.set_aside(rows, ledger.quarantine)
-    return merge.insert_unseen(validation.accepted(rows), ledger.readings, rule, ledger.withdrawn)
+    stored = merge.insert_unseen(validation.accepted(rows), ledger.readings, rule, ledger.withdrawn)
+    _record_progress(rows, ledger)
+    return stored
 
 
 def bill_late_files(log: UsageLog, ledger: Ledger, window: HourRange = ALL_HOURS) -> LedgerState:
@@ -64,4 +80,10 @@ def replay_schedule(log: UsageLog, runs: DataFrame, ledger: Ledger, skipped: Tab
     skipped.overwrite(schedule.skipped(runs))
     seen = schedule.rows_seen(runs, log.read())
     merge.insert_unseen(seen, ledger.readings, schedule.stored_by_runs, ledger.withdrawn)
+    _record_progress(seen, ledger)
     return totals.publish(ledger)
+
+
+def _record_progress(rows: DataFrame, ledger: Ledger) -> None:
+    if hours := partitions_of(rows, "ingestion_hour"):
+        ledger.record_ingested(hours[-1])

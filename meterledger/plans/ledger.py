@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterledger import schemas
 from meterledger.operators import usage
-from meterledger.sources.table import Snapshot, Table, reflected
-from meterledger.windows import ALL_HOURS, HourRange
+from meterledger.sources.table import Change, Snapshot, Table, reflected
+from meterledger.windows import ALL_HOURS, FIRST_HOUR, HourRange, number_of, shift
+
+_LATEST = "latest_ingestion_hour"
 
 
 class LedgerState(NamedTuple):
@@ -26,8 +28,9 @@ class Ledger:
     Each table derives from the one before and records which version of it it reflects. Whatever
     an interrupted run left undone can therefore be read off storage by the next one.
 
-    Beside the readings lie the keys of those that were ``withdrawn``. With a ``quarantine_path``,
-    runs also keep the rows that they refuse.
+    Beside the readings lie the ``decisions`` that corrected them and the readings that were
+    ``withdrawn``; beside the running totals, each customer's ``month_totals`` so far. With a
+    ``quarantine_path``, runs also keep the rows that they refuse.
     """
 
     def __init__(
@@ -38,12 +41,14 @@ class Ledger:
         cumulative_path: str,
         quarantine_path: str | None = None,
     ) -> None:
-        hour, by_customer = "recording_hour", ("customer_id",)
+        hour, month, by_customer = "recording_hour", "usage_month", ("customer_id",)
         self.readings = Table(spark, readings_path, schemas.READINGS, hour)
         self.hourly = Table(spark, hourly_path, schemas.HOURLY_USAGE, hour, by_customer)
-        self.cumulative = Table(spark, cumulative_path, schemas.CUMULATIVE_USAGE, hour, by_customer)
-        withdrawn_path = f"{readings_path}/withdrawn"
-        self.withdrawn = Table(spark, withdrawn_path, schemas.WITHDRAWN, "usage_month")
+        self.cumulative = Table(spark, cumulative_path, schemas.RUNNING_TOTALS, hour, by_customer)
+        self.month_totals = Table(spark, f"{cumulative_path}/months", schemas.MONTH_TOTALS, month)
+        self.withdrawn = Table(spark, f"{readings_path}/withdrawn", schemas.WITHDRAWN, month)
+        self.decisions = Table(spark, f"{readings_path}/decided", schemas.DECISIONS, "action_type")
+        self._progress = Table(spark, f"{readings_path}/progress", schemas.READINGS, hour)
         self.quarantine = None
         if quarantine_path is not None:
             self.quarantine = Table(spark, quarantine_path, schemas.QUARANTINE, "ingestion_date")
@@ -68,7 +73,17 @@ class Ledger:
 
     def totals(self, recorded: HourRange = ALL_HOURS) -> DataFrame:
         """The published hourly usage and running totals of a range of hours, side by side."""
-        _, hourly, cumulative = self.published()
-        wanted = recorded.among(hourly.partitions())
-        rows = hourly.read(wanted).join(cumulative.read(wanted), list(usage.HOUR_KEY))
-        return rows.select(*usage.TOTALS)
+        cumulative = self.cumulative.snapshot()
+        return cumulative.read(recorded.among(cumulative.partitions())).select(*usage.TOTALS)
+
+    def next_hour(self) -> str | None:
+        """The ingestion hour after the latest one whose rows were taken in; None before any."""
+        mark = self._progress.snapshot().marks.get(_LATEST)
+        return None if mark is None else shift(FIRST_HOUR, mark + 1)
+
+    def record_ingested(self, hour: str) -> None:
+        """Note that the rows of this ingestion hour were taken in."""
+        number = number_of(hour)
+        self._progress.update(
+            lambda last: Change(marks={_LATEST: max(number, last.marks.get(_LATEST, number))})
+        )

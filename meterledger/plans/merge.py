@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.operators import dedup, sieve
+from meterledger.operators import dedup
 from meterledger.session import using
 from meterledger.sources.table import Change, Snapshot, Table
 from meterledger.windows import day_key, is_one_of, month_key
@@ -35,7 +35,7 @@ def insert_unseen(
         touched = own_hours + other_hours
         if not touched:
             return Change()
-        known = _keys(stored, own_hours).union(_likely_repeats(stored, accepted, other_hours))
+        known = _keys(stored, own_hours).union(_repeated(stored, accepted, other_hours))
         if barred.writes:
             known = known.union(_keys(barred, touched))
         return Change(batch.join(known, _KEY, "left_anti"), consulted=_periods(touched))
@@ -51,14 +51,14 @@ def _touched_hours(accepted: DataFrame) -> tuple[list[str], list[str]]:
     return [hour for hour, own in hours if own], [hour for hour, own in hours if not own]
 
 
-def _likely_repeats(stored: Snapshot, accepted: DataFrame, hours: list[str]) -> DataFrame:
-    """Of the keys stored in these hours, little more than those that the accepted rows repeat.
+def _repeated(stored: Snapshot, accepted: DataFrame, hours: list[str]) -> DataFrame:
+    """Of the keys stored in these hours, those that the accepted rows repeat.
 
-    An hour of input brings a few late rows for each hour of the past week. Shuffling a week of
-    stored keys to meet them would dwarf the rest of the run, so they are sifted as they are read.
+    An hour of input brings a few late rows for each hour of the past week. Joined apart from the
+    rest, their keys are often few enough for Spark to broadcast, and the week is not shuffled.
     """
-    stragglers = accepted.where(is_one_of("recording_hour", hours))
-    return sieve.sift(_keys(stored, hours), stragglers, _KEY)
+    stragglers = accepted.where(is_one_of("recording_hour", hours)).select(_KEY).distinct()
+    return _keys(stored, hours).join(stragglers, _KEY, "left_semi")
 
 
 def _keys(stored: Snapshot, hours: Collection[str]) -> DataFrame:

@@ -1,7 +1,9 @@
 """Putting data errors right. Unlike a billing run, these jobs change readings that are stored."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterledger import schemas
 from meterledger.limits import LATENESS_HOURS
 from meterledger.operators import corrections, dedup, usage, validation
 from meterledger.plans import totals
@@ -9,7 +11,7 @@ from meterledger.plans.ledger import Ledger
 from meterledger.sources.scratch import materialize
 from meterledger.sources.table import Change, Snapshot, partitions_of
 from meterledger.sources.usage_log import UsageLog
-from meterledger.windows import HourRange, month_key, shift
+from meterledger.windows import HourRange, shift
 
 _KEY = list(dedup.READING_KEY)
 
@@ -23,39 +25,69 @@ def feeding_window(first_hour: str, last_hour: str) -> HourRange:
 def rebuild_hours(log: UsageLog, first_hour: str, last_hour: str, ledger: Ledger) -> None:
     """Replace the readings of a closed range of recording hours by the log's latest copies.
 
-    An hour for which the log has nothing any more is left without rows. Withdrawn readings stay
-    withdrawn, but corrected amounts fall back to the log's until corrections are applied again.
+    An hour for which the log has nothing any more is left without rows. The decisions of earlier
+    corrections stay in force.
     """
     recorded = HourRange.closed(first_hour, last_hour)
     accepted = validation.accepted(log.read(feeding_window(first_hour, last_hour)))
-    latest = dedup.last_arrivals(accepted.where(recorded.covers("recording_hour")))
-    withdrawn = ledger.withdrawn.read().where(recorded.covers("recording_hour"))
-    rows = latest.join(withdrawn, _KEY, "left_anti")
+    rows = dedup.last_arrivals(accepted.where(recorded.covers("recording_hour")))
+    if (standing := ledger.decisions.snapshot()).writes:
+        judged = materialize(corrections.judged(rows, corrections.decisions(standing.read())))
+        _keep_withdrawn(judged.where("withdrawn"), ledger, instead_of=recorded)
+        rows = judged.where("NOT withdrawn")
     ledger.readings.update(lambda stored: Change(rows, recorded.among(stored.partitions())))
     totals.publish(ledger)
 
 
 def apply_corrections(issued: DataFrame, ledger: Ledger) -> None:
-    """Update and delete stored readings as decided, and republish the totals.
+    """Update, delete and restore readings as decided, and republish the totals.
 
-    Only hours in which a reading really changes are rewritten, so a second application writes
-    nothing. Withdrawals are remembered, or else a rerun of their window would undo them.
+    A decision that matches a reading is stored, and the latest of all stored ones counts, so
+    instalments in any order equal one application. A withdrawn reading is kept aside, where it
+    stops a rerun from billing it again and waits for a later replacement. Only hours in which a
+    reading really changes are rewritten, so a second application writes nothing.
     """
-    decided = corrections.decisions(issued)
 
     def plan(stored: Snapshot) -> Change:
-        changes = materialize(corrections.affected(stored.read(), decided))
+        standing = ledger.decisions.read()
+        decided = corrections.decisions(standing.union(issued.select(*standing.columns)))
+        matched = materialize(_matched(stored.read(), ledger.withdrawn.read(), decided))
+        _keep_decisions(matched.select("record_id", "decision.*"), ledger)
+        changes = matched.where("IF(is_stored, withdrawn OR amended, NOT withdrawn)")
         changed_hours = partitions_of(changes, "recording_hour")
         if not changed_hours:
             return Change()
-        _remember_withdrawals(changes, {month_key(hour) for hour in changed_hours}, ledger)
-        rows = corrections.corrected(stored.read(changed_hours), changes)
+        _keep_withdrawn(changes.where("withdrawn"), ledger)
+        others = stored.read(changed_hours).join(changes, _KEY, "left_anti")
+        rows = others.union(changes.where("NOT withdrawn").select(*others.columns))
         return Change(rows, replaces=changed_hours, consulted=changed_hours)
 
     ledger.readings.update(plan)
     totals.publish(ledger)
 
 
-def _remember_withdrawals(changes: DataFrame, months: set[str], ledger: Ledger) -> None:
-    keys = usage.with_month(changes.where("withdrawn").select(_KEY))
-    ledger.withdrawn.update(lambda known: Change(keys.join(known.read(months), _KEY, "left_anti")))
+def _matched(stored: DataFrame, withdrawn: DataFrame, decided: DataFrame) -> DataFrame:
+    """The readings that have a decision; one that was restored counts as ``is_stored``."""
+    restorable = withdrawn.where(F.isnotnull("customer_id")).select(*stored.columns, F.lit(False))
+    known = stored.withColumn("is_stored", F.lit(True)).union(restorable)
+    return dedup.one_per(corrections.judged(known, decided, "inner"), _KEY, ["is_stored"], F.max)
+
+
+def _keep_decisions(decided: DataFrame, ledger: Ledger) -> None:
+    ledger.decisions.update(lambda known: Change(decided.subtract(known.read())))
+
+
+def _keep_withdrawn(rows: DataFrame, ledger: Ledger, instead_of: HourRange | None = None) -> None:
+    """Set readings aside. Of earlier ones in the hours ``instead_of``, only the key stays."""
+    new = usage.with_month(rows).select(*schemas.WITHDRAWN.names)
+    months = set(partitions_of(new, "usage_month"))
+    is_void = F.lit(False) if instead_of is None else instead_of.covers("recording_hour")
+
+    def plan(known: Snapshot) -> Change:
+        rewritten = months.union(partitions_of(known.read().where(is_void), "usage_month"))
+        old = known.read(rewritten).join(new, _KEY, "left_anti")
+        keys = old.where(is_void).select(*_KEY, "usage_month")
+        whole = new.unionByName(old.where(~is_void))
+        return Change(whole.unionByName(keys, allowMissingColumns=True), replaces=rewritten)
+
+    ledger.withdrawn.update(plan)

@@ -6,15 +6,21 @@ of a run that crashed, or of one that is running beside it.
 """
 
 from collections.abc import Iterable
+from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from meterledger.operators import usage
 from meterledger.plans.ledger import Ledger, LedgerState
+from meterledger.session import cached
 from meterledger.sources.scratch import materialize
-from meterledger.sources.table import Change, Snapshot, Table, reflected, reflecting
+from meterledger.sources.table import Change, Snapshot, Table, partitions_of, reflected, reflecting
 from meterledger.windows import HourRange, month_key
 
+# The last version of the hourly table that may differ for another reason than its readings.
+_RECOMPUTED = "recomputed_version"
+
 
 def publish(ledger: Ledger) -> LedgerState:
     """Update hourly usage and then the running totals. Returns the tables as that left them."""
@@ -39,29 +45,33 @@ def refresh_hourly(ledger: Ledger, recompute: HourRange | None = None) -> Snapsh
         grown = readings.extended_since(before) - forced
         unsummed = readings.read(stale - grown).union(readings.added_since(before).read(grown))
         rows = usage.hourly_usage(unsummed, on_top_of=hourly.read(grown))
-        return Change(rows, replaces=stale, marks=reflecting(readings))
+        marks = reflecting(readings) | ({_RECOMPUTED: hourly.version + 1} if forced else {})
+        return Change(rows, replaces=stale, marks=marks)
 
     return ledger.hourly.update(plan)
 
 
 def refresh_cumulative(ledger: Ledger, recompute: HourRange | None = None) -> Snapshot:
-    """Replace each month's running totals from its first changed hour, or one in ``recompute``, on.
+    """Bring the running totals up to date with the hourly usage.
 
-    Earlier hours of such a month are summed into an opening total but not rewritten. Other months
-    are not read.
+    Only customers whose usage changed are summed again, each from their own first changed hour and
+    on top of their stored total. With ``recompute``, no stored total is trusted: all customers are
+    summed again from that hour to the end of its month.
     """
 
     def plan(cumulative: Snapshot) -> Change:
         hourly, before = ledger.hourly.snapshot(), reflected(ledger.hourly, by=cumulative)
-        changed = hourly.changed_since(before) | _hours_in(recompute, hourly, cumulative)
+        forced = _hours_in(recompute, hourly, cumulative)
+        changed = hourly.changed_since(before) | forced
         if not changed:
             return Change(marks=reflecting(hourly))
-        earlier, stale = split_months({*hourly.writes, *cumulative.writes}, changed)
-        opening = usage.month_totals(hourly.read(earlier), "total_usage_gallons")
-        rows = usage.running_totals(hourly.read(stale), opening)
-        return Change(rows, replaces=stale, marks=reflecting(hourly))
+        if forced or not cumulative.writes:
+            return _summed_anew(hourly, cumulative, changed)
+        changes = held.enter_context(cached(_first_changes(ledger, before, hourly)))
+        return _continued(ledger, hourly, cumulative, changed, changes, held)
 
-    return ledger.cumulative.update(plan)
+    with ExitStack() as held:
+        return ledger.cumulative.update(plan)
 
 
 def extend_cumulative(cumulative: Table, hourly: DataFrame, first_hour: str) -> DataFrame:
@@ -75,7 +85,9 @@ def extend_cumulative(cumulative: Table, hourly: DataFrame, first_hour: str) ->
     stored = cumulative.snapshot()
     opening = usage.last_totals(stored.read(month_so_far.among(stored.partitions())))
     rows = materialize(usage.running_totals(hourly.where(onward.covers("recording_hour")), opening))
-    cumulative.update(lambda current: Change(rows, replaces=onward.among(current.partitions())))
+    cumulative.update(
+        lambda current: Change(rows, onward.among(current.writes), _month_marks(current.writes))
+    )
     return rows
 
 
@@ -89,5 +101,63 @@ def split_months(hours: Iterable[str], changed: Iterable[str]) -> tuple[list[str
     )
 
 
+def _summed_anew(hourly: Snapshot, cumulative: Snapshot, changed: set[str]) -> Change:
+    earlier, stale = split_months({*hourly.writes, *cumulative.writes}, changed)
+    opening = usage.month_totals(hourly.read(earlier), "total_usage_gallons")
+    rows = usage.running_totals(hourly.read(stale), opening)
+    return Change(rows, replaces=stale, marks=reflecting(hourly) | _month_marks(changed))
+
+
+def _first_changes(ledger: Ledger, before: Snapshot, hourly: Snapshot) -> DataFrame:
+    """Who changed from when: by the new readings if an hour merely grew, else by comparing it."""
+    then, now = (reflected(ledger.readings, by=version) for version in (before, hourly))
+    follows_readings = before.marks.get(_RECOMPUTED) == hourly.marks.get(_RECOMPUTED)
+    grown = now.extended_since(then) if follows_readings else set()
+    others = hourly.changed_since(before) - grown
+    gained = now.added_since(then).read(grown).select(*usage.HOUR_KEY)
+    differing = usage.differing_hours(before.read(others), hourly.read(others))
+    return usage.first_changes(gained.union(differing))
+
+
+def _continued(
+    ledger: Ledger,
+    hourly: Snapshot,
+    cumulative: Snapshot,
+    changed: set[str],
+    changes: DataFrame,
+    held: ExitStack,
+) -> Change:
+    """New totals for the ``changes``; in the hours that have one, the other rows are copied."""
+    _, stale = split_months({*hourly.writes, *cumulative.writes}, changed)
+    months = sorted({month_key(hour) for hour in changed})
+    bills = reduce(DataFrame.union, (_month_totals(ledger, cumulative, month) for month in months))
+    outdated = usage.since_change(cumulative.read(stale), changes)
+    opening = held.enter_context(cached(usage.wound_back(bills, outdated)))
+    used = held.enter_context(cached(usage.since_change(hourly.read(stale), changes)))
+
+    closing = Change(usage.carried_forward(opening, used), replaces=months, consulted=())
+    marks = _month_marks(months, ledger.month_totals.update(lambda _: closing).version)
+    rewritten = changed.union(partitions_of(used, "recording_hour"))
+    revised = usage.running_totals(used, opening.join(changes, list(usage.MONTH_KEY), "left_semi"))
+    rows = usage.unaffected(cumulative.read(rewritten), changes).unionByName(revised)
+    return Change(rows, replaces=rewritten, marks=reflecting(hourly) | marks)
+
+
+def _month_totals(ledger: Ledger, cumulative: Snapshot, month: str) -> DataFrame:
+    """Each customer's last running total, from the month's own rows only if none was kept yet."""
+    if version := cumulative.marks.get(month):
+        return ledger.month_totals.snapshot(version).read([month])
+    rows = cumulative.read(hour for hour in cumulative.writes if month_key(hour) == month)
+    return usage.last_totals(rows).drop("n_rows")
+
+
+def _month_marks(hours: Iterable[str], version: int = 0) -> dict[str, int]:
+    """Running totals name, per month, the version of the month totals that agrees with them.
+
+    Those are written first, so what a crashed or overtaken run left of them is never read.
+    """
+    return {month_key(hour): version for hour in hours}
+
+
 def _hours_in(wanted: HourRange | None, source: Snapshot, derived: Snapshot) -> set[str]:
     return set() if wanted is None else set(wanted.among([*source.writes, *derived.writes]))

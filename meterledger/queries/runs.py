@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from meterledger import schemas
 from meterledger.operators import ingestion
 from meterledger.operators.usage import HOUR_KEY
-from meterledger.plans import audit, billing, maintenance, repair, totals
+from meterledger.plans import audit, billing, export, maintenance, repair, totals
 from meterledger.plans.ledger import Ledger, LedgerState
 from meterledger.queries.rehearsal import LAST_OF_MONTH, MID_MONTH, NEW_MONTH, scratch_ledger
+from meterledger.session import one_row
 from meterledger.sources import archive
+from meterledger.sources.files import quick_listing
 from meterledger.sources.scratch import materialize, scratch_folder, temporary_folder
 from meterledger.sources.table import Table, partitions_of
 from meterledger.sources.usage_log import JsonLog, ParquetLog
@@ -71,9 +73,10 @@ def billing_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = []
     for window in (HourRange(end=NEW_MONTH), HourRange(LAST_OF_MONTH)):
         state = billing.run_window(log, window, ledger)
+        measures.append(_measured(ledger, "usage_month"))
         repeated = billing.run_window(log, HourRange(end=NEW_MONTH), ledger)
+        measures.append(_measured(ledger, "usage_month"))
         audit.require_same_rows(state, repeated)
-        measures += _measured([state, repeated], "usage_month")
     rows = _numbered(measures).drop("hourly_gallons")
     return rows.withColumnRenamed("published_gallons", "billed_gallons")
 
@@ -115,8 +118,11 @@ def billing_empty_window(spark: SparkSession, data_dir: str) -> DataFrame:
         (log, HourRange(shift(latest, 1), shift(latest, 2))),
         (ParquetLog(spark, empty_folder), ALL_HOURS),
     ]
-    states = [billing.run_window(source, window, ledger) for source, window in runs]
-    rows = _numbered(_measured(states)).drop("published_gallons")
+    measures = []
+    for source, window in runs:
+        billing.run_window(source, window, ledger)
+        measures.append(_measured(ledger))
+    rows = _numbered(measures).drop("published_gallons")
     return rows.withColumnRenamed("hourly_gallons", "billed_gallons")
 
 
@@ -158,6 +164,57 @@ def billing_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.totals()
 
 
+def corrections_after_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals after a corrected month is run again with later hours, which undoes nothing."""
+    log, root = archive.log_source(spark, data_dir), scratch_folder(spark)
+    billing.run_window(log, HourRange(end=NEW_MONTH), Ledger.under(spark, root))
+    repair.apply_corrections(archive.usage_corrections(spark, data_dir), Ledger.under(spark, root))
+    ledger = Ledger.under(spark, root)
+    billing.run_window(log, ALL_HOURS, ledger)
+    return ledger.totals()
+
+
+def standing_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    first_hour: str = "2026-01-26-00",
+    last_hour: str = "2026-02-01-23",
+) -> DataFrame:
+    """The totals after withdrawals, then replacements, then a rebuild that keeps both in force."""
+    log, ledger = archive.log_source(spark, data_dir), scratch_ledger(spark)
+    billing.run_window(log, ALL_HOURS, ledger)
+    issued = archive.usage_corrections(spark, data_dir)
+    for action in ("withdraw", "replace"):
+        repair.apply_corrections(issued.where(F.col("action_type") == action), ledger)
+    repair.rebuild_hours(log, first_hour, last_hour, ledger)
+    return ledger.totals()
+
+
+def billing_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals as any Parquet reader finds them, exported after two runs and the corrections."""
+    log, ledger = archive.log_source(spark, data_dir), scratch_ledger(spark)
+    paths = scratch_folder(spark), scratch_folder(spark)
+    for window in ranges_around(NEW_MONTH):
+        billing.run_window(log, window, ledger)
+        export.export_totals(ledger, *paths)
+    repair.apply_corrections(archive.usage_corrections(spark, data_dir), ledger)
+    export.export_totals(ledger, *paths)
+    with quick_listing(spark, paths[0]):
+        hourly = spark.read.schema(schemas.HOURLY_USAGE).parquet(paths[0])
+        cumulative = spark.read.schema(schemas.CUMULATIVE_USAGE).parquet(paths[1])
+    return hourly.join(cumulative, list(HOUR_KEY), "full")
+
+
+def run_summary(
+    spark: SparkSession, data_dir: str, start: str = MID_MONTH, end: str = "2026-01-15-14"
+) -> DataFrame:
+    """What each of four runs reports: before a gap, after it, the gap itself, and its repeat."""
+    log, ledger = archive.log_source(spark, data_dir), scratch_ledger(spark)
+    before, gap, after = ranges_around(start, end)
+    reports = [billing.run_and_report(log, window, ledger) for window in (before, after, gap, gap)]
+    return _numbered([one_row(spark, report, schemas.RUN_SUMMARY) for report in reports])
+
+
 def table_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills according to each table, after a run stopped short of its running totals."""
     log, ledger = archive.log_source(spark, data_dir), scratch_ledger(spark)
@@ -219,13 +276,9 @@ def _with_new_readings(rows: DataFrame, before: LedgerState, after: LedgerState)
     return rows.join(counts, list(HOUR_KEY), "left").fillna(0, "new_readings")
 
 
-def _measured(states: list[LedgerState], *by: str) -> list[DataFrame]:
-    """The measures of each state. Tables that are still at the same versions are not read again."""
-    measures: list[DataFrame] = []
-    for previous, state in pairwise([None, *states]):
-        unchanged = state == previous
-        measures.append(measures[-1] if unchanged else materialize(audit.measure(state, *by)))
-    return measures
+def _measured(ledger: Ledger, *by: str) -> DataFrame:
+    """The measures of the tables as they are on storage right now."""
+    return materialize(audit.measure(ledger.state(), *by))
 
 
 def _numbered(per_run: list[DataFrame]) -> DataFrame:

@@ -77,20 +77,58 @@ readings AS (
 {SELECT_TOTALS}"""
 
 _REBUILT = "recording_hour BETWEEN '2026-01-26-00' AND '2026-02-01-23'"
-BILLING_REBUILD_HOURS = f"""{ACCEPTED_ROWS},
-readings AS (
+_AFTER_REBUILD = f"""
   SELECT * FROM ({first_copies()}) WHERE NOT {_REBUILT}
   UNION ALL
-  SELECT * FROM ({first_copies(_REBUILT, order=f"({ARRIVAL_ORDER}) DESC")})),
-{SELECT_TOTALS}"""
+  SELECT * FROM ({first_copies(_REBUILT, order=f"({ARRIVAL_ORDER}) DESC")})"""
+BILLING_REBUILD_HOURS = f"{ACCEPTED_ROWS}, readings AS ({_AFTER_REBUILD}), {SELECT_TOTALS}"
+
 
-BILLING_APPLY_CORRECTIONS = f"""{ACCEPTED_ROWS}, {CORRECTIONS},
+def _corrected_totals(stored: str, reached: str = "true") -> str:
+    """The totals after the corrections that count are applied to the rows that they reached."""
+    return f"""{CORRECTIONS},
 readings AS (
   SELECT customer_id, usage_month, recording_hour, coalesce(new_amount, amount) AS amount
-  FROM ({first_copies()}) LEFT JOIN (SELECT * FROM corrections WHERE counts) USING (record_id)
+  FROM ({stored}) AS reading
+  LEFT JOIN corrections ON reading.record_id = corrections.record_id AND counts AND {reached}
   WHERE action_type IS DISTINCT FROM 'withdraw'),
 {SELECT_TOTALS}"""
 
+
+BILLING_APPLY_CORRECTIONS = f"{ACCEPTED_ROWS}, {_corrected_totals(first_copies())}"
+
+CORRECTIONS_AFTER_RERUN = f"""{ACCEPTED_ROWS}, {after_runs(_OLD_MONTH, "true", name="billed")},
+{_corrected_totals("FROM billed", reached="run_no = 1")}"""
+
+STANDING_CORRECTIONS = f"{ACCEPTED_ROWS}, {_corrected_totals(_AFTER_REBUILD)}"
+
+BILLING_EXPORT = f"""{ACCEPTED_ROWS}, {after_runs(_OLD_MONTH, _NEWEST, name="billed")},
+{_corrected_totals("FROM billed")}"""
+
+_GAP = f"ingestion_hour BETWEEN '{MID_MONTH}' AND '2026-01-15-13'"
+_AROUND_GAP = (_OLDEST, "ingestion_hour >= '2026-01-15-14'", _GAP, _GAP)
+_SPANS = " UNION ALL ".join(
+    f"SELECT {number} AS run_no, min(recording_hour) AS min_hour, max(recording_hour) AS max_hour"
+    f" FROM accepted WHERE {window}"
+    for number, window in enumerate(_AROUND_GAP, start=1)
+)
+RUN_SUMMARY = f"""{ACCEPTED_ROWS}, {after_runs(*_AROUND_GAP)},
+spans AS ({_SPANS}),
+pairs AS (
+  SELECT spans.run_no, customer_id, usage_month, recording_hour,
+         count(*) FILTER (readings.run_no = spans.run_no) AS gained,
+         bool_or(readings.run_no < spans.run_no) AS existed
+  FROM spans JOIN readings ON readings.run_no <= spans.run_no GROUP BY ALL),
+effects AS (
+  SELECT *, sum(gained) OVER (PARTITION BY run_no, customer_id, usage_month
+                              ORDER BY recording_hour) AS gained_so_far
+  FROM pairs)
+SELECT run_no, min_hour, max_hour, CAST(coalesce(sum(gained), 0) AS BIGINT) AS new_readings,
+       count(*) FILTER (NOT existed) AS rows_created,
+       count(*) FILTER (existed AND gained > 0) AS hourly_updated,
+       count(*) FILTER (existed AND gained_so_far > 0) AS cumulative_updated
+FROM spans LEFT JOIN effects USING (run_no) GROUP BY ALL"""
+
 TABLE_CONSISTENCY_CHECK = f"""{ACCEPTED_ROWS}, {after_runs(_OLD_MONTH, _NEWEST)},
 sums AS (
   SELECT customer_id, usage_month, sum(amount) AS stored,

@@ -12,7 +12,7 @@ from meterledger.queries.rehearsal import (
     archived_readings,
     scratch_ledger,
 )
-from meterledger.schemas import RECORD_FIELDS
+from meterledger.schemas import CUMULATIVE_USAGE, RECORD_FIELDS
 from meterledger.sources import archive
 from meterledger.sources.json_lines import parse_lines
 from meterledger.sources.scratch import materialize
@@ -90,7 +90,7 @@ def hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative table: each customer's running total within the month, hour by hour."""
     rows = usage.running_totals(archived_hourly(spark, data_dir))
-    return scratch_ledger(spark).cumulative.overwrite(rows).read()
+    return scratch_ledger(spark).cumulative.overwrite(rows).read().select(*CUMULATIVE_USAGE.names)
 
 
 def cumulative_incremental(
@@ -129,7 +129,8 @@ def replace_hour_suffix(
     hourly = ledger.hourly.overwrite(archived_hourly(spark, data_dir))
     known = dedup.readings(archive.log_source(spark, data_dir).read(HourRange(end=NEW_MONTH)))
     ledger.cumulative.overwrite(usage.running_totals(usage.hourly_usage(known)), reflecting(hourly))
-    return totals.refresh_cumulative(ledger, HourRange(first_hour)).read()
+    replaced = totals.refresh_cumulative(ledger, HourRange(first_hour))
+    return replaced.read().select(*CUMULATIVE_USAGE.names)
 
 
 def hourly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,23 @@ RUN_WINDOWS = _columns(run_id=LONG, triggered_at=TIME, window_start=TEXT, window
 READINGS = _columns(RECORD, ingestion_hour=TEXT, file_time=TIME, recording_hour=TEXT)
 HOURLY_USAGE = _columns(customer_id=TEXT, recording_hour=TEXT, total_usage_gallons=GALLONS)
 CUMULATIVE_USAGE = _columns(customer_id=TEXT, recording_hour=TEXT, cumulative_usage_gallons=GALLONS)
+# A running total is stored with its two terms, so that it can be continued from any hour.
+RUNNING_TOTALS = _columns(HOURLY_USAGE, previous_gallons=GALLONS, cumulative_usage_gallons=GALLONS)
 
 # Tables beside them.
-WITHDRAWN = _columns(record_id=TEXT, recording_hour=TEXT, usage_month=TEXT)
+MONTH_TOTALS = _columns(customer_id=TEXT, usage_month=TEXT, bill_gallons=GALLONS)
+WITHDRAWN = _columns(READINGS, usage_month=TEXT)
+DECISIONS = _columns(
+    record_id=TEXT, issued_at=TIME, correction_id=LONG, usage_gallons=GALLONS, action_type=TEXT
+)
+RUN_SUMMARY = _columns(
+    min_hour=TEXT,
+    max_hour=TEXT,
+    new_readings=LONG,
+    rows_created=LONG,
+    hourly_updated=LONG,
+    cumulative_updated=LONG,
+)
 QUARANTINE = _columns(USAGE_LOG, reason=TEXT, line=TEXT, ingestion_date=TEXT)
 SKIPPED_RUNS = _columns(RUN_WINDOWS, status=TEXT)
 ISSUED_BILLS = _columns(customer_id=TEXT, usage_month=TEXT, readings=LONG, bill_gallons=GALLONS)

@@ -1,9 +1,10 @@
 """Sessions, temporary settings and caching."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -14,9 +15,10 @@ def open_session(
     shuffle_partitions: int | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session for the command line and for tests. The library works with any other one too.
+    """A session for the command line and for tests.
 
-    Without ``master``, the choice is left to ``spark-submit``.
+    Without ``master``, the choice is left to ``spark-submit``. Any other classic session will do as
+    well. One of Spark Connect will not, as it gives no access to Hadoop's file systems.
     """
     builder = SparkSession.builder.appName(app_name).config(
         map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
@@ -41,6 +43,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def one_row(spark: SparkSession, values: Sequence[object], schema: StructType) -> DataFrame:
+    """A frame of these values, which unlike ``createDataFrame`` starts no Python worker."""
+    pairs = zip(values, schema, strict=True)
+    columns = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in pairs]
+    return spark.range(0, 1, 1, 1).select(columns)
+
+
 @contextmanager
 def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's own back.

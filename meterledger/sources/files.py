@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from meterledger.session import using
 
 _WRITER_OPTIONS = {
-    # On a mounted disk, Hadoop's ``.crc`` side files would double the number of files written.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
     # Record ids hardly ever repeat, so a dictionary of them would be built only to be dropped.
     "parquet.enable.dictionary#record_id": "false",
 }
 
+# These stores rename a folder by copying it, so two writers can both believe that they came first.
+_WITHOUT_ATOMIC_RENAME = {"gs", "oss", "s3", "s3a", "s3n", "wasb", "wasbs"}
+SINGLE_WRITER_SETTING = "spark.meterledger.singleWriter"
+
 # With few buckets, each holds many hours, and splitting a full bucket scatters all of them.
 _MIN_BUCKETS = 512
 
@@ -43,6 +44,15 @@ def quick_listing(spark: SparkSession, path: str) -> AbstractContextManager[None
     return using(spark, settings if Location(spark, path).is_mounted() else {})
 
 
+def require_safe_renames(spark: SparkSession, scheme: str) -> None:
+    """Refuse a store on which an update could be lost, unless only one job at a time writes."""
+    if scheme in _WITHOUT_ATOMIC_RENAME and spark.conf.get(SINGLE_WRITER_SETTING, None) != "true":
+        raise ValueError(
+            f"{scheme} cannot rename folders atomically; make sure that one job writes at a time"
+            f" and set {SINGLE_WRITER_SETTING} to true"
+        )
+
+
 def gathered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
     """Rows arranged so that a small partition becomes one file and a large one many."""
     buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
@@ -61,6 +71,13 @@ def append_files(
         writer.save(path)
 
 
+def replace_files(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write rows as Parquet in place of the partitions that they fall into, and of no others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with using(rows.sparkSession, _WRITE_SETTINGS):
+        writer.partitionBy(*partition_by).parquet(path)
+
+
 class Location:
     """A path, which need not exist, in Hadoop's file system API."""
 
@@ -134,6 +151,7 @@ class NewFolder(Location):
         Renaming a folder never replaces a folder that has content: the rename either fails or
         moves the newcomer inside. So of all folders that want a name exactly one gets it.
         """
+        require_safe_renames(self._spark, self._fs.getUri().getScheme())
         if not self._fs.rename(self._path, target._path):
             self.discard()
             if not target.exists():

@@ -14,6 +14,10 @@ _OBJECTS = (
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# What a JSON number can look like after it has passed through a double.
+_ROUNDED_NUMBER = r'\A(-?\d+\.\d+(E-?\d+)?|"?-?Infinity"?|0)\z'
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+
 _ISO_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
@@ -58,12 +62,18 @@ def _id(name: str) -> Column:
     """An id that was sent as a string or a number.
 
     Spark also turns booleans, objects and arrays into text. The rare id that looks like one of
-    these is parsed again to learn its JSON type.
+    these is parsed again to learn its JSON type. Spark rounds a number that is no integer, so an id
+    that looks like one is parsed again with all numbers in quotes, which keeps the digits as sent.
     """
     text = F.col("_object")[name]
     sent = F.from_json("line", f"{name} variant", _STRICT_JSON)[name]
     doubtful = text.startswith("{") | text.startswith("[") | text.isin("true", "false")
-    return F.when(~doubtful, text).when(F.schema_of_variant(sent) == "STRING", text)
+    quoted = F.regexp_replace("line", _STRING_OR_NUMBER, '"$1$2"')
+    return (
+        F.when(text.rlike(_ROUNDED_NUMBER), F.from_json(quoted, f"{name} string")[name])
+        .when(~doubtful, text)
+        .when(F.schema_of_variant(sent) == "STRING", text)
+    )
 
 
 @built_once

@@ -18,6 +18,9 @@ from meterledger.sources.files import Location, append_files, gathered, quick_li
 from meterledger.sources.json_lines import parse_lines
 from meterledger.windows import ALL_HOURS, HourRange
 
+# Spark ignores a new file that is dated this long before the newest one: here, a million years.
+_ANY_AGE = "365000000d"
+
 
 @dataclass(frozen=True)
 class UsageLog(ABC):
@@ -40,13 +43,22 @@ class UsageLog(ABC):
         with quick_listing(self.spark, self.path):
             return self._load(reader, paths).where(window.covers("ingestion_hour"))
 
-    def stream(self) -> DataFrame:
-        """The raw rows as a stream that takes each file once, whichever folder it lands in."""
-        # By default Spark ignores a new file that is dated a week before the newest one.
-        reader = self.spark.readStream.option("maxFileAge", "366d")
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """The raw rows as a stream that takes each file once, whatever its folder and its date.
+
+        A batch holds files of at most ``max_bytes`` together, the oldest first, and at least one.
+        """
+        reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
+        if max_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
         with quick_listing(self.spark, self.path):
             return self._load(reader, self.path)
 
+    def completed(self, rows: DataFrame, window: HourRange) -> DataFrame:
+        """The rows of some files of this log, together with the rest of a window's folders."""
+        outside = rows.where(~window.covers("ingestion_hour"))
+        return outside.unionByName(self.read(window), allowMissingColumns=True)
+
     def is_empty(self) -> bool:
         """Whether nothing has been delivered yet."""
         return not self._hour_folders()
@@ -95,6 +107,12 @@ class JsonLog(UsageLog):
     def reusing(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
         return cached(rows)
 
+    def completed(self, rows: DataFrame, window: HourRange) -> DataFrame:
+        # Counting files is much cheaper than parsing them again.
+        inside = rows.where(window.covers("ingestion_hour")).select("ingestion_hour", "file_name")
+        is_complete = inside.distinct().count() == len(self.read(window).inputFiles())
+        return rows if is_complete else super().completed(rows, window)
+
     def _load(
         self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]
     ) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+
 from meterledger.operators import dedup
 from meterledger.plans import totals
 from meterledger.plans.billing import ingest_rows
 from meterledger.plans.ledger import Ledger
+from meterledger.sources.table import partitions_of
 from meterledger.sources.usage_log import UsageLog
 from meterledger.streaming.runner import Batch, StreamReport, drain
-from meterledger.windows import ALL_HOURS, HourRange
+from meterledger.windows import ALL_HOURS, HourRange, shift
+
+BATCH_BYTES = 256 << 30
 
 
 def stream_billing(
@@ -18,6 +23,7 @@ def stream_billing(
     window: HourRange = ALL_HOURS,
     rule: dedup.CopyRule = dedup.first_arrivals_per_hour,
     publish: Callable[[Ledger], object] = totals.publish,
+    max_bytes: int | None = BATCH_BYTES,
 ) -> StreamReport:
     """Bill the files that have landed since the last start, then stop.
 
@@ -26,12 +32,30 @@ def stream_billing(
     shared with batch runs and loses nothing when a file lands days after its folder. It also makes
     a replayed batch harmless.
 
+    A backlog is billed in batches of about ``max_bytes`` of files, each published and checkpointed.
+    Spark may cut it within a folder, where a worse copy of a record would get in first. So a batch
+    also takes the rest of every folder up to its last that billing has not reached, and new folders
+    are billed whole and oldest first, as one batch would bill them. A ``rule`` that does not go by
+    folders needs ``max_bytes=None``.
+
     ``window`` lets the stream take over from a backfill; ``publish`` follows each batch's merge.
     """
 
+    def in_window(rows: DataFrame) -> DataFrame:
+        return rows.where(window.covers("ingestion_hour"))
+
     def bill(batch: Batch) -> None:
         with log.reusing(batch.rows) as rows:
+            if max_bytes is not None:
+                rows = in_window(_with_whole_folders(rows, log, ledger.next_hour() or window.start))
             ingest_rows(rows, ledger, rule)
         publish(ledger)
 
-    return drain(log, checkpoint, lambda rows: rows.where(window.covers("ingestion_hour")), bill)
+    return drain(log, checkpoint, in_window, bill, max_bytes=max_bytes)
+
+
+def _with_whole_folders(rows: DataFrame, log: UsageLog, first_hour: str | None) -> DataFrame:
+    new_hours = HourRange(first_hour).among(partitions_of(rows, "ingestion_hour"))
+    if not new_hours:
+        return rows
+    return log.completed(rows, HourRange(first_hour, shift(new_hours[-1], 1)))

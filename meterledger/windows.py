@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterledger.limits import CLOCK_DRIFT_MINUTES
 
 HOUR_KEY_FORMAT = "%Y-%m-%d-%H"
+FIRST_HOUR = "1970-01-01-00"
 
 
 def parse_time(text: str) -> datetime:
@@ -48,6 +49,11 @@ def shift(key: str, hours: int) -> str:
     return key_of(parse_hour(key) + timedelta(hours=hours))
 
 
+def number_of(key: str) -> int:
+    """The hours from :data:`FIRST_HOUR` to this one; :func:`shift` leads back to the key."""
+    return (parse_hour(key) - parse_hour(FIRST_HOUR)) // timedelta(hours=1)
+
+
 def is_one_of(column: str, keys: Iterable[str]) -> Column:
     """Whether a column holds one of these hour keys.
 

@@ -25,9 +25,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_archive() -> str:
-    """The smallest of the realistic archives."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def archives() -> str:
+    """The folder of the realistic archives."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_archive(archives: str) -> str:
+    """The smallest of them."""
+    return f"{archives}/sf0.001"
 
 
 @pytest.fixture(scope="session")

@@ -7,10 +7,10 @@ from random import Random
 import pytest
 
 from meterledger import HourRange, JsonLog, Ledger, ParquetLog, run_billing, schemas
-from meterledger.operators import sieve
+from meterledger.operators import usage
 from meterledger.plans import audit, billing, totals
 from meterledger.session import using
-from meterledger.sources.table import Table
+from meterledger.sources.table import Snapshot, Table
 from meterledger.windows import parse_hour
 from tests.samples import at, frame, published, row, tuples
 
@@ -79,6 +79,67 @@ def test_a_late_reading_revises_its_hour_and_only_its_months_later_totals(landin
     assert after.cumulative.changed_since(before.cumulative) == {"2026-03-30-09", "2026-03-31-09"}
 
 
+def test_only_a_late_readings_customer_is_summed_again_from_a_stored_total(
+    landing, ledger, monkeypatch
+):
+    for day in (1, 9):
+        landing.send(*(row(f"03-0{day} 08:00", customer_id=name) for name in ("home", "shop")))
+        run(landing, ledger)
+    summed, opened = [], set()
+    running_totals, folders = usage.running_totals, Snapshot.folders
+
+    def watched_totals(hourly, opening):
+        summed.append((tuples(hourly), tuples(opening)))
+        return running_totals(hourly, opening)
+
+    def watched_folders(snapshot, partitions=None):
+        found = folders(snapshot, partitions)
+        opened.update(folder.rpartition("=")[2] for folder in found)
+        return found
+
+    monkeypatch.setattr(usage, "running_totals", watched_totals)
+    monkeypatch.setattr(Snapshot, "folders", watched_folders)
+    landing.send(row("03-05 08:00", 10.0, arrives="03-10-00"))
+    run(landing, ledger, start="03-10T00:00:00")
+    hourly = [("home", "2026-03-05-08", 10.0), ("home", "2026-03-09-08", 1.0)]
+    assert summed == [(hourly, [("home", "2026-03", 1.0)])]
+    assert opened == {"2026-03", "2026-03-05-08", "2026-03-09-08"}
+    assert published(ledger)["03-09-08"] == (1.0, 12.0)
+    assert published(ledger, "shop")["03-09-08"] == (1.0, 2.0)
+
+
+def test_month_totals_of_a_run_that_crashed_are_not_added_to(landing, ledger, monkeypatch):
+    write = Table._write
+
+    def fail_on_running_totals(table, rows):
+        if table == ledger.cumulative:
+            raise OSError("staged")
+        return write(table, rows)
+
+    for hour in (6, 7):
+        landing.send(row(f"03-02 0{hour}:00"))
+        run(landing, ledger)
+    landing.send(row("03-02 08:00"))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="staged"):
+        patched.setattr(Table, "_write", fail_on_running_totals)
+        run(landing, ledger)
+    run(landing, ledger)
+    assert published(ledger)["03-02-08"] == (1.0, 3.0)
+
+
+def test_a_run_reports_what_it_did(landing, ledger):
+    landing.send(*(row(f"03-02 0{hour}:00") for hour in (5, 6, 7)))
+    landing.send(row("03-02 07:00", customer_id="shop"))
+    landing.send(row("03-02 06:30", 0.0, arrives="03-02-09"), row("03-02 09:00"), row("03-02 09:10"))
+    run(landing, ledger, end="03-02T09:00:00")
+    windows = [HourRange("2026-03-02-09"), HourRange("2026-03-02-09"), HourRange("2026-03-03-00")]
+    assert [billing.run_and_report(landing.log, window, ledger) for window in windows] == [
+        ("2026-03-02-06", "2026-03-02-09", 3, 1, 1, 2),
+        ("2026-03-02-06", "2026-03-02-09", 0, 0, 0, 0),
+        (None, None, 0, 0, 0, 0),
+    ]
+
+
 def test_a_backfill_updates_totals_that_are_published_already(landing, ledger):
     landing.send(row("03-02 06:00", 5.0), row("03-20 06:00", 2.0))
     run(landing, ledger, start="03-10T00:00:00")
@@ -132,11 +193,11 @@ def test_refused_rows_are_kept_once_however_often_their_window_runs(spark, landi
     assert published(ledger) == {"03-02-06": (1.0, 1.0)}
 
 
-@pytest.mark.parametrize("sieve_size", ["0", "22"])
-def test_the_merge_is_exact_however_coarse_its_sieve(spark, ledger, sieve_size):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_the_merge_is_exact_with_and_without_a_broadcast(spark, ledger, broadcast_limit):
     batch = [row("03-02 05:00", arrives="03-04-06") for _ in range(200)]
     batch += [row("03-04 06:00"), row("03-04 06:10")]
-    with using(spark, {sieve.SIZE_SETTING: sieve_size}):
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         for rows in (batch[::2], batch[100:], batch):
             billing.ingest_rows(frame(spark, rows), ledger)
     assert tuples(ledger.readings.read(), "record_id") == [(sent["record_id"],) for sent in batch]

@@ -1,9 +1,11 @@
 """A month of operation through the command line."""
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from meterledger import HourRange
+from meterledger import HourRange, Ledger
 from meterledger.cli import main
 from meterledger.plans import billing, closing
 from tests import awkward
@@ -21,6 +23,7 @@ def command(spark, tmp_path):
 
 def test_from_files_to_issued_bills(spark, command, landing, ledger, tmp_path, checkpoint, capsys):
     landing.send(row("03-02 06:00", 20.0, record_id="misread"), row("03-02 07:00", 3.0))
+    landing.send(row("04-07 23:00", None))
     corrections = [(1, "misread", "replace", 2.0)]
     awkward.write_tables(tmp_path, usage_corrections=corrections, meter_assignments=[("m", "away")])
     command("run", log=landing.path, start="2026-03-02T06:00:00", end="2026-03-02T07:00:00")
@@ -40,6 +43,33 @@ def test_from_files_to_issued_bills(spark, command, landing, ledger, tmp_path, c
     assert tuples(issued.read()) == [("away", "2026-03", 0, 0.0), ("home", "2026-03", 2, 5.0)]
 
 
+def test_a_month_is_not_closed_ahead_of_billing(spark, command, landing, ledger, tmp_path):
+    assignments = f"{awkward.write_tables(tmp_path)}/meter_assignments.parquet"
+    with pytest.raises(ValueError, match="no ingestion hour"):
+        command("close", assignments=assignments)
+    landing.send(row("03-02 06:00"), row("04-07 22:00"))
+    billing.ingest(landing.log, HourRange(), ledger)
+    with pytest.raises(ValueError, match="from 2026-04-07-23 on"):
+        command("close", assignments=assignments, now="2027-04-08-00")
+    command("close", assignments=assignments)
+    assert closing.issued_table(spark, f"{tmp_path}/tables/issued_bills").snapshot().writes == {}
+
+
+def test_a_run_takes_three_paths_and_prints_its_summary(spark, landing, tmp_path, capsys):
+    landing.send(row("03-02 06:00", 2.0))
+    paths = {name: f"{tmp_path}/own {name}" for name in ("readings", "hourly", "cumulative")}
+    tables = [f"--{name}={path}" for name, path in paths.items()]
+    run = ["run", f"--log={landing.path}", "--start=2026-03-02T06", "--end=2026-03-02T07"]
+    with pytest.raises(ValueError, match="--tables or --cumulative"):
+        main([*run, *tables[:2]], spark)
+    main([*run, *tables], spark)
+    main(["export", *tables, f"--hourly-to={tmp_path}/h", f"--cumulative-to={tmp_path}/c"], spark)
+
+    assert json.loads(capsys.readouterr().out)["rows_created"] == 1
+    assert published(Ledger(spark, *paths.values())) == {"03-02-06": (2.0, 2.0)}
+    assert tuples(spark.read.parquet(f"{tmp_path}/c")) == [("home", 2.0, "2026-03-02-06")]
+
+
 def test_the_check_fails_after_an_interrupted_run(command, landing, ledger):
     landing.send(row("03-02 06:00"))
     billing.ingest(landing.log, HourRange(), ledger)

@@ -27,6 +27,12 @@ FIELDS = [
     ("record_id", r'" é\"\n"', ' é"\n'),
     ("record_id", '""', ""),
     ("record_id", "17", "17"),
+    ("record_id", "1.50", "1.50"),
+    ("record_id", '"1.50"', "1.50"),
+    ("record_id", "12345678901234567890.1", "12345678901234567890.1"),
+    ("record_id", "-0", "-0"),
+    ("meter_id", "1e2", "1e2"),
+    ("meter_id", "1e999", "1e999"),
     ("meter_id", '"true"', "true"),
     ("meter_id", '"[1]"', "[1]"),
     ("meter_id", "true", None),

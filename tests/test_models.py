@@ -145,7 +145,7 @@ def test_a_silence_is_estimated_close_to_the_usage_that_was_held_back(spark):
     ]
 
 
-def test_estimates_cover_lost_readings_and_unheard_meters_but_no_short_pause(spark):
+def test_lost_readings_are_charged_and_unheard_meters_flagged_but_no_short_pause(spark):
     pausing = [row(f"03-{day:02d} 12:00", 34.0, meter_id="pausing") for day in (1, 9, 17)]
     reset_clock = row("01-01 00:00", 6.0, arrives="03-09-12", meter_id="reset", customer_id="shop")
     log = frame(spark, [*pausing, reset_clock, reset_clock, row("03-09 12:00", None)])
@@ -159,14 +159,11 @@ def test_estimates_cover_lost_readings_and_unheard_meters_but_no_short_pause(spa
     gaps = estimates.with_missing_usage(estimated)
     assert tuples(gaps, "meter_id", "customer_id", "silent_days", "basis", "estimated_gallons") == [
         ("reset", "shop", 0, "fleet", 6.0),
-        ("unheard", "former", 9, "fleet", 54.0),
-        ("unheard", "home", 8, "fleet", 48.0),
-    ]
-    assert tuples(estimates.estimated_bills(estimated), "customer_id", "bill_gallons") == [
-        ("former", 54.0),
-        ("home", 150.0),
-        ("shop", 6.0),
+        ("unheard", "former", 9, "never_reported", 0.0),
+        ("unheard", "home", 8, "never_reported", 0.0),
     ]
+    bills = estimates.estimated_bills(estimated)
+    assert tuples(bills, "customer_id", "bill_gallons") == [("shop", 6.0)]
 
 
 def test_nothing_is_estimated_for_a_rarely_used_meter_or_one_that_names_someone_else(spark):

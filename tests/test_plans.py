@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterledger.functions import salting
-from meterledger.operators import sieve, sweep
-from meterledger.queries import customers, stages
+from meterledger.operators import sweep
+from meterledger.queries import customers, monitoring, stages
 from meterledger.queries.rehearsal import archived_hourly
 from meterledger.session import using
-from meterledger.sources import scratch
+from meterledger.sources import files, scratch
 from tests.plans import plan_of
 from tests.samples import tuples
 from tests.test_queries import REPORTS
@@ -59,13 +59,12 @@ def test_a_sweep_cuts_one_key_into_slices_and_still_sums_across_them(spark):
     ]
 
 
-def test_a_full_sieve_keeps_every_wanted_row_and_few_others(spark):
-    rows, wanted = spark.range(100_000), spark.range(8 * 2**10)
-    with using(spark, {sieve.SIZE_SETTING: "10"}):
-        kept = sieve.sift(rows, wanted.union(wanted), ["id"])
-    counts = dict(kept.groupBy(F.col("id") < 8 * 2**10).count().collect())
-    assert counts[True] == 8 * 2**10
-    assert counts[False] < 0.04 * 100_000
+@pytest.mark.parametrize("query", [monitoring.unbilled_usage, monitoring.watermark_rule_gap])
+def test_a_hot_record_is_reduced_before_it_is_shuffled(spark, sample_archive, query):
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(query(spark, sample_archive))
+    [below_shuffle] = re.findall(r"Exchange hashpartitioning\(record_id.*\n(.*)", plan)
+    assert "partial_" in below_shuffle and "Broadcast" not in plan
 
 
 def test_salting_spreads_a_hot_group_and_repeats_no_row(spark):
@@ -79,8 +78,8 @@ def test_salting_spreads_a_hot_group_and_repeats_no_row(spark):
 
 def test_working_data_goes_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    files = scratch.materialize(spark.range(3)).inputFiles()
-    assert files and all(file.startswith(shared.as_uri()) for file in files)
+    written = scratch.materialize(spark.range(3)).inputFiles()
+    assert written and all(file.startswith(shared.as_uri()) for file in written)
 
 
 def test_a_temporary_folder_goes_away_and_nothing_else_does(spark):
@@ -97,6 +96,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.scratch_folder(Mock(conf={}, sparkContext=context))
 
 
+def test_a_store_without_atomic_renames_needs_a_single_writer(spark):
+    with pytest.raises(ValueError, match="atomically"):
+        files.require_safe_renames(spark, "s3a")
+    with using(spark, {files.SINGLE_WRITER_SETTING: "true"}):
+        files.require_safe_renames(spark, "s3a")
+
+
 def test_a_job_leaves_the_sessions_settings_as_they_were(spark, awkward_archive):
     before = spark.conf.getAll
     stages.merge_insert_only(spark, awkward_archive)

@@ -63,6 +63,38 @@ def test_corrections_survive_a_second_application_and_a_rerun(spark, landing, le
     assert run(landing, ledger) == corrected
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_instalments_in_any_order_equal_one_application(spark, landing, ledger, order):
+    landing.send(*(row("03-02 06:00", 20.0, record_id=name) for name in ("back", "gone", "kept")))
+    run(landing, ledger)
+    earlier, later = at("03-03 00:00"), at("03-04 00:00")
+    instalments = [
+        [(1, "back", "withdraw", None, earlier), (2, "gone", "replace", 5.0, earlier)],
+        [(3, "back", "replace", 7.0, later), (4, "gone", "withdraw", None, later)],
+    ]
+    for number in order:
+        apply_corrections(frame(spark, instalments[number], schemas.USAGE_CORRECTIONS), ledger)
+    assert published(ledger) == {"03-02-06": (27.0, 27.0)}
+
+
+def test_a_rebuild_keeps_decisions_in_force(spark, landing, ledger):
+    landing.send(
+        row("03-02 06:00", 2.0, record_id="misread"),
+        row("03-02 06:00", 5.0, record_id="moved"),
+        row("03-02 07:00", 5.0, record_id="moved"),
+    )
+    run(landing, ledger)
+    decisions = [(1, "misread", "replace", 20.0), (2, "moved", "withdraw")]
+    apply_corrections(frame(spark, decisions, schemas.USAGE_CORRECTIONS), ledger)
+    rebuild_hours(landing.log, "2026-03-02-06", "2026-03-02-07", ledger)
+    run(landing, ledger)
+    assert published(ledger) == {"03-02-06": (20.0, 20.0)}
+
+    restored = frame(spark, [(3, "moved", "replace", 4.0)], schemas.USAGE_CORRECTIONS)
+    apply_corrections(restored, ledger)
+    assert published(ledger) == {"03-02-06": (20.0, 20.0), "03-02-07": (4.0, 24.0)}
+
+
 def test_a_month_is_issued_when_the_lateness_limit_has_passed_and_never_again(spark, tmp_path):
     issued = closing.issued_table(spark, str(tmp_path / "issued"))
     register = [("a", "away"), ("b", "away"), ("c", "gone", None, at("03-01 00:00")), ("d", None)]

@@ -80,7 +80,8 @@ def test_month_to_date_never_reaches_back_into_an_earlier_month(spark):
     times = ["03-02 05:59", "03-02 06:00", "03-31 23:59", "04-01 00:00"]
     questions = [(number, "home", at(time)) for number, time in enumerate(times)] + [(9, "home")]
     asked = frame(spark, questions, schemas.BILL_INQUIRIES)
-    assert tuples(inquiries.month_to_date(asked, readings_of(spark, [row("03-02 06:30")]))) == [
+    hourly = usage.hourly_usage(readings_of(spark, [row("03-02 06:30")]))
+    assert tuples(inquiries.month_to_date(asked, hourly)) == [
         (0, None, 0.0),
         (1, "2026-03-02-06", 1.0),
         (2, "2026-03-02-06", 1.0),

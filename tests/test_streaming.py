@@ -1,6 +1,7 @@
 """Streams: nothing lost to a watermark, nothing counted twice, and no state kept for ever."""
 
 import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -18,6 +19,33 @@ def lose_last_commit(checkpoint: str) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+def send_dated(landing, date: float, *rows: dict) -> None:
+    """Deliver rows in files that claim to have been written at this Unix time."""
+    known_files = set(landing.path.rglob("*.json"))
+    landing.send(*rows)
+    for file in set(landing.path.rglob("*.json")) - known_files:
+        os.utime(file, (date, date))
+
+
+def test_no_date_of_a_file_hides_it_or_another(landing, ledger, checkpoint):
+    now, decade = time.time(), 10 * 366 * 24 * 3600
+    send_dated(landing, now + decade, row("03-02 06:00", 1.0))
+    stream_billing(landing.log, ledger, checkpoint)
+    send_dated(landing, now, row("03-02 06:10", 2.0))
+    send_dated(landing, now - decade, row("03-02 06:20", 4.0))
+    assert [stream_billing(landing.log, ledger, checkpoint).batches for _ in range(2)] == [1, 0]
+    assert published(ledger) == {"03-02-06": (7.0, 7.0)}
+
+
+def test_a_backlog_in_several_batches_bills_the_same_copies(landing, ledger, checkpoint):
+    copy = partial(row, "03-02 06:00", record_id="contested")
+    files = [copy(1.0, arrives="03-02-07"), copy(9.0), copy(5.0), row("03-02 08:00")]
+    for number, sent in enumerate(files):
+        send_dated(landing, time.time() - 100 + number, sent)
+    assert stream_billing(landing.log, ledger, checkpoint, max_bytes=1).batches == 4
+    assert published(ledger) == {"03-02-06": (5.0, 5.0), "03-02-08": (1.0, 6.0)}
+
+
 def test_billing_takes_a_file_that_lands_weeks_after_its_folder(landing, ledger, checkpoint):
     assert stream_billing(landing.log, ledger, checkpoint) == StreamReport()
     first = row("03-02 06:00")
@@ -60,19 +88,21 @@ def test_a_fast_clock_costs_the_clean_stream_no_reading(spark, landing, tmp_path
     assert tuples(table.read(), "usage_gallons") == [(1.0,), (2.0,), (3.0,), (4.0,)]
 
 
-def test_the_clean_stream_forgets_old_ids_and_reports_rows_behind_them(
+def test_the_clean_stream_forgets_old_ids_and_still_keeps_rows_behind_them(
     spark, landing, tmp_path, checkpoint
 ):
     table = readings.clean_table(spark, str(tmp_path / "clean"))
-    reports = []
-    for times in (["03-02 06:00"] * 5 + ["03-20 06:00"], ["03-20 07:00"], ["03-02 06:00"]):
-        landing.send(*map(row, times))
+    reports, old = [], [row("03-02 06:00") for _ in range(6)]
+    for rows in ([*old[:5], row("03-20 06:00")], [row("03-20 07:00")], old[4:]):
+        landing.send(*rows)
         reports.append(readings.stream_clean_readings(landing.log, table, checkpoint))
     assert [(report.evicted_rows, report.dropped_rows) for report in reports] == [
         (0, 0),
         (5, 0),
-        (0, 1),
+        (0, 2),
     ]
+    kept = tuples(table.read(), "record_id")
+    assert len(kept) == len(set(kept)) == 8
 
 
 def test_an_hour_closes_by_the_folders_seen_and_not_by_clocks(spark, landing, tmp_path, checkpoint):
@@ -91,6 +121,13 @@ def test_an_hour_closes_by_the_folders_seen_and_not_by_clocks(spark, landing, tm
     readings.stream_closed_hours(landing.log, table, checkpoint)
     assert tuples(table.read(), "recording_hour", "readings") == [("2026-03-02-06", 2)]
 
+    landing.send(row("03-02 06:10", 7.0), row("03-02 07:00", 8.0))
+    readings.stream_closed_hours(landing.log, table, checkpoint)
+    assert tuples(readings.missed_rows_table(table).read(), "usage_gallons") == [(7.0,)]
+    landing.send(row("03-09 08:00", None))
+    readings.stream_closed_hours(landing.log, table, checkpoint)
+    assert tuples(table.read(), "total_usage_gallons") == [(2.0,), (8.0,)]
+
 
 def test_alerts_and_balances_count_once_across_a_replay(spark, landing, tmp_path, checkpoint):
     tables = balances.BalanceTables(spark, str(tmp_path / "balances"))
