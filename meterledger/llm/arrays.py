@@ -66,12 +66,12 @@ def spelled_words(texts: pa.Array, categories: str) -> tuple[np.ndarray, np.ndar
     table[codes] = 1
     for code in np.flatnonzero(table).tolist():
         table[code] = code if unicodedata.category(chr(code))[0] in categories else 0
-    codes = table[codes]
+    codes = table.take(codes)
     keep = codes != 0
     keep[1:] |= codes[:-1] != 0
     keep[offsets[:-1]] = True
     kept = np.flatnonzero(keep)
-    return codes[kept], np.searchsorted(kept, offsets)
+    return codes.take(kept), np.searchsorted(kept, offsets)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -98,8 +98,8 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The same columns, without the documents that :func:`find_contamination` reports."""
-    found = find_contamination(documents, benchmark).select(F.col("doc_id").alias("found"))
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["found"]), "left_anti")
+    found = materialize(find_contamination(documents, benchmark).select("doc_id"))
+    return documents.join(found, documents["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 
 def with_template(rows: DataFrame) -> DataFrame:
@@ -115,11 +115,11 @@ def with_template(rows: DataFrame) -> DataFrame:
 
 
 def _placeholder(written: Column, word: Column) -> Column:
-    has_initial = F.ascii(written) != F.ascii(word)
-    is_name = has_initial & written.rlike(f"^{_CAPITALISED}") & ~word.isin(SENTENCE_OPENERS)
+    # Most words are plain, and these tests are ordered so that they learn it cheaply.
+    is_name = (written != word) & written.rlike(f"^{_CAPITALISED}") & ~word.isin(SENTENCE_OPENERS)
     return (
-        F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
-        .when(word.isin(UNITS), UNIT)
+        F.when(word.isin(UNITS + NUMBER_WORDS), F.when(word.isin(UNITS), UNIT).otherwise(NUMBER))
+        .when((word < "a") & word.rlike("^[0-9]"), NUMBER)
         .when(is_name, NAME)
         .otherwise(word)
     )

@@ -102,12 +102,15 @@ def bundle(column: pa.Array, targets: np.ndarray) -> np.ndarray:
     commonest words nor a phrase that is repeated over and over drown the rest.
     """
     codes, offsets = arrays.spelled_words(column, "LM")
-    letters, text, counts = _count_trigrams(codes, offsets)
-    starts, holders = arrays.runs(*letters)
+    is_used = np.zeros(codes.max() + 1, bool)
+    is_used[codes] = True
+    alphabet, symbols = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.uint32).take(codes) - 1
+    trigrams, text, counts = _count_trigrams(symbols, offsets, len(alphabet))
+    starts, holders = arrays.runs(trigrams)
     height, width = targets.max() + 1, len(starts)
     cells = arrays.owners(holders) * height + targets[text]
     weights = np.bincount(cells, np.frexp(counts)[1], height * width).reshape(width, height)
-    alphabet, letter = np.unique(letters[:, starts], return_inverse=True)
+    letter = np.unravel_index(trigrams[starts].astype(np.int64), [len(alphabet)] * _GRAM)[::-1]
     rotated = [np.roll(letter_bits(alphabet), place, axis=1) for place in range(_GRAM)]
     set_bits = np.zeros((height, DIMENSIONS), np.float32)
     for first in range(0, width, _GRAMS_PER_PRODUCT):
@@ -126,25 +129,20 @@ def letter_bits(codes: np.ndarray) -> np.ndarray:
     return arrays.mix(counters.astype(np.uint64) * arrays.GOLDEN)
 
 
-def _count_trigrams(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each pair of a trigram and a text that has it: the letters, the text and the count."""
-    is_used = np.bincount(codes) > 0
-    alphabet, symbols = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[codes]
-    symbol_bits, text_bits = len(alphabet).bit_length(), len(offsets).bit_length()
-    first, second, third = symbols[:-2], symbols[1:-1], symbols[2:]
-    text = arrays.owners(np.diff(offsets))
-    keys = ((first << symbol_bits | second) << symbol_bits | third) << text_bits | text[:-2]
-    keys = np.sort(keys[text[:-2] == text[2:]])
+def _count_trigrams(symbols: np.ndarray, offsets: np.ndarray, base: int) -> tuple[np.ndarray, ...]:
+    """Each trigram, as a number in that base, with each text that has it and its count there."""
+    text_bits = len(offsets).bit_length()
+    kind = np.promote_types(np.min_scalar_type(base**_GRAM << text_bits), np.uint32)
+    text = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint32), np.diff(offsets))
+    keys = (symbols[:-2].astype(kind) * base + symbols[1:-1]) * base + symbols[2:]
+    keys = np.sort((keys << text_bits | text[:-2])[text[:-2] == text[2:]])
     starts, counts = arrays.runs(keys)
-    keys = keys[starts]
-    shifts = text_bits + symbol_bits * np.arange(_GRAM)[:, None]
-    letters = alphabet[keys >> shifts & (1 << symbol_bits) - 1]
-    return letters, keys & (1 << text_bits) - 1, counts
+    return keys[starts] >> text_bits, keys[starts] & ((1 << text_bits) - 1), counts
 
 
 def _sums_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
-    for chunk in arrays.chunks(batches, _CHUNK_BYTES):
+    for chunk in arrays.chunks(batches, 2 * _CHUNK_BYTES):
         labels = chunk["lang"].dictionary_encode()
         vectors = bundle(chunk["text"], labels.indices.to_numpy()).astype(np.int64)
         for language, vector in zip(labels.dictionary.to_pylist(), vectors):
