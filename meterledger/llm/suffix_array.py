@@ -1,18 +1,27 @@
 """Suffix arrays of one block of bytes, and the merging of sorted runs that come from many."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from meterledger.llm.arrays import octets, runs
 
 # Two ranks and a position then fit one integer, and sorting integers is what numpy does best.
-_POSITION_BITS = 21
-MAX_BYTES = (1 << _POSITION_BITS) - 1
+POSITION_BITS = 21
+MAX_BYTES = (1 << POSITION_BITS) - 1
 
 _LANE = 32
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of at most :data:`MAX_BYTES` bytes, in ascending order.
+class SuffixArray(NamedTuple):
+    """The starts of all suffixes in ascending ``order``, and the ``rank`` of each start in it."""
+
+    order: np.ndarray
+    rank: np.ndarray
+
+
+def suffix_array(data: np.ndarray) -> SuffixArray:
+    """Sort the suffixes of at most :data:`MAX_BYTES` bytes.
 
     This is the prefix doubling of Larsson and Sadakane. Suffixes are first sorted by as many bytes
     as fit an integer. Each pass then sorts only the groups that are still tied, by the rank of the
@@ -21,48 +30,47 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     size = len(data)
     if size > MAX_BYTES:
         raise ValueError(f"a suffix array holds at most {MAX_BYTES} bytes")
-    keys, depth = _leading_symbols(data, 2 * _POSITION_BITS)
-    order, rank = np.empty(size, np.int32), np.zeros(size + 1, np.int32)
-    slots = suffixes = np.arange(size)
+    keys, depth = _leading_symbols(data, 2 * POSITION_BITS)
+    rank = np.full(size + 1, -1, np.int32)
+    slots, suffixes = np.arange(size, dtype=np.int32), np.arange(size)
     while len(slots):
-        keys <<= _POSITION_BITS
+        keys <<= POSITION_BITS
         keys |= suffixes
         keys.sort()
-        suffixes = keys & MAX_BYTES
-        keys >>= _POSITION_BITS
+        np.bitwise_and(keys, MAX_BYTES, out=suffixes)
+        keys >>= POSITION_BITS
         is_bound = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-        groups = np.maximum.accumulate(slots * is_bound[:-1]) + 1
-        order[slots], rank[suffixes] = suffixes, groups
+        rank[suffixes] = groups = np.maximum.accumulate(slots * is_bound[:-1])
         tied = np.flatnonzero(~(is_bound[:-1] & is_bound[1:]))
-        slots, suffixes = slots[tied], suffixes[tied]
-        keys = groups[tied] << _POSITION_BITS | rank[depth:][suffixes]
+        slots, suffixes, keys = slots.take(tied), suffixes.take(tied), keys[: len(tied)]
+        np.left_shift(groups.take(tied), POSITION_BITS, out=keys, dtype=np.int64)
+        keys += rank[depth:].take(suffixes)
         depth *= 2
-    return order
+    order = np.empty(size, np.int32)
+    order[rank[:size].astype(np.intp)] = np.arange(size, dtype=np.int32)
+    return SuffixArray(order, rank[:size])
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it.
+def common_prefixes(data: np.ndarray, suffixes: SuffixArray, least: int, most: int) -> np.ndarray:
+    """How many bytes, up to ``most``, the suffix at each position shares with the next smaller one.
 
     This is Kasai's walk along the text: a suffix shares at most one byte less with its predecessor
     than the suffix one byte earlier did. The text is cut into lanes that are walked side by side.
+    Fewer than ``least`` bytes count as none, so by the same rule a lane need not be walked at all
+    if the next one starts with too few.
     """
     size, ahead = len(data), octets(data)
-    predecessor = np.full(size, size, np.int32)
-    predecessor[order[1:]] = order[:-1]
-    shared = np.empty(size, np.min_scalar_type(limit))
-    known = np.zeros(-(-size // _LANE), np.int64)
-    for step in range(min(_LANE, size)):
-        here, there = np.arange(step, size, _LANE), predecessor[step::_LANE].astype(np.int64)
-        room = np.minimum(size - np.maximum(here, there), limit)
-        known = np.maximum(known[: len(here)] - 1, 0)
-        lanes = np.flatnonzero(_extend(ahead, here, there, known, room))
-        while len(lanes):
-            longer = known[lanes]
-            goes_on = _extend(ahead, here[lanes], there[lanes], longer, room[lanes])
-            known[lanes] = longer
-            lanes = lanes[goes_on]
-        shared[step::_LANE] = known
-    return shared[order]
+    shared = np.zeros(size, np.min_scalar_type(most))
+    here = np.arange(0, size, _LANE)
+    known = _extended(ahead, suffixes, here, np.zeros_like(here), most)
+    is_walked = np.append(known, 0)[1:] >= least - _LANE
+    for _ in range(_LANE):
+        here = here[is_walked]
+        known = _extended(ahead, suffixes, here, known[is_walked], most)
+        shared[here] = known * (known >= least)
+        here, known = here + 1, np.maximum(known - 1, 0)
+        is_walked = here < size
+    return shared
 
 
 def found_in_earlier_run(
@@ -96,25 +104,34 @@ def found_in_earlier_run(
 
 def _leading_symbols(data: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:
     """The first bytes of each suffix, recoded to the alphabet in use, and how many they are."""
-    alphabet = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.int16)
-    bits = max(int(alphabet[-1]).bit_length(), 1)
-    depth = key_bits // bits
-    symbols = np.concatenate([alphabet[data], np.zeros(depth, np.int16)])
-    keys = np.zeros(len(data), np.int64)
-    for offset in range(depth):
-        keys <<= bits
-        keys |= symbols[offset : offset + len(data)]
-    return keys, depth
-
-
-def _extend(
-    ahead: np.ndarray, here: np.ndarray, there: np.ndarray, known: np.ndarray, room: np.ndarray
+    is_used = np.zeros(256, bool)
+    is_used[data] = True
+    bits = max(int(is_used.sum()).bit_length(), 1)
+    half = key_bits // bits // 2
+    symbols = np.pad(np.cumsum(is_used, dtype=np.int16).take(data), (0, 2 * half))
+    halves = np.zeros(len(data) + half, np.int32)
+    for offset in range(half):
+        halves <<= bits
+        halves |= symbols[offset : offset + len(halves)]
+    keys = np.left_shift(halves[:-half], half * bits, dtype=np.int64)
+    keys |= halves[half:]
+    return keys, 2 * half
+
+
+def _extended(
+    ahead: np.ndarray, suffixes: SuffixArray, here: np.ndarray, known: np.ndarray, most: int
 ) -> np.ndarray:
-    """Lengthen ``known`` by up to eight equal bytes, and tell where more may follow."""
-    difference = ahead[here + known] ^ ahead[there + known]
-    known += np.bitwise_count(~difference & (difference - 1)) >> 3
-    np.minimum(known, room, out=known)
-    return (difference == 0) & (known < room)
+    """The ``known`` common prefixes, lengthened eight bytes at a time as far as they go."""
+    size, ranks = len(suffixes.order), suffixes.rank.take(here)
+    there = np.where(ranks > 0, suffixes.order.take(ranks - 1), size)
+    room = np.minimum(size - np.maximum(here, there), most)
+    lanes = np.flatnonzero(known < room)
+    while len(lanes):
+        length = known[lanes]
+        difference = ahead[here[lanes] + length] ^ ahead[there[lanes] + length]
+        known[lanes] = length + (np.bitwise_count(~difference & (difference - 1)) >> 3)
+        lanes = lanes[(difference == 0) & (length + 8 < room[lanes])]
+    return np.minimum(known, room)
 
 
 def _numbered(strings: np.ndarray, numbers: np.ndarray) -> np.ndarray:

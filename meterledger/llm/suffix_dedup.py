@@ -25,6 +25,8 @@ from meterledger.llm import arrays
 from meterledger.llm.shards import Frequencies, Shards
 from meterledger.llm.suffix_array import (
     MAX_BYTES,
+    POSITION_BITS,
+    SuffixArray,
     common_prefixes,
     found_in_earlier_run,
     suffix_array,
@@ -40,6 +42,9 @@ _RESULT = (
 _WINDOWS_PER_RUN = 256
 _RUNS_PER_MERGE = 1024
 
+# So many hashes stay in the processor's cache from one pass over them to the next.
+_HASHED_AT_ONCE = 1 << 14
+
 
 def remove_repeats(
     documents: DataFrame,
@@ -85,11 +90,14 @@ class _Block:
         tails = np.clip(np.maximum(offsets[:-1], offsets[1:] - width + 1), 0, ends)
         self.is_window[arrays.ranges(tails, ends - tails)] = False
 
-        gram = max(width // 3, 1)
-        least = arrays.window_minima(arrays.window_hashes(data, gram), width - gram + 1)
+        gram, least = max(width // 3, 1), np.empty(len(self.is_window), np.uint64)
+        for at in range(0, len(least), _HASHED_AT_ONCE):
+            hashes = arrays.window_hashes(data[at : at + _HASHED_AT_ONCE + width - 1], gram)
+            least[at : at + _HASHED_AT_ONCE] = arrays.window_minima(hashes, width - gram + 1)
         inner = offsets[(offsets > 0) & (offsets < len(least))]
-        starts = np.union1d(arrays.runs(least, self.is_window)[0], inner)
-        lengths, is_stretch = np.diff(starts, append=len(least)), self.is_window[starts]
+        starts = np.sort(np.append(arrays.runs(least, self.is_window)[0], inner))
+        lengths = np.diff(starts, append=len(least))
+        is_stretch = self.is_window[starts] & (lengths > 0)
         self.starts, self.lengths = starts[is_stretch], lengths[is_stretch]
         self.anchors = arrays.mix(least[self.starts])
 
@@ -120,18 +128,21 @@ def _search_shard(
 ) -> pa.Table:
     parts = []
     for block in _blocks(shard, width):
-        order = suffix_array(block.data)
-        is_repeat = _repeated_within(block, order)
+        suffixes = suffix_array(block.data)
+        is_repeat = _repeated_within(block, suffixes)
         parts.append(_settled(block, is_repeat))
-        parts.append(_sorted_runs(block, order, is_repeat, frequencies, runs_per_meeting))
+        parts.append(_sorted_runs(block, suffixes, is_repeat, frequencies, runs_per_meeting))
     return pa.concat_tables(parts) if parts else pa.table({})
 
 
-def _repeated_within(block: _Block, order: np.ndarray) -> np.ndarray:
+def _repeated_within(block: _Block, suffixes: SuffixArray) -> np.ndarray:
     """Which windows have an equal one further up in the block."""
-    continues = common_prefixes(block.data, order, block.width) == block.width
+    shared = common_prefixes(block.data, suffixes, block.width, block.width)
+    continues = np.zeros(len(shared), bool)
+    continues[suffixes.rank[shared > 0]] = True
     slots, lengths = arrays.true_runs(continues)
-    starts, group = order[arrays.ranges(slots - 1, lengths + 1)], arrays.owners(lengths + 1)
+    starts = suffixes.order[arrays.ranges(slots - 1, lengths + 1)]
+    group = arrays.owners(lengths + 1)
     starts, group = starts[block.is_window[starts]], group[block.is_window[starts]]
     bounds, sizes = arrays.runs(group)
     is_repeat = np.zeros_like(block.is_window)
@@ -151,7 +162,7 @@ def _settled(block: _Block, is_repeat: np.ndarray) -> pa.Table:
 
 def _sorted_runs(
     block: _Block,
-    order: np.ndarray,
+    suffixes: SuffixArray,
     is_repeat: np.ndarray,
     frequencies: Frequencies,
     runs_per_meeting: int,
@@ -160,31 +171,29 @@ def _sorted_runs(
     totals = frequencies(block.anchors)
     _, anchor, here = np.unique(block.anchors, return_inverse=True, return_counts=True)
     wanted = np.flatnonzero(totals > here[anchor])
-    positions = arrays.ranges(block.starts[wanted], block.lengths[wanted])
-    stretch = np.repeat(wanted, block.lengths[wanted])
-    positions, stretch = positions[~is_repeat[positions]], stretch[~is_repeat[positions]]
+    lengths, spread = block.lengths[wanted], -(-totals[wanted] // runs_per_meeting)
+    along = arrays.ranges(0, lengths)
+    positions = np.repeat(block.starts[wanted], lengths) + along
 
-    spread = (-(-totals // runs_per_meeting))[stretch].astype(np.uint64)
-    hot = np.flatnonzero(spread > 1)
+    # A run is known by where its part of the stretch starts, and by which of the meetings it joins.
+    run = (positions - along % _WINDOWS_PER_RUN) << POSITION_BITS
+    hot = np.flatnonzero(np.repeat(spread > 1, lengths))
     hashes = arrays.span_hashes(block.data, positions[hot], np.full(len(hot), block.width))
-    meeting = block.anchors[stretch]
-    meeting[hot] += hashes % spread[hot]
-
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order), dtype=order.dtype)
-    part = positions - (positions - block.starts[stretch]) % _WINDOWS_PER_RUN
-    lane = (meeting - block.anchors[stretch]).view(np.int64)
-    in_order = np.lexsort((rank[positions], part << 32 | lane))
-    positions, meeting = positions[in_order], meeting[in_order]
-    bounds, windows = arrays.runs(part[in_order], meeting)
+    meetings = np.repeat(np.minimum(spread, MAX_BYTES), lengths * (spread > 1))
+    run[hot] |= hashes.view(np.int64) % meetings
+
+    ranked = np.sort((run << POSITION_BITS | suffixes.rank[positions])[~is_repeat[positions]])
+    run, positions = ranked >> POSITION_BITS, suffixes.order[ranked & MAX_BYTES]
+    bounds, windows = arrays.runs(run)
     starts = np.minimum.reduceat(positions, bounds)
     sizes = np.maximum.reduceat(positions, bounds) - starts + block.width
     pieces = block.data[arrays.ranges(starts, sizes)]
     within = (positions - np.repeat(starts, windows)).astype(np.uint8)
+    anchors = block.anchors[np.searchsorted(block.starts, starts, "right") - 1]
     return pa.table(
         {
             **block.located(starts, windows),
-            "meeting": meeting[bounds].view(np.int64),
+            "meeting": anchors.view(np.int64) + (run[bounds] & MAX_BYTES),
             "piece": arrays.binary_column(pieces, arrays.offsets_of(sizes)),
             "order": arrays.binary_column(within, arrays.offsets_of(windows)),
         }
@@ -201,11 +210,17 @@ def _merge(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
 
 def _repeated_across(runs: pa.Table, width: int) -> pa.RecordBatch:
     data, offsets = arrays.flat_bytes(runs["piece"])
-    lengths = runs["windows"].to_numpy()
+    lengths, meetings = runs["windows"].to_numpy(), runs["meeting"].to_numpy()
     positions = np.repeat(offsets[:-1], lengths) + arrays.flat_bytes(runs["order"])[0]
-    windows = sliding_window_view(data, width)[positions]
-    found = np.sort(positions[found_in_earlier_run(windows, lengths, runs["meeting"].to_numpy())])
-    run = np.searchsorted(offsets, found, "right") - 1
+    # A run that equals an earlier one would be found window for window and add nothing.
+    piece, order = (runs[name].combine_chunks().dictionary_encode() for name in ("piece", "order"))
+    content = piece.indices.to_numpy().astype(np.int64) << 32 | order.indices.to_numpy()
+    new = np.sort(np.unique(content, return_index=True)[1])
+    searched = arrays.ranges(arrays.offsets_of(lengths)[new], lengths[new])
+    windows = sliding_window_view(data, width)[positions[searched]]
+    is_found = np.ones(len(positions), bool)
+    is_found[searched] = found_in_earlier_run(windows, lengths[new], meetings[new])
+    found, run = np.sort(positions[is_found]), arrays.owners(lengths)[is_found]
     firsts, counts = arrays.runs(found - np.arange(len(found)), run)
     run = run[firsts]
     start = runs["start"].to_numpy()[run] + found[firsts] - offsets[run]

@@ -15,16 +15,18 @@ thorough = settings(deadline=None, database=None, derandomize=True)
 repetitive = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9]), max_size=60).map(
     b"".join
 )
+tripled = st.binary(min_size=30).map(lambda data: data * 3)
 
 
 @thorough
-@given(repetitive | st.binary(max_size=300), st.integers(1, 40))
-def test_suffix_array_and_common_prefixes(data, limit):
-    order = suffix_array(np.frombuffer(data, np.uint8))
-    assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
-    suffixes = [data[start:] for start in order]
-    shared = [len(commonprefix(pair)[:limit]) for pair in zip([b"", *suffixes], suffixes)]
-    assert common_prefixes(np.frombuffer(data, np.uint8), order, limit).tolist() == shared
+@given(repetitive | tripled | st.binary(), st.integers(0, 70), st.integers(1, 90))
+def test_suffix_array_and_common_prefixes(data, least, most):
+    built = suffix_array(np.frombuffer(data, np.uint8))
+    assert built.order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
+    suffixes = [data[start:] for start in built.order]
+    shared = [len(commonprefix(pair)[:most]) for pair in zip([b"", *suffixes], suffixes)]
+    found = common_prefixes(np.frombuffer(data, np.uint8), built, least, most)[built.order]
+    assert found.tolist() == [length if length >= least else 0 for length in shared]
 
 
 @thorough
