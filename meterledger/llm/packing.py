@@ -5,19 +5,20 @@ A row of the result is a whole sequence, so a task that is run again cannot tear
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import accumulate, batched
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from meterledger.llm.arrays import chunks, flat_bytes
+from meterledger.llm.arrays import chunks
+from meterledger.llm.corpus import texts
+from meterledger.llm.tokenizing import WordEncoder, encode_texts
 
 ID_BYTES = 4
 
@@ -27,9 +28,7 @@ _SEQUENCE = pa.schema(
     {"sequence_id": pa.int64(), "token_ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
 
-_CHUNK_BYTES = 2 << 20
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+_CHUNK_BYTES = 6 << 20
 _SEQUENCES_PER_BATCH = 256
 
 
@@ -58,21 +57,28 @@ def pack_documents(
     A document is its token ids followed by ``end_id``. Only one that exceeds ``capacity`` is cut,
     into full pieces and a rest. ``token_ids`` are little-endian 32-bit integers without padding. A
     piece has ``doc_id``, ``piece`` (from 0), ``start`` in its document, ``length`` and ``offset``
-    in the sequence. Pieces reach the ``open_bins`` longest first within each ``look_ahead`` of them.
+    in the sequence. Of each ``look_ahead`` pieces, the longest reach the ``open_bins`` first.
 
-    ``word_by_word`` encodes each distinct word once, which is several times faster. It gives the
-    same ids only with a tokenizer that drops white space.
+    ``word_by_word`` encodes each distinct word once, which is several times faster. It is refused
+    for a tokenizer with which :class:`WordEncoder` would give other ids.
 
-    A null text is empty and becomes ``end_id`` alone. Every row is packed, also one with a null or a
+    A null text is empty and becomes ``end_id`` alone. Every row is packed, also one with a null or
     repeated ``doc_id``. An empty table gives no sequence.
     """
     if min(capacity, open_bins, look_ahead) < 1:
         raise ValueError("capacity, open_bins and look_ahead must be positive")
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if word_by_word and not WordEncoder.suits(tokenizer):
+        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
     # The vocabulary's size does not depend on the corpus, and executors need not see the file.
-    vocabulary = documents.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, _Encoder(vocabulary.value, word_by_word), capacity, end_id)
+        shipped = vocabulary.value
+        encode = WordEncoder(shipped).encode if word_by_word else partial(encode_texts, shipped)
+        pieces = _pieces(batches, encode, capacity, end_id)
         offered = (
             piece
             for waiting in batched(pieces, look_ahead)
@@ -82,11 +88,7 @@ def pack_documents(
         for some in batched(numbered, _SEQUENCES_PER_BATCH):
             yield pa.RecordBatch.from_pylist([_sequence(*each) for each in some], _SEQUENCE)
 
-    rows = documents.select(
-        F.spark_partition_id().alias("partition"),
-        F.col("doc_id").cast("long"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    rows = texts(documents).withColumn("partition", F.spark_partition_id())
     return rows.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
 
 
@@ -138,47 +140,16 @@ def best_fit(pieces: Iterable[Piece], capacity: int, open_bins: int) -> Iterator
         yield take(0)[0]
 
 
-class _Encoder:
-    """Turns texts into their token ids, as bytes."""
-
-    def __init__(self, tokenizer: Tokenizer, word_by_word: bool) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        self.encode = self._by_word if word_by_word else self._by_text
-
-    def _by_text(self, texts: pa.Array) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-    def _by_word(self, texts: pa.Array) -> list[bytes]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for new in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            self._learn(new)
-        spelled = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        ids, offsets = flat_bytes(spelled.take(words.indices))
-        bounds = offsets[split.offsets.to_numpy()].tolist()
-        return [ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = (ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, (ids[a:b] for a, b in zip(bounds, bounds[1:]))))
-
-
 def _pieces(
-    batches: Iterator[pa.RecordBatch], encoder: _Encoder, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch],
+    encode: Callable[[pa.Array], list[bytes]],
+    capacity: int,
+    end_id: int,
 ) -> Iterator[Piece]:
     end = end_id.to_bytes(ID_BYTES, "little")
     for chunk in chunks(batches, _CHUNK_BYTES):
         partition = chunk["partition"][0].as_py()
-        for doc_id, body in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
+        for doc_id, body in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"])):
             ids = body + end
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                 part = ids[ID_BYTES * start : ID_BYTES * (start + capacity)]

@@ -4,10 +4,11 @@ import zlib
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from meterledger.llm import packing
+from meterledger.llm import packing, tokenizing
 from meterledger.llm.corpus import tokenizer_file
 from tests.llm.samples import corpus, prose
 from tests.samples import tuples
@@ -35,6 +36,21 @@ def test_the_tightest_bin_is_chosen_and_the_fullest_closes(open_bins):
     assert loads == plain_best_fit(lengths, 100, open_bins)
 
 
+def test_word_by_word_gives_the_ids_of_whole_texts():
+    chance, tokenizer = Random(20), Tokenizer.from_file(tokenizer_file())
+    parts = [*"abZÉßÿЖёΣİ.,!?#-_'s7  \n\x85\xa0\u0301\u2000中🙂", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    encoder = tokenizing.WordEncoder(tokenizer)
+    for _ in range(3):
+        texts = pa.array("".join(chance.choices(parts, k=length)) for length in range(300))
+        assert encoder.encode(texts) == tokenizing.encode_texts(tokenizer, texts)
+
+
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_word_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        file = tokenizer_file("byte_bpe_50k.json")
+        packing.pack_documents(corpus(spark, []), file, word_by_word=True)
+
+
 @pytest.mark.parametrize(
     ("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
