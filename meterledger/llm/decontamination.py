@@ -19,10 +19,10 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
 fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
 ninety hundred thousand million billion dozen""".split()
 
-# Units of length, area, mass, volume, time and money: the words with a regular plural, and the rest.
+# Units of length, area, mass, volume, time and money: those with a regular plural, and the rest.
 _UNIT_WORDS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard
-mile acre hectare milligram gram kilogram ounce pound ton tonne milliliter liter millilitre litre cup
-pint quart gallon second minute hour day week month year cent dollar euro rupee degree""".split()
+mile acre hectare milligram gram kilogram ounce pound ton tonne milliliter liter millilitre litre
+cup pint quart gallon second minute hour day week month year cent dollar euro degree""".split()
 UNITS = [
     *_UNIT_WORDS,
     *(f"{word}s" for word in _UNIT_WORDS),

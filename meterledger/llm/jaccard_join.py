@@ -36,9 +36,9 @@ class NearCopies:
     """The result of :func:`join_similar`.
 
     ``members`` has one row per document: ``doc_id``, ``n_shingles``, ``component_id``, the least id
-    that links lead to, and ``representative_id``, the least id with the very same set. ``links`` has
-    verified pairs of representatives (``left_id``, ``right_id``, ``similarity``): enough to connect
-    each component, not all pairs within it.
+    that links lead to, and ``representative_id``, the least id with the very same set. ``links``
+    has verified pairs of representatives (``left_id``, ``right_id``, ``similarity``): enough to
+    connect each component, or all similar pairs if ``every_link`` was asked for.
     """
 
     members: DataFrame
@@ -51,11 +51,13 @@ def join_similar(
     percent: int = 75,
     shard_bytes: int = 4 << 20,
     block_size: int = 256,
+    every_link: bool = False,
 ) -> NearCopies:
     """Link documents whose sets of shingles have a Jaccard similarity of ``percent`` or more.
 
     Words are separated by ASCII white space, with A-Z in lower case. A shingle is a sequence of so
-    many ``words``, or a whole text that has fewer, and is known by a 64-bit hash.
+    many ``words``, or a whole text that has fewer, and is known by a 64-bit hash. The components
+    are the same with and without ``every_link``, whose work grows with the square of a group.
 
     A null or blank text has no shingle and is linked with nothing. A row without ``doc_id`` is left
     out, and of rows that share one the least text counts. An empty table gives empty results.
@@ -72,9 +74,10 @@ def join_similar(
     )
     sets = materialize(_distinct_sets(profiles))
     seats = materialize(_seats(sets, percent, block_size))
-    links = materialize(_join_tiles(_blocks_with_hub(seats), sets, percent))
+    tiles = _pairs_of_blocks(seats) if every_link else _blocks_with_hub(seats)
+    links = materialize(_join_tiles(tiles, sets, percent, every_link))
     roots = connected_components(links.drop("similarity"))
-    if (tiles := _unsettled_tiles(seats, roots, block_size)) is not None:
+    if not every_link and (tiles := _unsettled_tiles(seats, roots, block_size)) is not None:
         links = links.unionByName(materialize(_join_tiles(tiles, sets, percent)))
         roots = connected_components(links.drop("similarity"))
     return NearCopies(_members(profiles, sets, roots), links.distinct())
@@ -140,7 +143,7 @@ def _blocks_with_hub(seats: DataFrame) -> DataFrame:
 
 
 def _unsettled_tiles(seats: DataFrame, roots: DataFrame, block_size: int) -> DataFrame | None:
-    """For hubs of several blocks, each *party* of outsiders with each block; None if there is none."""
+    """For hubs of several blocks, each *party* of outsiders with each block, if there is one."""
     guests = _with_root(seats.where("blocks > 1"), roots, "doc_id", "component")
     parts = guests.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
     hubs = parts.groupBy("hub").agg(
@@ -157,21 +160,34 @@ def _unsettled_tiles(seats: DataFrame, roots: DataFrame, block_size: int) -> Dat
         .withColumn("block", F.explode(_below("blocks")))
     )
     everyone = guests.withColumn("party", F.explode(_below("parties")))
-    both = outsiders.withColumn("probes", F.lit(True)).unionByName(
-        everyone.withColumn("probes", F.lit(False))
+    return _tiles(outsiders, everyone)
+
+
+def _pairs_of_blocks(seats: DataFrame) -> DataFrame:
+    guests = seats.withColumns({"component": F.col("doc_id"), "party": F.col("block")})
+    probes = guests.withColumn("block", F.explode(F.sequence("party", F.col("blocks") - 1)))
+    indexed = guests.withColumn("party", F.explode(F.sequence(F.lit(0).cast("long"), "block")))
+    return _tiles(probes, indexed)
+
+
+def _tiles(probes: DataFrame, indexed: DataFrame) -> DataFrame:
+    both = probes.withColumn("probes", F.lit(True)).unionByName(
+        indexed.withColumn("probes", F.lit(False))
     )
     tile = F.xxhash64("hub", "block", "party").alias("tile")
     return both.select(tile, "doc_id", "component", "probes", (~F.col("probes")).alias("indexed"))
 
 
-def _join_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _join_tiles(
+    tiles: DataFrame, sets: DataFrame, percent: int, every_link: bool = False
+) -> DataFrame:
     filled = tiles.join(sets.drop("digest"), "doc_id")
     return (
         filled.repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(
             lambda batches: (
-                prefixes.spanning_links(rows, percent)
+                prefixes.join_tile(rows, percent, every_link)
                 for rows in whole_groups(batches, "tile", _ROWS_PER_CALL)
             ),
             prefixes.LINK,

@@ -93,7 +93,7 @@ def pack_documents(
 
 
 def piece_table(sequences: DataFrame) -> DataFrame:
-    """Where each piece lies, with the CRC-32 of the ids that its sequence holds in that place."""
+    """Where each piece lies, with the ``token_ids`` that its sequence holds there and their CRC."""
     first, size = F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES
     ids = F.col("token_ids").substr(first.cast("int"), size.cast("int"))
     return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
@@ -104,6 +104,7 @@ def piece_table(sequences: DataFrame) -> DataFrame:
         F.crc32(ids).alias("ids_crc32"),
         "sequence_id",
         "offset",
+        ids.alias("token_ids"),
     )
 
 

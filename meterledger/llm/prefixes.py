@@ -93,13 +93,13 @@ def cheapest_level(frequencies: np.ndarray, reach: int) -> int:
     return int(np.argmin(postings + candidates * len(frequencies))) + 1
 
 
-def spanning_links(rows: pa.Table, percent: int) -> pa.RecordBatch:
-    """Links, as :data:`LINK`, that connect all similar pairs of a ``probes`` and an ``indexed`` row.
+def join_tile(rows: pa.Table, percent: int, every_link: bool = False) -> pa.RecordBatch:
+    """Rows of :data:`LINK` that connect all similar pairs of a ``probes`` and an ``indexed`` row.
 
-    A pair that is connected already, by its ``component`` or by links found here, is not verified,
-    so a group of near copies costs about one verification per document.
+    Unless ``every_link`` is wanted, a pair that is connected already, by its ``component`` or by
+    links found here, is not verified, so near copies cost about one verification each.
     """
-    links = list(_Tile(rows, percent).links())
+    links = list(_Tile(rows, percent, every_link).links())
     types = {"left_id": pa.int64(), "right_id": pa.int64(), "similarity": pa.float64()}
     return pa.RecordBatch.from_struct_array(pa.array(links, pa.struct(types)))
 
@@ -111,13 +111,13 @@ def _digest(hashes: np.ndarray) -> tuple[int, int]:
 class _Tile:
     """Some documents' shared shingles, with an inverted index of their prefixes."""
 
-    def __init__(self, rows: pa.Table, percent: int) -> None:
+    def __init__(self, rows: pa.Table, percent: int, every_link: bool) -> None:
         listed = rows["doc_id"].to_numpy()
         self._ids, firsts = np.unique(listed, return_index=True)
         self._probes = np.isin(self._ids, listed[rows["probes"].to_numpy()])
         self._indexed = np.isin(self._ids, listed[rows["indexed"].to_numpy()])
         rows = rows.take(firsts)
-        self._percent = percent
+        self._percent, self._every_link = percent, every_link
         self._sizes, self._levels = rows["n_shingles"].to_numpy(), rows["level"].to_numpy()
         self._prefixes = rows["reach"].to_numpy() + self._levels - 1
         self._commonness = rows["commonness"].to_numpy()
@@ -161,10 +161,12 @@ class _Tile:
             batch, candidates = candidates[:batch_size], candidates[batch_size:]
             overlaps, sums = self._overlaps(probe, batch), self._sizes[batch] + self._sizes[probe]
             for place in np.flatnonzero(self._suffices(overlaps, sums)):
-                if (other := component[batch[place]]) != component[probe]:
+                if (other := component[batch[place]]) == component[probe]:
+                    continue
+                if not self._every_link:
                     component[component == other] = component[probe]
-                    pair = sorted(self._ids[[probe, batch[place]]].tolist())
-                    yield *pair, overlaps[place] / (sums[place] - overlaps[place])
+                pair = sorted(self._ids[[probe, batch[place]]].tolist())
+                yield *pair, overlaps[place] / (sums[place] - overlaps[place])
             candidates = candidates[component[candidates] != component[probe]]
             batch_size *= 8
 

@@ -51,7 +51,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, and a digest of those that patterns find."""
+    """Each document's secrets as ``kind:start:end``, and a digest of those that patterns find."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -87,7 +87,7 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of at most 2048 tokens."""
     documents = _documents(spark, data_dir)
     sequences = packing.pack_documents(documents, tokenizer_file(), word_by_word=True)
-    return packing.piece_table(sequences)
+    return packing.piece_table(sequences).drop("token_ids")
 
 
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Those results of :mod:`meterledger.llm.queries` that DuckDB SQL can state, in the plainest way."""
+"""Those results of :mod:`meterledger.llm.queries` that DuckDB SQL can state plainly."""
 
 _ASCII_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _STRIPPED = r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')"

@@ -53,12 +53,12 @@ def with_randomness(rows: DataFrame) -> DataFrame:
 
 
 def passing(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
-    """Of rows with ``token_hash``, ``length``, ``encoding`` and ``p_value``, those that look random.
+    """The rows with ``token_hash``, ``length``, ``encoding`` and ``p_value`` that look random.
 
     A token is dismissed as regular by the Benjamini-Hochberg rule, so of the dismissed tokens about
     ``false_discovery_rate`` at most are in truth random. The tests gain power with length, so the
-    rule is applied to each encoding and class of lengths by itself: a flood of long, plainly regular
-    tokens does not raise the bar for short ones. Copies of a token count once.
+    rule is applied to each encoding and class of lengths by itself: a flood of long, plainly
+    regular tokens does not raise the bar for short ones. Copies of a token count once.
     """
     stratum = ["encoding", "length_class"]
     binned = tested.where(F.col("encoding").isNotNull()).withColumns(

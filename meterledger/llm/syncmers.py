@@ -117,7 +117,7 @@ def fingerprint_documents(
 
 
 def anchor_table(documents: DataFrame, k: int = K, s: int = S) -> DataFrame:
-    """One row per anchor, ``doc_id``, ``position`` and ``anchor``, for joins that locate passages."""
+    """One row per anchor, ``doc_id``, ``position`` and ``anchor``, to locate passages by."""
     _require_sizes(k, s)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

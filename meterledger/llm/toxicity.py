@@ -77,7 +77,7 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` from 0 to 1, and ``worst_word``, where the worst window starts.
+    """Per row: ``doc_id``, ``score`` from 0 to 1, and ``worst_word``, the worst window's first.
 
     Only the text plays a part, and all of it, however long. One that is null or has no word scores
     0. Null and repeated ids pass through, and an empty table gives an empty result. Nothing is

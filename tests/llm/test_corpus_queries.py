@@ -1,6 +1,5 @@
 """The reports and the pipeline, on a realistic corpus and on an empty one."""
 
-import inspect
 from random import Random
 
 import pyarrow as pa
@@ -9,17 +8,12 @@ import pytest
 
 import corpus_pipeline
 from meterledger.llm import queries, queries_sql
+from meterledger.llm.__main__ import REPORTS, main
 from meterledger.sources.scratch import materialize
 from tests.compare import assert_matches_sql
 from tests.llm.samples import CLASHING, prose
 from tests.samples import tuples
 
-REPORTS = [
-    pytest.param(report, id=name)
-    for name, report in inspect.getmembers(queries, inspect.isfunction)
-    if name.endswith("_report")
-]
-
 
 @pytest.mark.parametrize("name", ["line_dedup_report", "near_copy_report"])
 def test_against_sql(spark, sample_archive, name):
@@ -27,14 +21,15 @@ def test_against_sql(spark, sample_archive, name):
     assert_matches_sql(result, getattr(queries_sql, name.upper()), sample_archive)
 
 
-def test_held_out_languages_are_identified(spark, sample_archive):
+def test_held_out_languages_are_identified(spark, sample_archive, tmp_path):
+    main(["language_report", f"--corpus={sample_archive}", f"--output={tmp_path}/found"], spark)
     truth = spark.read.parquet(f"{sample_archive}/documents.parquet")
-    found = queries.language_report(spark, sample_archive).where("held_out").join(truth, "doc_id")
+    found = spark.read.parquet(f"{tmp_path}/found").where("held_out").join(truth, "doc_id")
     pairs = tuples(found, "lang", "lang_pred")
     assert sum(lang == predicted for lang, predicted in pairs) >= 0.97 * len(pairs) > 20
 
 
-@pytest.mark.parametrize("query", [*REPORTS, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*REPORTS.values(), corpus_pipeline.run])
 def test_an_empty_corpus_gives_no_rows(spark, sample_archive, tmp_path, query):
     for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_schema(f"{sample_archive}/{name}").empty_table(), tmp_path / name)
@@ -46,7 +41,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     first, second, third, item, footer = (prose(chance, count) for count in (90, 90, 90, 20, 8))
     texts = [f"{first}\n{footer}", None, "1 2 3", f"{second}\n{footer}", f"{first} lami"]
     texts += [f"{third} {item}", texts[0]]
-    columns = {"doc_id": range(7), "text": texts, "lang": [None] + ["south"] * 6, "n_chars": [0] * 7}
+    columns = {"doc_id": range(7), "text": texts, "lang": [None] + ["la"] * 6, "n_chars": [0] * 7}
     docs = spark.createDataFrame(pa.table(columns | dict.fromkeys(CLASHING, ["x"] * 7)))
     pq.write_table(pa.table({"item_id": [0], "text": [item]}), tmp_path / "benchmark.parquet")
 

@@ -48,11 +48,11 @@ def items(spark):
     return table(spark, ITEMS, item_id=pa.int64(), text=pa.string())
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, decontamination.BROADCAST_BYTES])
-def test_copies_and_consistent_variants_are_found(spark, items, broadcast_bytes):
+@pytest.mark.parametrize("limit", [0, decontamination.BROADCAST_BYTES])
+def test_copies_and_consistent_variants_are_found(spark, items, limit):
     documents = corpus(spark, [(number, text) for number, (text, _) in enumerate(CASES)])
     with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = decontamination.find_contamination(documents, items, broadcast_bytes=broadcast_bytes)
+        found = decontamination.find_contamination(documents, items, broadcast_bytes=limit)
         assert tuples(found, "doc_id", "item_id", "reparameterised") == [
             (number, *finding) for number, (_, findings) in enumerate(CASES) for finding in findings
         ]

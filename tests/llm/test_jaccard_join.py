@@ -58,7 +58,7 @@ def test_adaptive_prefixes_lose_no_link(size, percent):
     rows = rows.append_column("component", rows["doc_id"])
     for role in ("probes", "indexed"):
         rows = rows.append_column(role, pa.repeat(True, len(rows)))
-    links = prefixes.spanning_links(rows, percent).to_pydict()
+    links = prefixes.join_tile(rows, percent).to_pydict()
     pairs = similar_pairs({key: shingles(text, size) for key, text in texts.items()}, percent)
     assert roots(texts, zip(links["left_id"], links["right_id"])) == roots(texts, pairs)
 
@@ -86,6 +86,14 @@ def test_components_equal_those_of_all_pairs(spark, sizes):
     assert links.items() <= pairs.items() and len(links) < len(pairs) / 2
 
 
+def test_every_link_between_different_sets_can_be_had(spark):
+    texts = families(Random(21), 90)
+    first = {frozenset(shingles(texts[key], 5)): key for key in sorted(texts, reverse=True)}
+    expected = similar_pairs({key: members for members, key in first.items()}, 75)
+    found = jaccard_join.join_similar(corpus(spark, texts.items()), block_size=3, every_link=True)
+    assert tuples(found.links) == [(*pair, expected[pair]) for pair in sorted(expected)]
+
+
 def test_one_row_of_each_group_stays_and_so_do_odd_rows(spark):
     kept = [(None, "same text"), (1, "same text"), (1, "same text"), (1, "z"), (2, None), (3, None)]
     result = jaccard_join.drop_near_copies(corpus(spark, [*kept, (4, "Same text")]))

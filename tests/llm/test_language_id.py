@@ -51,7 +51,7 @@ def test_unseen_texts_are_identified_by_all_of_their_words(spark, profiles):
 
 def test_texts_without_a_known_language_go(spark, profiles):
     kept = [(None, "lamita corezi"), (1, "skald fjord"), (1, "skald fjord")]
-    documents = corpus(spark, [*kept, (1, "12 + 3"), (2, None), (3, ""), (4, "καλή σας μέρα φίλοι")])
+    documents = corpus(spark, [*kept, (1, "12 + 3"), (2, None), (3, ""), (4, "καλή σας μέρα φίλε")])
     found = tuples(language_id.identify_languages(documents, profiles), "lang_pred", "score")
     assert [row for row in found if row[0] == "und"] == [("und", 0.0)] * 3
     result = language_id.drop_unidentified(documents, profiles)

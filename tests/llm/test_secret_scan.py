@@ -16,7 +16,7 @@ PATTERNS = [
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]
-FRAGMENTS = "Token|ſecret|API_KEY|passwd|=| = |:|'|\"| |\n|🙂|AKIA|X1Y2Z3W4|0123456789ab|x".split("|")
+PARTS = "Token|ſecret|API_KEY|passwd|=| = |:|'|\"| |\n|🙂|AKIA|X1Y2Z3W4|0123456789ab|x".split("|")
 REGULAR = [
     "getAccountBalanceForCustomerInRegion2031",
     "AbstractSingletonProxyFactoryBean",
@@ -31,7 +31,7 @@ REGULAR = [
 RATE = 0.05
 
 _chance = Random(2)
-TANGLED = ["".join(_chance.choices(FRAGMENTS, k=300)) for _ in range(40)]
+TANGLED = ["".join(_chance.choices(PARTS, k=300)) for _ in range(40)]
 TANGLED += ["é token=abcdef " * 5_000, "token=abcde", ""]
 KEYS = [
     "".join(_chance.choices(alphabet, k=length))
@@ -59,7 +59,7 @@ def spans(spark) -> dict[str, list[tuple[str, int, int]]]:
 
 
 def test_patterns_match_as_in_plain_python(spans):
-    assert {span[0] for text in TANGLED for span in brute_force(text)} == {"assign", "access", "hex"}
+    assert len({span[0] for text in TANGLED for span in brute_force(text)}) == len(PATTERNS)
     for text in TANGLED:
         assert [span for span in spans[text] if span[0] != "random"] == brute_force(text)
 
