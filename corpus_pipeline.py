@@ -1,7 +1,7 @@
 """From a raw corpus to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before
-it kept and ``sf_dir`` is the folder of the corpus's tables. All but the last return the columns that
+it kept and ``sf_dir`` is the folder of the corpus's tables. All but the last return the columns
 they were given. Every stage takes an empty table, and passes on columns that it does not know.
 """
 
@@ -37,7 +37,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 2048 tokens."""
+    """One row per piece of a document: its ids and its place in a sequence of up to 2048."""
     return packing.piece_table(packing.pack_documents(docs, tokenizer_file(), word_by_word=True))
 
 
