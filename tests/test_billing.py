@@ -129,8 +129,8 @@ def test_month_totals_of_a_run_that_crashed_are_not_added_to(landing, ledger, mo
 
 def test_a_run_reports_what_it_did(landing, ledger):
     landing.send(*(row(f"03-02 0{hour}:00") for hour in (5, 6, 7)))
-    landing.send(row("03-02 07:00", customer_id="shop"))
-    landing.send(row("03-02 06:30", 0.0, arrives="03-02-09"), row("03-02 09:00"), row("03-02 09:10"))
+    landing.send(row("03-02 07:00", customer_id="shop"), row("03-02 09:00"), row("03-02 09:10"))
+    landing.send(row("03-02 06:30", 0.0, arrives="03-02-09"))
     run(landing, ledger, end="03-02T09:00:00")
     windows = [HourRange("2026-03-02-09"), HourRange("2026-03-02-09"), HourRange("2026-03-03-00")]
     assert [billing.run_and_report(landing.log, window, ledger) for window in windows] == [

@@ -27,6 +27,7 @@ def test_from_files_to_issued_bills(spark, command, landing, ledger, tmp_path, c
     corrections = [(1, "misread", "replace", 2.0)]
     awkward.write_tables(tmp_path, usage_corrections=corrections, meter_assignments=[("m", "away")])
     command("run", log=landing.path, start="2026-03-02T06:00:00", end="2026-03-02T07:00:00")
+    assert json.loads(capsys.readouterr().out)["new_readings"] == 1
     command("stream", log=landing.path, checkpoint=checkpoint)
     command("rebuild", log=landing.path, first_hour="2026-03-02-07", last_hour="2026-03-02-07")
     command("correct", corrections=tmp_path / "usage_corrections.parquet")

@@ -5,11 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterledger import schemas
-from meterledger.operators import estimates, forecasts, profiles, statistics, validation
+from meterledger.operators import dedup, estimates, forecasts, profiles, statistics, validation
 from meterledger.queries import customers, monitoring
 from meterledger.queries.rules_sql import ACCEPTED_ROWS, READINGS, TOTALS
+from meterledger.sources.archive import meter_assignments, usage_log
 from tests.compare import run_sql
 from tests.samples import at, frame, readings_of, row, tuples
 
@@ -145,6 +147,23 @@ def test_a_silence_is_estimated_close_to_the_usage_that_was_held_back(spark):
     ]
 
 
+def test_two_weeks_held_back_from_a_realistic_log_are_estimated_within_bounds(spark, archives):
+    log, assigned = (read(spark, f"{archives}/sf0.01") for read in (usage_log, meter_assignments))
+    during = F.col("recording_time").between(at("01-15 00:00"), at("01-29 00:00")).eqNullSafe(True)
+
+    def estimated(rows):
+        gaps = estimates.estimate(rows, assigned).where("silent_days > 0").groupBy("meter_id")
+        return dict(gaps.agg(F.sum(F.col("silent_days") * F.col("daily_gallons"))).collect())
+
+    silent_anyway, after = estimated(log), estimated(log.where(~during))
+    used = dedup.readings(log).where(during).groupBy("meter_id").sum("usage_gallons").collect()
+    held_back = {meter: gallons for meter, gallons in used if meter not in silent_anyway}
+    truth, guess = np.array([(held_back[m], after[m]) for m in held_back if m in after]).T
+    assert len(truth) >= 0.3 * len(held_back) and truth.sum() >= 0.5 * sum(held_back.values())
+    assert guess.sum() == pytest.approx(truth.sum(), rel=0.25)
+    assert np.median(guess / truth) == pytest.approx(1, abs=0.25)
+
+
 def test_lost_readings_are_charged_and_unheard_meters_flagged_but_no_short_pause(spark):
     pausing = [row(f"03-{day:02d} 12:00", 34.0, meter_id="pausing") for day in (1, 9, 17)]
     reset_clock = row("01-01 00:00", 6.0, arrives="03-09-12", meter_id="reset", customer_id="shop")
