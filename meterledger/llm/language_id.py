@@ -90,7 +90,7 @@ def drop_unidentified(
         return documents.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(documents, profiles)
     doubtful = identified.where((F.col("score") < min_score) | (F.col("lang_pred") == UNDETERMINED))
-    # The verdict depends on the text alone.
+    # The language depends on the text alone.
     rejected = materialize(doubtful.select("text_hash").distinct())
     return documents.join(rejected, F.xxhash64(whole_text()) == rejected["text_hash"], "left_anti")
 

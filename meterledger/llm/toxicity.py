@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterledger.llm import arrays, recurrent
 from meterledger.llm.corpus import texts
+from meterledger.llm.prefixes import shingle_sets
 from meterledger.llm.word_features import FeatureCounts, Vocabulary, Words
 from meterledger.sources.scratch import materialize
 
@@ -98,6 +99,8 @@ def fit(column: pa.Array, labels: np.ndarray, toxic_share: float, steps: int) ->
     Unless both labels have a text with words, the model gives every text that share as its score.
     """
     random = np.random.default_rng(0)
+    distinct = _without_near_copies(column, labels)
+    column, labels = column.take(distinct), labels[distinct]
     words, grams = _vocabularies(column, labels)
     weights = recurrent.initial_weights(2 * _EMBEDDING, _UNITS, random)
     for name, vocabulary in (("words", words), ("grams", grams)):
@@ -219,10 +222,17 @@ def _in_chunks(column: pa.Array) -> Iterator[pa.RecordBatch]:
     return arrays.chunks([pa.record_batch({"text": column})], _CHUNK_BYTES)
 
 
+def _without_near_copies(column: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """One text per label and least shingle, or a flood of copies would taint their every word."""
+    hashes, offsets = shingle_sets(pa.table({"text": column}), words=5)
+    least = np.append(hashes, np.uint64(0))[offsets[:-1]] * (np.diff(offsets) > 0)
+    return np.sort(np.unique(least + labels.astype(np.uint64), return_index=True)[1])
+
+
 def _vocabularies(column: pa.Array, labels: np.ndarray) -> tuple[Vocabulary, Vocabulary]:
     whole, grams = FeatureCounts(), FeatureCounts()
     for label in (0, 1):
-        for part in _in_chunks(column.filter(labels == label).unique()):
+        for part in _in_chunks(column.filter(labels == label)):
             words = Words(part["text"])
             whole.add(label, *words.by_text(words.whole, np.arange(len(words.whole))))
             grams.add(label, *words.by_text(words.grams, words.gram_words))

@@ -5,13 +5,14 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterledger.llm import queries, queries_sql
 from meterledger.llm.__main__ import REPORTS, main
 from meterledger.sources.scratch import materialize
 from tests.compare import assert_matches_sql
-from tests.llm.samples import CLASHING, prose
+from tests.llm.samples import CLASHING, corpus, prose
 from tests.samples import tuples
 
 
@@ -36,6 +37,14 @@ def test_an_empty_corpus_gives_no_rows(spark, sample_archive, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_rows_without_any_text(spark, sample_archive, name, stage):
+    rows = [(1, None), (1, None), (2, ""), (None, None)]
+    docs = corpus(spark, rows).withColumn("lang", F.lit("la"))
+    kept = stage(spark, docs, sample_archive).collect()
+    assert len(kept) == (0 if name == "language_id" else len(rows))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     chance = Random(18)
     first, second, third, item, footer = (prose(chance, count) for count in (90, 90, 90, 20, 8))
@@ -51,9 +60,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert [[doc_id for (doc_id,) in tuples(result, "doc_id")] for result in results[1:]] == [
         [0, 3, 4, 5, 6],
-        [0, 3, 4, 5, 6],
-        [0, 3, 5, 6],
-        [0, 3, 6],
-        [0, 3, 6],
+        [0, 3, 4, 5],
+        [0, 3, 5],
+        [0, 3],
+        [0, 3],
     ]
     assert tuples(results[-2], "doc_id", "text", "n_chars")[1] == (3, second, len(second))

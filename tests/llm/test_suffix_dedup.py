@@ -59,3 +59,7 @@ def test_a_text_may_be_longer_than_a_suffix_array(spark):
 def test_a_document_is_one_row_with_an_id(spark):
     rows = [(None, "abcd"), (1, "abcd"), (1, "abcd"), (1, "wxyz"), (2, "wxyz abcd")]
     assert removed(spark, rows, 4) == [(1, 4, [], b"abcd"), (2, 9, [(5, 9)], b"wxyz ")]
+
+
+def test_a_shard_may_be_too_short_for_any_window(spark):
+    assert removed(spark, [(1, None), (2, "ab")]) == [(1, 0, [], b""), (2, 2, [], b"ab")]

@@ -65,6 +65,17 @@ def test_unseen_insults_are_recognised(model):
     assert ((scores >= 0.5) == truth).mean() >= 0.97
 
 
+def test_a_flood_of_toxic_near_copies_does_not_taint_their_harmless_words():
+    chance = Random(22)
+    harmless = prose(chance, 200, "north")
+    labels = np.array([0, 0, 1] * 80 + [1] * 120)
+    texts = [remark(chance, label) for label in labels[:240].tolist()]
+    texts += [f"{harmless} grumbla {number}" for number in range(120)]
+    model = toxicity.fit(pa.array(texts), labels, toxic_share=0.3, steps=60)
+    scores, _ = model.scores(pa.array([harmless, remark(chance, True)]))
+    assert scores[0] < 0.5 <= scores[1]
+
+
 def test_every_window_of_every_row_is_scored(spark, model):
     clean = prose(Random(17), 100_000)
     rows = [(None, "grumbzi grumbla"), (1, None), (2, "?!"), (3, clean), (3, clean)]
