@@ -21,9 +21,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each repeated line only in its first document, and bring ``n_chars`` up to date.
 
-    No row goes: a copy that loses all of its lines stays with the empty text.
+    A document goes only if it loses every line, which a null or empty one never does.
     """
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cut = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    kept = cut.where("n_dropped < n_lines").select("document.*")
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
