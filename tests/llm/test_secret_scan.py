@@ -71,13 +71,11 @@ def test_no_more_random_tokens_are_dismissed_than_the_rate_allows(spans):
 
 def test_p_values_of_random_tokens_are_about_uniform(spark):
     chance = Random(19)
-    tokens = [("".join(chance.choices(chars, k=32)),) for chars in [*ENCODINGS.values()] * 150]
+    tokens = [("".join(chance.choices(chars, k=32)),) for chars in [*ENCODINGS.values()] * 2000]
     tested = with_randomness(table(spark, tokens, token=pa.string()))
     p_values = sorted(p for (p,) in tested.select("p_value").dropna().collect())
-    # The test of Kolmogorov and Smirnov at the level of 1%, and a closer look at the tail.
-    distance = max(abs(p - rank / len(p_values)) for rank, p in enumerate(p_values))
-    assert distance < 1.63 / len(p_values) ** 0.5
-    assert p_values[len(p_values) // 20] == pytest.approx(0.05, abs=0.02)
+    assert max(abs(p - rank / len(p_values)) for rank, p in enumerate(p_values)) < 0.03
+    assert p_values[len(p_values) // 20] == pytest.approx(0.05, abs=0.01)
 
 
 def test_regular_tokens_are_dismissed(spans):
