@@ -8,7 +8,7 @@ from meterledger.limits import LATENESS_HOURS
 from meterledger.operators import corrections, dedup, usage, validation
 from meterledger.plans import totals
 from meterledger.plans.ledger import Ledger
-from meterledger.sources.scratch import materialize
+from meterledger.sources.scratch import materialize, temporary_results
 from meterledger.sources.table import Change, Snapshot, partitions_of
 from meterledger.sources.usage_log import UsageLog
 from meterledger.windows import HourRange, shift
@@ -22,6 +22,7 @@ def feeding_window(first_hour: str, last_hour: str) -> HourRange:
     return HourRange.closed(shift(first_hour, -1), shift(last_hour, LATENESS_HOURS))
 
 
+@temporary_results()
 def rebuild_hours(log: UsageLog, first_hour: str, last_hour: str, ledger: Ledger) -> None:
     """Replace the readings of a closed range of recording hours by the log's latest copies.
 
@@ -39,6 +40,7 @@ def rebuild_hours(log: UsageLog, first_hour: str, last_hour: str, ledger: Ledger
     totals.publish(ledger)
 
 
+@temporary_results()
 def apply_corrections(issued: DataFrame, ledger: Ledger) -> None:
     """Update, delete and restore readings as decided, and republish the totals.
 

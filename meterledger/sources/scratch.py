@@ -1,8 +1,9 @@
 """Working space in the folder that the cluster shares."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from meterledger.sources.files import NewFolder, append_files
 
 _PREFIX = "meterledger-"
 
+# The innermost block of :func:`temporary_results` that this thread is in.
+_block: ContextVar[ExitStack | None] = ContextVar("block", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lives as long as the application."""
@@ -35,9 +39,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     That computes them once for all their uses, outlives any executor, and gives the optimizer
     their true size instead of an estimate. As one side of a join they are also shuffled anew,
     which an aggregate is not, and only then can adaptive execution split the other side's hot key.
+
+    The files stay until the application ends, or else the enclosing :func:`temporary_results`.
     """
+    return _stored(rows, _block.get())
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """A block at whose end all that was materialized within it is removed."""
+    with ExitStack() as block:
+        block.callback(_block.reset, _block.set(block))
+        yield
+
+
+def distill(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove all that it materialized on the way."""
+    outer = _block.get()
+    with temporary_results():
+        return _stored(build(), outer)
+
+
+def _stored(rows: DataFrame, block: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = scratch_folder(spark) if block is None else block.enter_context(temporary_folder(spark))
     append_files(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
