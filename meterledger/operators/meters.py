@@ -38,11 +38,10 @@ def outages(readings: DataFrame, min_readings: int = 3) -> DataFrame:
     Two delayed readings belong to one outage if the same number of timely readings precedes them.
     """
     order = ("meter_id", "recording_time", "record_id")
-    delayed = validation.is_delayed()
-    payload = F.when(delayed, F.struct(*order, "usage_gallons", "ingestion_hour"))
-    line = readings.select(*order, (~delayed).cast("long").alias("step"), payload.alias("row"))
+    delayed = F.when(validation.is_delayed(), F.struct(*order, "usage_gallons", "ingestion_hour"))
+    line = readings.select(*order, delayed.alias("row"))
     first = F.min(F.struct("recording_time", "record_id"))
-    found = sweep.steps_so_far(line, order, "timely_before").groupBy("meter_id", "timely_before")
+    found = sweep.blanks_so_far(line, order, "timely_before").groupBy("meter_id", "timely_before")
     return (
         found.agg(
             first["record_id"].alias("first_record_id"),

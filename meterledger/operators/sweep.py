@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from meterledger.sources.scratch import materialize
 
+# Spark numbers the rows of a partition in the lower 33 bits of their ids.
+_IDS_PER_SLICE = 1 << 33
+
 
 def steps_so_far(line: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Each ``row`` of a line, with the sum of ``step`` up to it in ``order`` as ``name``.
@@ -18,12 +21,7 @@ def steps_so_far(line: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     by itself and then raised by the totals of those before it.
     """
     row, is_last = F.col("row"), F.col("is_last")
-    placed = line.orderBy(*order, row.asc_nulls_first()).select(
-        F.spark_partition_id().alias("slice"),
-        F.monotonically_increasing_id().alias("position"),
-        "step",
-        "row",
-    )
+    placed = _placed(line.orderBy(*order, row.asc_nulls_first()), "step", "row")
     in_slice = Window.partitionBy("slice").orderBy("position")
     summed = placed.select(
         "slice",
@@ -33,9 +31,33 @@ def steps_so_far(line: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     )
     # The cuts come from a sample, so both uses below must see one and the same sort.
     kept = materialize(summed.where(row.isNotNull() | is_last))
+    return _raised(kept.where(row.isNotNull()), kept.where(is_last), name)
+
+
+def blanks_so_far(line: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Each ``row`` of a line, with the number of null rows before it in ``order`` as ``name``.
+
+    A row's position tells how many blanks it follows, so these never leave the sort's tasks.
+    """
+    row, position = F.col("row"), F.col("position")
+    placed = _placed(line.orderBy(*order), "row")
+    entries = placed.groupBy("slice", "row", F.when(row.isNotNull(), position).alias("own"))
+    kept = materialize(entries.agg(F.max(position).alias("position")).drop("own"))
+    rank = F.row_number().over(Window.partitionBy("slice").orderBy(position))
+    counted = kept.where(row.isNotNull()).withColumn("so_far", position - rank)
+    totals = kept.groupBy("slice").agg((F.max(position) - F.count(row)).alias("so_far"))
+    return _raised(counted, totals, name)
+
+
+def _placed(ordered: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of sorted rows, with their ``slice`` and their ``position`` in it from 1."""
+    position = (F.monotonically_increasing_id() % _IDS_PER_SLICE + 1).alias("position")
+    return ordered.select(F.spark_partition_id().alias("slice"), position, *columns)
+
 
+def _raised(rows: DataFrame, totals: DataFrame, name: str) -> DataFrame:
     # One row per slice is left to order.
     before = F.sum("so_far").over(Window.orderBy("slice")) - F.col("so_far")
-    offsets = kept.where(is_last).select("slice", before.alias("before"))
+    offsets = totals.select("slice", before.alias("before"))
     total = F.col("before") + F.col("so_far")
-    return kept.where(row.isNotNull()).join(offsets, "slice").select("row.*", total.alias(name))
+    return rows.join(offsets, "slice").select("row.*", total.alias(name))
