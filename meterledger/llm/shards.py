@@ -12,6 +12,9 @@ from meterledger.llm.corpus import shuffle_partitions, texts
 
 Frequencies = Callable[[np.ndarray], np.ndarray]
 
+# No task hears from more shards than this.
+SHARDS_PER_BAND = 1 << 16
+
 _BYTES_PER_ROW = 32
 _KEYS_PER_BUCKET = 1 << 20
 _TALLY = "shard int, bucket int, keys binary, counts binary"
@@ -26,7 +29,12 @@ class Shards:
     of rows that share one, the least text stands for the document.
     """
 
-    def __init__(self, documents: DataFrame, shard_bytes: int) -> None:
+    def __init__(
+        self, documents: DataFrame, shard_bytes: int, shards_per_band: int = SHARDS_PER_BAND
+    ) -> None:
+        if shard_bytes < 1 or shards_per_band < 2:
+            raise ValueError("a shard needs at least one byte, and a band at least two shards")
+        self._per_band = shards_per_band
         known = texts(documents).where(F.col("doc_id").isNotNull())
         self._bytes = known.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
         self._count = self._bytes // shard_bytes + 1
@@ -51,6 +59,9 @@ class Shards:
         get the same count for a key. It is never too low, and too high for about one key in 4,000:
         keys travel as 32 bits within buckets whose number grows with the corpus, as estimated by
         ``bytes_per_key``. A shard sends each key once, and only repeated keys come back.
+
+        A key that every shard holds would still bring its bucket a row from each. So bands of
+        ``shards_per_band`` pool their counts first, and hand the totals down again afterwards.
         """
         buckets = self._bytes // (bytes_per_key * _KEYS_PER_BUCKET) + 1
 
@@ -61,8 +72,15 @@ class Shards:
             return function(shard, _lookup(totals, buckets))
 
         tallies = self._rows.groupBy("shard").applyInArrow(tally, _TALLY)
-        totals = tallies.groupBy("bucket").applyInArrow(_totals, _TALLY)
-        return self._cogrouped(totals, informed, schema)
+        return self._cogrouped(self._totalled(tallies, self._count), informed, schema)
+
+    def _totalled(self, tallies: DataFrame, senders: int) -> DataFrame:
+        if senders <= self._per_band:
+            return tallies.groupBy("bucket").applyInArrow(_totals, _TALLY)
+        n_bands = -(-senders // self._per_band)
+        bands = tallies.withColumn("band", F.col("shard") % n_bands).groupBy("bucket", "band")
+        totals = self._totalled(bands.applyInArrow(_pooled, _TALLY), n_bands)
+        return bands.cogroup(totals.groupBy("bucket", "shard")).applyInArrow(_handed_down, _TALLY)
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), self._count).cast("int"))
@@ -102,13 +120,44 @@ def _tally(shard: pa.Scalar, keys: np.ndarray) -> pa.Table:
 
 def _totals(tallies: pa.Table) -> pa.Table:
     """The tallies of one bucket, each cut down to its repeated keys and given their totals."""
-    keys, counts, offsets = _unpacked(tallies)
+    keys, counts, _ = _unpacked(tallies)
+    return _answers(tallies, _summed(keys, counts)[0])
+
+
+def _pooled(tallies: pa.Table) -> pa.Table:
+    """A band's tallies of one bucket as a single one, in which the band stands for a shard."""
+    keys, counts, _ = _unpacked(tallies)
+    totals, distinct = _summed(keys, counts)
+    bounds = np.array([0, len(distinct)])
+    return pa.table(
+        {
+            "shard": tallies["band"][:1],
+            "bucket": tallies["bucket"][:1],
+            "keys": binary_column(keys[distinct], bounds),
+            "counts": binary_column(totals[distinct], bounds),
+        }
+    )
+
+
+def _handed_down(tallies: pa.Table, totals: pa.Table) -> pa.Table:
+    """Like :func:`_totals`, for a band's tallies and the answer to their pooled one."""
+    repeated, counts, _ = _unpacked(totals)
+    return _answers(tallies, _counts_of(_unpacked(tallies)[0], repeated, counts))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The total of each entry's key, and one entry of each key in ascending order of the keys."""
     tagged = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
     order = tagged.astype(np.uint32)
     starts, lengths = runs(tagged >> 32)
     sums = np.minimum(np.add.reduceat(counts[order], starts, dtype=np.uint64), 0xFFFFFFFF)
     totals = np.empty_like(counts)
     totals[order] = np.repeat(sums, lengths)
+    return totals, order[starts]
+
+
+def _answers(tallies: pa.Table, totals: np.ndarray) -> pa.Table:
+    keys, _, offsets = _unpacked(tallies)
     repeated = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(repeated, offsets)
     answers = {
@@ -124,15 +173,16 @@ def _lookup(totals: pa.Table, buckets: int) -> Frequencies:
     totals = totals.sort_by("bucket")
     keys, counts, offsets = _unpacked(totals)
     upper = np.repeat(totals["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
-    repeated = np.append(upper << 32 | keys, ~np.uint64(0))
-    counts = np.append(counts, 1)
+    repeated, counts = upper << 32 | keys, counts.astype(np.int64)
+    return lambda wanted: _counts_of(_shortened(wanted, buckets), repeated, counts)
 
-    def frequencies(wanted: np.ndarray) -> np.ndarray:
-        short = _shortened(wanted, buckets)
-        places = np.searchsorted(repeated, short)
-        return np.where(repeated[places] == short, counts[places], 1)
 
-    return frequencies
+def _counts_of(keys: np.ndarray, repeated: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each key's count, which is 1 unless it is among the ascending ``repeated`` ones."""
+    if not len(repeated):
+        return np.ones(len(keys), counts.dtype)
+    places = np.searchsorted(repeated[:-1], keys)
+    return np.where(repeated[places] == keys, counts[places], 1)
 
 
 def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
