@@ -6,11 +6,13 @@ consistently along the whole match, as they are in a re-parameterised question a
 unrelated text of the same shape. Only built-in functions are used.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.llm.corpus import texts, whole_text
-from meterledger.sources.scratch import materialize
+from meterledger.sources.scratch import distill, materialize
 
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 
@@ -59,6 +61,7 @@ def find_contamination(
     enough_words: int = 13,
     min_consistency: float = 0.9,
     broadcast_bytes: int = BROADCAST_BYTES,
+    stock_uses: int = 16,
 ) -> DataFrame:
     """One row for each benchmark item (``item_id``, ``text``) that a document gives away.
 
@@ -70,20 +73,28 @@ def find_contamination(
     fewer than ``shortest_item`` words, which any text may hold by chance, matches nothing. A window
     that is mostly placeholders has to match word for word.
 
+    A window that the items use ``stock_uses`` times or more, such as an instruction that opens
+    them all, does not pair each of them with each document that has it. If such windows alone are
+    too little of an item, they are looked up only where another window of it matched. This saves
+    work and changes no result.
+
     Null and empty texts match nothing. Rows that share a ``doc_id``, even a null one, are judged
     together, and so are rows that share an ``item_id``. An empty table gives an empty result.
     """
+
+    def is_enough(words: Column) -> Column:
+        return (words / F.col("item_length") >= min_coverage) | (words >= enough_words)
+
     items = materialize(_item_windows(benchmark, window, shortest_item))
+    stock = materialize(_stock_windows(items, stock_uses, is_enough))
     weight = F.octet_length(F.array_join("item_words", "")) + _BYTES_PER_WORD * F.col("width")
     widths, size = items.agg(F.collect_set("width"), F.sum(weight)).first()
-    if (size or 0) <= broadcast_bytes:
-        items = F.broadcast(items)
-    hits = _document_windows(documents, sorted(widths) or [window]).join(items, "window_hash")
+    windows = _document_windows(documents, sorted(widths) or [window])
+    hits = _hits(windows, items, stock, items_are_few=(size or 0) <= broadcast_bytes)
     matches = _matches(_alignments(hits), min_consistency)
-    is_enough = (F.col("coverage") >= min_coverage) | (F.col("matched_words") >= enough_words)
     best = F.max(F.struct("coverage", "verbatim", "matched_words")).alias("best")
     return (
-        matches.where(is_enough)
+        matches.where(is_enough(F.col("matched_words")))
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select(
@@ -98,7 +109,7 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The same columns, without the documents that :func:`find_contamination` reports."""
-    found = materialize(find_contamination(documents, benchmark).select("doc_id"))
+    found = distill(lambda: find_contamination(documents, benchmark).select("doc_id"))
     return documents.join(found, documents["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 
@@ -171,12 +182,39 @@ def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _stock_windows(items: DataFrame, uses: int, is_enough: Callable[[Column], Column]) -> DataFrame:
+    """The much-used windows of those items that they alone cannot give away."""
+    common = items.groupBy("window_hash").count().where(F.col("count") >= uses)
+    shared = items.join(common, "window_hash", "left_semi")
+    covered = shared.groupBy("variant", "item_length").agg(_union(_places()).alias("places"))
+    return shared.join(covered.where(~is_enough(F.size("places"))), "variant", "left_semi")
+
+
+def _hits(windows: DataFrame, items: DataFrame, stock: DataFrame, items_are_few: bool) -> DataFrame:
+    """Equal windows of documents and items, for those that have more than ``stock`` in common."""
+
+    def looked_up(index: DataFrame) -> DataFrame:
+        return windows.join(F.broadcast(index) if items_are_few else index, "window_hash")
+
+    if stock.isEmpty():
+        return looked_up(items)
+    telling = items.join(stock, ["window_hash", "variant"], "left_anti")
+    phrases = stock.select("window_hash").distinct()
+    met = materialize(looked_up(telling.unionByName(phrases, allowMissingColumns=True)))
+    direct = met.where("variant IS NOT NULL")
+    # Within a struct, a null id is equal to itself.
+    document = F.struct("doc_id").alias("document")
+    wanted = direct.select(document, "variant").distinct().join(stock, "variant")
+    quoted = met.where("variant IS NULL").select(document, *windows.columns)
+    return direct.unionByName(quoted.join(wanted, ["document", "window_hash"]).drop("document"))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """The windows that put an item at the same place in a document, taken together."""
     words = F.slice("words", 1, F.col("width"))
     columns = F.col("types").alias("type"), F.col("item_words").alias("was"), words.alias("now")
     slots = F.filter(F.arrays_zip(*columns), lambda word: word.type.isin(NAME, NUMBER, UNIT))
-    places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+    places = _places()
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     # A name at either end of a copied item may have run together with a capitalised neighbour.
     is_verbatim = _spelled_out(words).contains(_spelled_out(F.col("item_words")))
@@ -211,6 +249,10 @@ def _matches(alignments: DataFrame, min_consistency: float) -> DataFrame:
     )
 
 
+def _places() -> Column:
+    return F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 

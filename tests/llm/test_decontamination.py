@@ -7,7 +7,7 @@ import pytest
 
 from meterledger.llm import decontamination
 from meterledger.session import using
-from tests.llm.samples import CLASHING, corpus, prose, table
+from tests.llm.samples import CLASHING, corpus, prose, table, words
 from tests.samples import tuples
 
 QUESTION = (
@@ -58,6 +58,29 @@ def test_copies_and_consistent_variants_are_found(spark, items, limit):
         ]
 
 
+@pytest.mark.parametrize("stock_uses", [2, 16, 10_000])
+def test_a_phrase_that_opens_many_items_counts_only_beside_their_own_words(spark, stock_uses):
+    chance, opening = Random(31), "choose the best of the answers that are listed below"
+    bodies = [words(chance, 30) for _ in range(40)]
+    rows = [(number, " ".join([opening, *body])) for number, body in enumerate(bodies)]
+    benchmark = table(spark, [*rows, (40, opening[7:])], item_id=pa.int64(), text=pa.string())
+    texts = {
+        None: " ".join([opening, *bodies[5][:3]]),
+        1: " ".join([opening, *bodies[6][:2]]),
+        2: " ".join([*bodies[7][-8:], "and", opening]),
+        3: " ".join(bodies[8][:12]),
+    }
+    documents = corpus(spark, texts.items())
+    found = decontamination.find_contamination(documents, benchmark, stock_uses=stock_uses)
+    assert tuples(found, "doc_id", "item_id", "matched_words") == [
+        (None, 5, 13),
+        (None, 40, 9),
+        (1, 40, 9),
+        (2, 7, 18),
+        (2, 40, 9),
+    ]
+
+
 def test_only_contaminated_rows_go(spark, items):
     clean = [(1, None), (2, "fine"), (2, "fine")]
     documents = corpus(spark, [*clean, (3, PLAIN), (3, "same id"), (None, PLAIN)])
