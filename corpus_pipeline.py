@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterledger.llm import decontamination, jaccard_join, language_id, line_dedup, packing
 from meterledger.llm.corpus import held_out, read_table, tokenizer_file
-from meterledger.sources.scratch import materialize
+from meterledger.sources.scratch import distill
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table ``documents``, storing each result in the shared folder.
+
+    Once a result is stored, all that led to it is removed: the folder never holds more than two
+    copies of the corpus.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return distill(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -22,7 +22,7 @@ from meterledger.llm import prefixes
 from meterledger.llm.arrays import whole_groups
 from meterledger.llm.components import connected_components
 from meterledger.llm.shards import Shards
-from meterledger.sources.scratch import materialize
+from meterledger.sources.scratch import distill, materialize
 
 _BYTES_PER_WORD = 6
 _ROWS_PER_CALL = 128
@@ -88,8 +88,12 @@ def drop_near_copies(documents: DataFrame, words: int = 5, percent: int = 75) ->
 
     Rows without ``doc_id`` stay, and rows that share one stay or go together.
     """
-    members = join_similar(documents, words, percent).members
-    copies = materialize(members.where("component_id < doc_id").select("doc_id"))
+
+    def later_members() -> DataFrame:
+        members = join_similar(documents, words, percent).members
+        return members.where("component_id < doc_id").select("doc_id")
+
+    copies = distill(later_members)
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
