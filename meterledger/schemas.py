@@ -80,6 +80,9 @@ CLOSED_HOURS = _columns(
     total_usage_gallons=GALLONS,
     recording_date=TEXT,
 )
+LAST_LANDINGS = _columns(
+    customer_id=TEXT, recording_hour=TEXT, last_file_time=TIME, recording_date=TEXT
+)
 SORTED_ARRIVALS = _columns(USAGE_LOG, status=TEXT, ingestion_date=TEXT)
 ARRIVAL_COUNTS = _columns(
     ingestion_hour=TEXT, status=TEXT, log_rows=LONG, gallons=GALLONS, ingestion_month=TEXT
