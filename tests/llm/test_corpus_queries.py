@@ -1,5 +1,6 @@
 """The reports and the pipeline, on a realistic corpus and on an empty one."""
 
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -45,6 +46,16 @@ def test_each_stage_takes_rows_without_any_text(spark, sample_archive, name, sta
     assert len(kept) == (0 if name == "language_id" else len(rows))
 
 
+def test_a_run_of_the_pipeline_leaves_only_its_result_behind(spark, sample_archive):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    pieces = corpus_pipeline.run(spark, sample_archive)
+    assert len(set(shared.iterdir()) - before) == 1
+    filled = pieces.groupBy("sequence_id").agg(F.sum("length"), F.expr("max(offset + length)"))
+    sizes = tuples(filled)
+    assert sizes and all(total == end <= 2048 for _, total, end in sizes)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     chance = Random(18)
     first, second, third, item, footer = (prose(chance, count) for count in (90, 90, 90, 20, 8))
