@@ -47,9 +47,10 @@ _WORD = "|".join(
     ]
 )
 
-# The benchmark's windows are broadcast only up to this size; beyond it both sides are shuffled.
+# Nothing is broadcast beyond this size, of which a window's word and a bare hash take so much.
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_WORD = 48
+_BYTES_PER_HASH = 32
 
 
 def find_contamination(
@@ -78,6 +79,10 @@ def find_contamination(
     too little of an item, they are looked up only where another window of it matched. This saves
     work and changes no result.
 
+    Neither does ``broadcast_bytes``. The benchmark's windows are broadcast if they fit into it,
+    else only their hashes, and if even those do not fit, the hashes of both sides are shuffled.
+    Words leave their task only for windows that match.
+
     Null and empty texts match nothing. Rows that share a ``doc_id``, even a null one, are judged
     together, and so are rows that share an ``item_id``. An empty table gives an empty result.
     """
@@ -88,9 +93,15 @@ def find_contamination(
     items = materialize(_item_windows(benchmark, window, shortest_item))
     stock = materialize(_stock_windows(items, stock_uses, is_enough))
     weight = F.octet_length(F.array_join("item_words", "")) + _BYTES_PER_WORD * F.col("width")
-    widths, size = items.agg(F.collect_set("width"), F.sum(weight)).first()
-    windows = _document_windows(documents, sorted(widths) or [window])
-    hits = _hits(windows, items, stock, items_are_few=(size or 0) <= broadcast_bytes)
+    widths, size, n_windows = items.agg(F.collect_set("width"), F.sum(weight), F.count("*")).first()
+    rows, widths = texts(documents), sorted(widths) or [window]
+    windows, hashes = _document_windows(rows, widths), items.select("window_hash").distinct()
+    items_are_few = (size or 0) <= broadcast_bytes
+    if n_windows * _BYTES_PER_HASH > broadcast_bytes:
+        windows = _document_windows(_with_starts(rows, widths, hashes), widths, F.col("starts"))
+    elif not items_are_few:
+        windows = windows.join(F.broadcast(hashes), "window_hash", "left_semi")
+    hits = _hits(windows, items, stock, items_are_few)
     matches = _matches(_alignments(hits), min_consistency)
     best = F.max(F.struct("coverage", "verbatim", "matched_words")).alias("best")
     return (
@@ -161,7 +172,10 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     )
 
 
-def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
+def _document_windows(
+    rows: DataFrame, widths: list[int], starts: Column | None = None
+) -> DataFrame:
+    """The windows of each width at these ``starts``, by default at every word."""
     start = F.col("start")
     # Hashing a window's words one by one gives the hash of their array without building it.
     hashes = [
@@ -171,9 +185,10 @@ def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
         ).otherwise(0)
         for width in widths
     ]
-    starts = F.sequence(F.lit(0), F.greatest(F.size("template") - widths[0], F.lit(0)))
+    if starts is None:
+        starts = F.sequence(F.lit(0), F.greatest(F.size("template") - widths[0], F.lit(0)))
     return (
-        with_template(texts(documents))
+        with_template(rows)
         .withColumn("start", F.explode(starts))
         .withColumn("window_hash", F.explode(F.array(*hashes)))
         .select(
@@ -182,6 +197,16 @@ def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _with_starts(rows: DataFrame, widths: list[int], hashes: DataFrame) -> DataFrame:
+    """The rows that have a window with one of the ``hashes``, and the ``starts`` of those."""
+    # Unlike an id, this key is never null, and unlike a text it is not shared by many copies.
+    key = F.xxhash64("doc_id", "text")
+    windows = _document_windows(rows.withColumn("doc_id", key), widths)
+    matching = windows.join(materialize(hashes), "window_hash", "left_semi")
+    starts = matching.groupBy("doc_id").agg(F.collect_set("start")).toDF("key", "starts")
+    return rows.withColumn("key", key).join(materialize(starts), "key")
+
+
 def _stock_windows(items: DataFrame, uses: int, is_enough: Callable[[Column], Column]) -> DataFrame:
     """The much-used windows of those items that they alone cannot give away."""
     common = items.groupBy("window_hash").count().where(F.col("count") >= uses)

@@ -42,13 +42,16 @@ CASES = [
     (None, []),
 ]
 
+# Room for the hashes of the items' windows, but not for their words.
+ONLY_HASHES = 4_000
+
 
 @pytest.fixture(scope="module")
 def items(spark):
     return table(spark, ITEMS, item_id=pa.int64(), text=pa.string())
 
 
-@pytest.mark.parametrize("limit", [0, decontamination.BROADCAST_BYTES])
+@pytest.mark.parametrize("limit", [0, ONLY_HASHES, decontamination.BROADCAST_BYTES])
 def test_copies_and_consistent_variants_are_found(spark, items, limit):
     documents = corpus(spark, [(number, text) for number, (text, _) in enumerate(CASES)])
     with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -58,8 +61,16 @@ def test_copies_and_consistent_variants_are_found(spark, items, limit):
         ]
 
 
-@pytest.mark.parametrize("stock_uses", [2, 16, 10_000])
-def test_a_phrase_that_opens_many_items_counts_only_beside_their_own_words(spark, stock_uses):
+def test_odd_ids_are_judged_alike_when_nothing_can_be_broadcast(spark, items):
+    rows = [(None, PLAIN), (None, None), (1, PLAIN), (1, PLAIN), (1, ORIGINAL), (2, "fine")]
+    found = decontamination.find_contamination(corpus(spark, rows), items, broadcast_bytes=0)
+    assert tuples(found, "doc_id", "item_id", "coverage") == [(None, 2, 1), (1, 1, 1), (1, 2, 1)]
+
+
+@pytest.mark.parametrize(
+    "options", [{"stock_uses": 2}, {}, {"stock_uses": 10_000}, {"broadcast_bytes": 0}]
+)
+def test_a_phrase_that_opens_many_items_counts_only_beside_their_own_words(spark, options):
     chance, opening = Random(31), "choose the best of the answers that are listed below"
     bodies = [words(chance, 30) for _ in range(40)]
     rows = [(number, " ".join([opening, *body])) for number, body in enumerate(bodies)]
@@ -71,7 +82,7 @@ def test_a_phrase_that_opens_many_items_counts_only_beside_their_own_words(spark
         3: " ".join(bodies[8][:12]),
     }
     documents = corpus(spark, texts.items())
-    found = decontamination.find_contamination(documents, benchmark, stock_uses=stock_uses)
+    found = decontamination.find_contamination(documents, benchmark, **options)
     assert tuples(found, "doc_id", "item_id", "matched_words") == [
         (None, 5, 13),
         (None, 40, 9),
