@@ -136,8 +136,10 @@ def _seats(sets: DataFrame, percent: int, block_size: int) -> DataFrame:
 
 
 def _blocks_with_hub(seats: DataFrame) -> DataFrame:
-    blocks = F.when(F.col("doc_id") == F.col("hub"), _below("blocks")).otherwise(F.array("block"))
-    return seats.withColumn("block", F.explode(blocks)).select(
+    """Each block calls for its hub, so that no one row has to list a large group's blocks."""
+    blocks = seats.where("blocks > 1").select("hub", "block").distinct()
+    hosts = blocks.withColumn("doc_id", F.col("hub"))
+    return hosts.unionByName(seats.select(hosts.columns)).select(
         F.xxhash64("hub", "block").alias("tile"),
         "doc_id",
         F.col("doc_id").alias("component"),
