@@ -16,7 +16,7 @@ from meterledger.plans.ledger import Ledger, LedgerState
 from meterledger.session import cached
 from meterledger.sources.scratch import materialize
 from meterledger.sources.table import Change, Snapshot, Table, partitions_of, reflected, reflecting
-from meterledger.windows import HourRange, month_key
+from meterledger.windows import HourRange, is_one_of, month_key
 
 # The last version of the hourly table that may differ for another reason than its readings.
 _RECOMPUTED = "recomputed_version"
@@ -127,13 +127,18 @@ def _continued(
     changes: DataFrame,
     held: ExitStack,
 ) -> Change:
-    """New totals for the ``changes``; in the hours that have one, the other rows are copied."""
+    """New totals for the ``changes``; in the hours that have one, the other rows are copied.
+
+    Running totals carry their hour's usage, so only the ``changed`` hours of ``hourly`` are read.
+    """
     _, stale = split_months({*hourly.writes, *cumulative.writes}, changed)
     months = sorted({month_key(hour) for hour in changed})
     bills = reduce(DataFrame.union, (_month_totals(ledger, cumulative, month) for month in months))
-    outdated = usage.since_change(cumulative.read(stale), changes)
+    outdated = held.enter_context(cached(usage.since_change(cumulative.read(stale), changes)))
     opening = held.enter_context(cached(usage.wound_back(bills, outdated)))
-    used = held.enter_context(cached(usage.since_change(hourly.read(stale), changes)))
+    renewed = held.enter_context(cached(usage.since_change(hourly.read(changed), changes)))
+    unchanged = outdated.where(~is_one_of("recording_hour", changed))
+    used = renewed.union(unchanged.select(renewed.columns))
 
     closing = Change(usage.carried_forward(opening, used), replaces=months, consulted=())
     marks = _month_marks(months, ledger.month_totals.update(lambda _: closing).version)

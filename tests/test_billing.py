@@ -85,7 +85,7 @@ def test_only_a_late_readings_customer_is_summed_again_from_a_stored_total(
     for day in (1, 9):
         landing.send(*(row(f"03-0{day} 08:00", customer_id=name) for name in ("home", "shop")))
         run(landing, ledger)
-    summed, opened = [], set()
+    summed, opened, of_hourly = [], set(), set()
     running_totals, folders = usage.running_totals, Snapshot.folders
 
     def watched_totals(hourly, opening):
@@ -94,7 +94,10 @@ def test_only_a_late_readings_customer_is_summed_again_from_a_stored_total(
 
     def watched_folders(snapshot, partitions=None):
         found = folders(snapshot, partitions)
-        opened.update(folder.rpartition("=")[2] for folder in found)
+        periods = [folder.rpartition("=")[2] for folder in found]
+        opened.update(periods)
+        if snapshot.table is ledger.hourly:
+            of_hourly.update(periods)
         return found
 
     monkeypatch.setattr(usage, "running_totals", watched_totals)
@@ -104,6 +107,7 @@ def test_only_a_late_readings_customer_is_summed_again_from_a_stored_total(
     hourly = [("home", "2026-03-05-08", 10.0), ("home", "2026-03-09-08", 1.0)]
     assert summed == [(hourly, [("home", "2026-03", 1.0)])]
     assert opened == {"2026-03", "2026-03-05-08", "2026-03-09-08"}
+    assert of_hourly == {"2026-03-05-08"}
     assert published(ledger)["03-09-08"] == (1.0, 12.0)
     assert published(ledger, "shop")["03-09-08"] == (1.0, 2.0)
 
