@@ -43,7 +43,7 @@ KEYS = [
 
 def brute_force(text: str) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, length in PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[1]) >= length
@@ -86,9 +86,15 @@ def test_odd_rows_each_get_their_own_spans(spark):
     rows = [(None, "token=abcdef"), (1, None), *[(2, " token=abcdef")] * 2, (2, "  secret:abcdef")]
     found = secret_scan.find_secrets(corpus(spark, rows)).select("doc_id", "spans.start")
     assert found.sort("doc_id", "start").collect() == [
-        (None, [6]),
+        (None, [0]),
         (1, []),
-        (2, [7]),
-        (2, [7]),
-        (2, [9]),
+        (2, [1]),
+        (2, [1]),
+        (2, [2]),
     ]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    rows = [(1, "🙂 Token = '" + "a" * 24 + "' password=short")]
+    [(_, found)] = secret_scan.find_secrets(corpus(spark, rows)).collect()
+    assert [span[:3] for span in found] == [("assign", 2, 35), ("hex", 11, 35)]
