@@ -1,5 +1,7 @@
 """Putting data errors right. Unlike a billing run, these jobs change readings that are stored."""
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,17 @@ from meterledger.limits import LATENESS_HOURS
 from meterledger.operators import corrections, dedup, usage, validation
 from meterledger.plans import totals
 from meterledger.plans.ledger import Ledger
+from meterledger.session import runtime_filters
 from meterledger.sources.scratch import materialize, temporary_results
 from meterledger.sources.table import Change, Snapshot, partitions_of
 from meterledger.sources.usage_log import UsageLog
-from meterledger.windows import HourRange, shift
+from meterledger.windows import HourRange, is_one_of, shift
 
 _KEY = list(dedup.READING_KEY)
 
+# The most changed readings that are broadcast at a time.
+_CHANGES_AT_ONCE = 100_000
+
 
 def feeding_window(first_hour: str, last_hour: str) -> HourRange:
     """The only ingestion hours that can hold accepted rows of these recording hours."""
@@ -53,16 +59,16 @@ def apply_corrections(issued: DataFrame, ledger: Ledger) -> None:
     def plan(stored: Snapshot) -> Change:
         standing = ledger.decisions.read()
         decided = corrections.decisions(standing.union(issued.select(*standing.columns)))
-        matched = materialize(_matched(stored.read(), ledger.withdrawn.read(), decided))
+        matched = _matched(stored.read(), ledger.withdrawn.read(), decided)
         _keep_decisions(matched.select("record_id", "decision.*"), ledger)
         changes = matched.where("IF(is_stored, withdrawn OR amended, NOT withdrawn)")
-        changed_hours = partitions_of(changes, "recording_hour")
-        if not changed_hours:
+        per_hour = dict(changes.groupBy("recording_hour").count().collect())
+        if not per_hour:
             return Change()
         _keep_withdrawn(changes.where("withdrawn"), ledger)
-        others = stored.read(changed_hours).join(changes, _KEY, "left_anti")
-        rows = others.union(changes.where("NOT withdrawn").select(*others.columns))
-        return Change(rows, replaces=changed_hours, consulted=changed_hours)
+        copied = [_amended(stored, changes, *portion) for portion in _portions(per_hour)]
+        restored, hours = changes.where("NOT is_stored"), list(per_hour)
+        return Change(restored, replaces=hours, consulted=hours, copied=copied)
 
     ledger.readings.update(plan)
     totals.publish(ledger)
@@ -72,7 +78,34 @@ def _matched(stored: DataFrame, withdrawn: DataFrame, decided: DataFrame) -> Dat
     """The readings that have a decision; one that was restored counts as ``is_stored``."""
     restorable = withdrawn.where(F.isnotnull("customer_id")).select(*stored.columns, F.lit(False))
     known = stored.withColumn("is_stored", F.lit(True)).union(restorable)
-    return dedup.one_per(corrections.judged(known, decided, "inner"), _KEY, ["is_stored"], F.max)
+    # The condition holds for every decision, but Spark builds no runtime filter without one.
+    decided = materialize(decided).where(F.col("action_type").isin("withdraw", "replace"))
+    judged = corrections.judged(known, decided, "inner")
+    with runtime_filters(judged.sparkSession, decided.count()):
+        return materialize(dedup.one_per(judged, _KEY, ["is_stored"], F.max))
+
+
+def _portions(per_hour: Mapping[str, int]) -> Iterator[tuple[list[str], int]]:
+    """Runs of hours with their number of changes. Only a single hour can have too many at once."""
+    hours, size = [], 0
+    for hour, count in sorted(per_hour.items()):
+        if hours and size + count > _CHANGES_AT_ONCE:
+            yield hours, size
+            hours, size = [], 0
+        hours.append(hour)
+        size += count
+    yield hours, size
+
+
+def _amended(stored: Snapshot, changes: DataFrame, hours: list[str], size: int) -> DataFrame:
+    """The stored readings of these hours that outlast their ``size`` changes, as amended."""
+    edits = changes.where(is_one_of("recording_hour", hours)).select(
+        *_KEY, "withdrawn", F.col("usage_gallons").alias("new_gallons")
+    )
+    if size <= _CHANGES_AT_ONCE:
+        edits = F.broadcast(edits)
+    rows = stored.read(hours).join(edits, _KEY, "left").where("withdrawn IS NOT TRUE")
+    return rows.withColumn("usage_gallons", F.coalesce("new_gallons", "usage_gallons"))
 
 
 def _keep_decisions(decided: DataFrame, ledger: Ledger) -> None:
