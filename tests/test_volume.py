@@ -2,13 +2,14 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 from random import Random
 from uuid import UUID
 
 import pytest
 
 from meterledger import schemas
-from meterledger.plans import billing, repair
+from meterledger.plans import billing, export, repair
 from meterledger.session import using
 from meterledger.sources.usage_log import ParquetLog
 from meterledger.windows import ALL_HOURS
@@ -57,3 +58,11 @@ def test_corrections_beyond_one_broadcast_are_all_applied(spark, log, ledger, mo
     issued = [(n, IDS[n], "withdraw" if n % 2 else "replace", 3.0) for n in range(4)]
     repair.apply_corrections(frame(spark, issued, schemas.USAGE_CORRECTIONS), ledger)
     assert list(published(ledger).values()) == [(4001, 4001), (3999, 8000), (4002, 12_002)]
+
+
+def test_tables_and_exports_are_stored_compactly(log, ledger, tmp_path):
+    billing.run_window(log, ALL_HOURS, ledger)
+    export.export_totals(ledger, f"{tmp_path}/out/hourly", f"{tmp_path}/out/cumulative")
+    stored = sum(file.stat().st_size for file in Path(ledger.readings.path).rglob("*.parquet"))
+    assert stored < 25 * len(ROWS)
+    assert {file.suffixes[-2] for file in (tmp_path / "out").rglob("*.parquet")} == {".zstd"}
