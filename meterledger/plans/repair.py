@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger import schemas
+from meterledger.functions.record_ids import packed, unpacked
 from meterledger.limits import LATENESS_HOURS
 from meterledger.operators import corrections, dedup, usage, validation
 from meterledger.plans import totals
@@ -37,12 +38,13 @@ def rebuild_hours(log: UsageLog, first_hour: str, last_hour: str, ledger: Ledger
     """
     recorded = HourRange.closed(first_hour, last_hour)
     accepted = validation.accepted(log.read(feeding_window(first_hour, last_hour)))
-    rows = dedup.last_arrivals(accepted.where(recorded.covers("recording_hour")))
+    rows = dedup.last_arrivals(packed(accepted.where(recorded.covers("recording_hour"))))
     if (standing := ledger.decisions.snapshot()).writes:
-        judged = materialize(corrections.judged(rows, corrections.decisions(standing.read())))
-        _keep_withdrawn(judged.where("withdrawn"), ledger, instead_of=recorded)
+        decided = packed(corrections.decisions(standing.read()))
+        judged = materialize(corrections.judged(rows, decided))
+        _keep_withdrawn(unpacked(judged.where("withdrawn")), ledger, instead_of=recorded)
         rows = judged.where("NOT withdrawn")
-    ledger.readings.update(lambda stored: Change(rows, recorded.among(stored.partitions())))
+    ledger.readings.update(lambda stored: Change(unpacked(rows), recorded.among(stored.writes)))
     totals.publish(ledger)
 
 

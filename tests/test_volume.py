@@ -12,7 +12,7 @@ from meterledger import schemas
 from meterledger.plans import billing, export, repair
 from meterledger.session import using
 from meterledger.sources.usage_log import ParquetLog
-from meterledger.windows import ALL_HOURS
+from meterledger.windows import ALL_HOURS, HourRange
 from tests.samples import frame, published, row
 
 _chance = Random(7)
@@ -66,3 +66,11 @@ def test_tables_and_exports_are_stored_compactly(log, ledger, tmp_path):
     stored = sum(file.stat().st_size for file in Path(ledger.readings.path).rglob("*.parquet"))
     assert stored < 25 * len(ROWS)
     assert {file.suffixes[-2] for file in (tmp_path / "out").rglob("*.parquet")} == {".zstd"}
+
+
+def test_an_overlapping_run_shuffles_ids_in_their_short_form(spark, log, ledger):
+    billing.ingest(log, HourRange(end="2026-03-02-02"), ledger)
+    with shuffles(spark) as moved:
+        stored = billing.ingest(log, ALL_HOURS, ledger)
+    assert 0 < moved["bytes"] < 2 * 32 * len(ROWS)
+    assert sorted(found.record_id for found in stored.read().collect()) == sorted(IDS)
