@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from meterledger.limits import LATENESS_HOURS
 from meterledger.operators import usage
 from meterledger.plans.ledger import Ledger, LedgerState
 from meterledger.session import cached
@@ -21,6 +22,9 @@ from meterledger.windows import HourRange, is_one_of, month_key
 # The last version of the hourly table that may differ for another reason than its readings.
 _RECOMPUTED = "recomputed_version"
 
+# One folder feeds the week before it, its own hour and, by fast clocks, the next.
+_HOURS_OF_ONE_FOLDER = LATENESS_HOURS + 2
+
 
 def publish(ledger: Ledger) -> LedgerState:
     """Update hourly usage and then the running totals. Returns the tables as that left them."""
@@ -56,7 +60,8 @@ def refresh_cumulative(ledger: Ledger, recompute: HourRange | None = None) -> Sn
 
     Only customers whose usage changed are summed again, each from their own first changed hour and
     on top of their stored total. With ``recompute``, no stored total is trusted: all customers are
-    summed again from that hour to the end of its month.
+    summed again from that hour to the end of its month. So they are after a change to most hours
+    of a long stretch, where setting the other customers apart would cost more than summing them.
     """
 
     def plan(cumulative: Snapshot) -> Change:
@@ -65,7 +70,7 @@ def refresh_cumulative(ledger: Ledger, recompute: HourRange | None = None) -> Sn
         changed = hourly.changed_since(before) | forced
         if not changed:
             return Change(marks=reflecting(hourly))
-        if forced or not cumulative.writes:
+        if forced or not cumulative.writes or _is_sweeping(changed, hourly):
             return _summed_anew(hourly, cumulative, changed)
         changes = held.enter_context(cached(_first_changes(ledger, before, hourly)))
         return _continued(ledger, hourly, cumulative, changed, changes, held)
@@ -101,6 +106,11 @@ def split_months(hours: Iterable[str], changed: Iterable[str]) -> tuple[list[str
     )
 
 
+def _is_sweeping(changed: set[str], hourly: Snapshot) -> bool:
+    _, stale = split_months(hourly.writes, changed)
+    return len(changed) > max(_HOURS_OF_ONE_FOLDER, len(stale) / 2)
+
+
 def _summed_anew(hourly: Snapshot, cumulative: Snapshot, changed: set[str]) -> Change:
     earlier, stale = split_months({*hourly.writes, *cumulative.writes}, changed)
     opening = usage.month_totals(hourly.read(earlier), "total_usage_gallons")

@@ -9,7 +9,7 @@ from uuid import UUID
 import pytest
 
 from meterledger import schemas
-from meterledger.plans import billing, export, repair
+from meterledger.plans import billing, export, repair, totals
 from meterledger.session import using
 from meterledger.sources.usage_log import ParquetLog
 from meterledger.windows import ALL_HOURS, HourRange
@@ -74,3 +74,15 @@ def test_an_overlapping_run_shuffles_ids_in_their_short_form(spark, log, ledger)
         stored = billing.ingest(log, ALL_HOURS, ledger)
     assert 0 < moved["bytes"] < 2 * 32 * len(ROWS)
     assert sorted(found.record_id for found in stored.read().collect()) == sorted(IDS)
+
+
+def test_a_change_to_most_hours_shuffles_each_running_total_twice(spark, ledger):
+    times = [f"03-{day:02d} {hour:02d}:00" for day in range(1, 9) for hour in range(24)]
+    billing.ingest_rows(frame(spark, map(row, times)), ledger)
+    totals.publish(ledger)
+    billing.ingest_rows(frame(spark, map(row, times)), ledger)
+    totals.refresh_hourly(ledger)
+    with shuffles(spark) as moved:
+        totals.refresh_cumulative(ledger)
+    assert moved["rows"] == 2 * len(times)
+    assert list(published(ledger).values()) == [(2, 2 * n + 2) for n in range(len(times))]
