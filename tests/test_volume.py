@@ -7,8 +7,10 @@ from random import Random
 from uuid import UUID
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterledger import schemas
+from meterledger.operators import dedup
 from meterledger.plans import billing, export, repair, totals
 from meterledger.session import using
 from meterledger.sources.usage_log import ParquetLog
@@ -86,3 +88,16 @@ def test_a_change_to_most_hours_shuffles_each_running_total_twice(spark, ledger)
         totals.refresh_cumulative(ledger)
     assert moved["rows"] == 2 * len(times)
     assert list(published(ledger).values()) == [(2, 2 * n + 2) for n in range(len(times))]
+
+
+def test_a_repeat_compares_keys_and_chooses_no_copies(spark, log, ledger):
+    stored = billing.ingest(log, ALL_HOURS, ledger)
+
+    def never_computed(rows):
+        return rows.withColumn("usage_gallons", F.raise_error("computed").cast("double"))
+
+    def failing_rule(rows):
+        return dedup.first_arrivals(never_computed(rows))
+
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert billing.ingest_rows(log.read(), ledger, failing_rule) == stored
