@@ -15,7 +15,7 @@ from meterledger.plans import billing, export, repair, totals
 from meterledger.session import using
 from meterledger.sources.usage_log import ParquetLog
 from meterledger.windows import ALL_HOURS, HourRange
-from tests.samples import frame, published, row
+from tests.samples import at, frame, published, row
 
 _chance = Random(7)
 IDS = [str(UUID(int=_chance.getrandbits(128))) for _ in range(12_000)]
@@ -101,3 +101,14 @@ def test_a_repeat_compares_keys_and_chooses_no_copies(spark, log, ledger):
 
     with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert billing.ingest_rows(log.read(), ledger, failing_rule) == stored
+
+
+def test_late_files_shuffle_only_the_keys_of_the_readings_beside_them(spark, log, ledger):
+    billing.run_window(log, ALL_HOURS, ledger)
+    late = [row(f"03-02 0{hour}:30", 2.0) for hour in range(3)]
+    late.append(row("03-02 01:30", 50.0, record_id=IDS[0]))
+    log.deliver(frame(spark, [sent | {"file_time": at("03-03 12:00")} for sent in late]))
+    with shuffles(spark) as moved:
+        billing.bill_late_files(log, ledger)
+    assert 0 < moved["bytes"] < 2 * 28 * len(ROWS)
+    assert list(published(ledger).values()) == [(4002, 4002), (4002, 8004), (4002, 12_006)]
