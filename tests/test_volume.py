@@ -112,3 +112,11 @@ def test_late_files_shuffle_only_the_keys_of_the_readings_beside_them(spark, log
         billing.bill_late_files(log, ledger)
     assert 0 < moved["bytes"] < 2 * 28 * len(ROWS)
     assert list(published(ledger).values()) == [(4002, 4002), (4002, 8004), (4002, 12_006)]
+
+
+def test_rows_reach_their_hours_folders_with_ids_in_their_short_form(spark, log, tmp_path):
+    by_hour = ParquetLog(spark, str(tmp_path / "by_hour"))
+    with shuffles(spark) as moved:
+        by_hour.deliver(log.read(), hour_folders=True)
+    assert 0 < moved["bytes"] < 32 * len(ROWS)
+    assert sorted(found.record_id for found in by_hour.read().collect()) == sorted(IDS)
