@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from meterledger import schemas
 from meterledger.operators import dedup
-from meterledger.plans import billing, export, repair, totals
+from meterledger.plans import billing, bulk, export, repair, totals
+from meterledger.queries import runs, runs_sql, streams, streams_sql
 from meterledger.session import using
 from meterledger.sources.usage_log import ParquetLog
 from meterledger.windows import ALL_HOURS, HourRange
+from tests.compare import assert_matches_sql
 from tests.samples import at, frame, published, row
 
 _chance = Random(7)
@@ -120,3 +122,27 @@ def test_rows_reach_their_hours_folders_with_ids_in_their_short_form(spark, log,
         by_hour.deliver(log.read(), hour_folders=True)
     assert 0 < moved["bytes"] < 32 * len(ROWS)
     assert sorted(found.record_id for found in by_hour.read().collect()) == sorted(IDS)
+
+
+def test_a_large_batch_shuffles_its_rows_once(spark, ledger, monkeypatch):
+    monkeypatch.setattr(bulk, "_MIN_ROWS", 1)
+    wide = [sent | {"meter_id": _chance.randbytes(250).hex()} for sent in ROWS[:2_000]]
+    with shuffles(spark) as moved, using(spark, {"spark.sql.shuffle.partitions": "40"}):
+        stored = billing.ingest_rows(frame(spark, wide + wide[:20]), ledger)
+    assert 0 < moved["bytes"] < 1.5 * 500 * len(wide)
+    assert stored.read().count() == len(wide)
+    assert len(stored.read().inputFiles()) == len(stored.partitions())
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(runs.corrections_after_rerun, runs_sql.CORRECTIONS_AFTER_RERUN, id="runs"),
+        pytest.param(streams.stream_late_files, streams_sql.STREAM_LATE_FILES, id="stream"),
+    ],
+)
+def test_large_batches_bill_the_same_copies(spark, awkward_archive, monkeypatch, query, sql):
+    for name, value in {"_MIN_ROWS": 1, "_MAX_COPY_SHARE": 1}.items():
+        monkeypatch.setattr(bulk, name, value)
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(query(spark, awkward_archive), sql, awkward_archive)
