@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterledger import schemas
 from meterledger.operators import dedup
-from meterledger.plans import billing, bulk, export, repair, totals
+from meterledger.plans import billing, bulk, export, merge, repair, totals
 from meterledger.queries import runs, runs_sql, streams, streams_sql
 from meterledger.session import using
 from meterledger.sources.usage_log import ParquetLog
@@ -116,6 +116,25 @@ def test_late_files_shuffle_only_the_keys_of_the_readings_beside_them(spark, log
     assert list(published(ledger).values()) == [(4002, 4002), (4002, 8004), (4002, 12_006)]
 
 
+def test_late_files_shuffle_no_unrelated_keys_of_earlier_hours(spark, log, ledger):
+    billing.run_window(log, ALL_HOURS, ledger)
+    late = [row(f"03-02 0{number % 3}:30", 2.0) for number in range(900)]
+    late += [sent | {"usage_gallons": 50.0} for sent in ROWS[:300]]
+    arrival = {"ingestion_hour": "2026-03-02-09", "file_time": at("03-03 12:00")}
+    log.deliver(frame(spark, [sent | arrival for sent in late]))
+    with shuffles(spark) as moved:
+        billing.bill_late_files(log, ledger)
+    assert 0 < moved["rows"] < len(ROWS) / 2
+    assert list(published(ledger).values()) == [(4600, 4600), (4600, 9200), (4600, 13_800)]
+
+
+def test_many_late_rows_bill_the_same_copies(spark, awkward_archive, monkeypatch):
+    monkeypatch.setattr(merge, "_FEW_STRAGGLERS", 0)
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        billed = runs.billing_late_files(spark, awkward_archive)
+        assert_matches_sql(billed, runs_sql.BILLING_LATE_FILES, awkward_archive)
+
+
 def test_rows_reach_their_hours_folders_with_ids_in_their_short_form(spark, log, tmp_path):
     by_hour = ParquetLog(spark, str(tmp_path / "by_hour"))
     with shuffles(spark) as moved:
